@@ -8,9 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from phaselens.plans import daily as D
+from phaselens.plans import jobs as J
+from phaselens.plans import patterns as PT
+from phaselens.plans import phase_stats as S
+from phaselens.plans import quality as QA
 from phaselens.plans import questions as Q
 from phaselens.sources.sinks import read_report, write_report
-from phaselens.sources.tables import read_phases
+from phaselens.sources.tables import read_jobs, read_patterns, read_phases
 from phaselens.sources.workspace import new_folder
 
 
@@ -105,3 +110,155 @@ def phases_with_all_patterns(spark: SparkSession, data_dir: str, targets=(1, 2,
     phases = read_phases(spark, data_dir)
     Q.write_matching_phases(spark, phases, new_folder(spark, "exports"), targets)
     return Q.phases_with_all_patterns(phases, targets)
+
+
+# ---- Whole-log statistics and searches ----
+
+def phase_predicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.phase_predicate_counts(read_phases(spark, data_dir))
+
+
+def phase_duration_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.phase_duration_ranks(read_phases(spark, data_dir))
+
+
+def duration_value_at_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.duration_value_at_ranks(read_phases(spark, data_dir))
+
+
+def exact_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.exact_duration_percentiles(read_phases(spark, data_dir))
+
+
+def idle_time_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.idle_time_share(read_phases(spark, data_dir))
+
+
+def phases_with_any_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.phases_with_any_pattern(read_phases(spark, data_dir))
+
+
+def phases_with_exact_pattern_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.phases_with_exact_pattern_set(read_phases(spark, data_dir))
+
+
+def phases_of_job(spark: SparkSession, data_dir: str, job: int | None = None) -> DataFrame:
+    """Phases of ``job``; by default of the job with the most access time, found by a scalar
+    subquery so the id never passes through the driver."""
+    phases = read_phases(spark, data_dir)
+    if job is None:
+        best = Q.top_jobs_by_access_time(phases, 1).select("job")
+        return S.phases_of_job(phases, best.scalar())
+    return S.phases_of_job(phases, job)
+
+
+# ---- Patterns ----
+
+def pattern_phase_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PT.pattern_phase_counts(read_phases(spark, data_dir))
+
+
+def pattern_pair_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PT.pattern_pair_time(read_phases(spark, data_dir))
+
+
+def pattern_set_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PT.pattern_set_frequency(read_phases(spark, data_dir))
+
+
+def top_pattern_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PT.top_pattern_sets(read_phases(spark, data_dir))
+
+
+def pattern_kind_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PT.pattern_kind_time(read_phases(spark, data_dir), read_patterns(spark, data_dir))
+
+
+def unknown_pattern_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PT.unknown_pattern_ids(read_phases(spark, data_dir), read_patterns(spark, data_dir))
+
+
+def duration_profile_by_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PT.duration_profile_by_pattern(read_phases(spark, data_dir))
+
+
+def pattern_time_shares_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PT.pattern_time_shares_by_day(read_phases(spark, data_dir))
+
+
+def top_patterns_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PT.top_patterns_by_day(read_phases(spark, data_dir))
+
+
+def job_pattern_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PT.job_pattern_time(read_phases(spark, data_dir))
+
+
+def top_jobs_per_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PT.top_jobs_per_pattern(read_phases(spark, data_dir))
+
+
+# ---- Jobs ----
+
+def job_activity_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.job_activity_window(read_phases(spark, data_dir))
+
+
+def job_time_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.job_time_shares(read_phases(spark, data_dir))
+
+
+def job_phase_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.job_phase_profile(read_phases(spark, data_dir))
+
+
+def project_access_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.project_access_time(read_phases(spark, data_dir), read_jobs(spark, data_dir))
+
+
+def user_access_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.user_access_time(read_phases(spark, data_dir), read_jobs(spark, data_dir))
+
+
+def queue_access_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.queue_access_time(read_phases(spark, data_dir), read_jobs(spark, data_dir))
+
+
+def job_io_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.job_io_intensity(read_phases(spark, data_dir), read_jobs(spark, data_dir))
+
+
+def job_time_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.job_time_consistency(read_phases(spark, data_dir), read_jobs(spark, data_dir))
+
+
+def orphan_job_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.orphan_job_ids(read_phases(spark, data_dir), read_jobs(spark, data_dir))
+
+
+def jobs_without_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.jobs_without_phases(read_phases(spark, data_dir), read_jobs(spark, data_dir))
+
+
+# ---- Days ----
+
+def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.daily_activity(read_phases(spark, data_dir))
+
+
+def duration_profile_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.duration_profile_by_day(read_phases(spark, data_dir))
+
+
+# ---- Data quality ----
+
+def phase_validity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QA.phase_validity_report(read_phases(spark, data_dir))
+
+
+def phase_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QA.phase_log_dedup(read_phases(spark, data_dir))
+
+
+def phase_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QA.phase_key_conflicts(read_phases(spark, data_dir))
