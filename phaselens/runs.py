@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from phaselens.plans import daily as D
+from phaselens.plans import ingest as IN
 from phaselens.plans import jobs as J
 from phaselens.plans import patterns as PT
 from phaselens.plans import phase_stats as S
 from phaselens.plans import quality as QA
 from phaselens.plans import questions as Q
+from phaselens.plans import reports as R
 from phaselens.sources.sinks import read_report, write_report
-from phaselens.sources.tables import read_jobs, read_patterns, read_phases
+from phaselens.sources.tables import read_jobs, read_log_lines, read_patterns, read_phases
 from phaselens.sources.workspace import new_folder
 
 
@@ -262,3 +264,39 @@ def phase_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phase_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return QA.phase_key_conflicts(read_phases(spark, data_dir))
+
+
+# ---- Ingestion, exports and the whole program ----
+
+def phase_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the delivered lines once into a new table (valid phases and quarantined lines)."""
+    phases, _ = IN.ingest_lines(read_log_lines(spark, data_dir), new_folder(spark, "ingest"))
+    return phases
+
+
+def phase_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, quarantine = IN.ingest_lines(read_log_lines(spark, data_dir), new_folder(spark, "ingest"))
+    return quarantine
+
+
+def slice_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return IN.slice_arrival_lag(read_log_lines(spark, data_dir))
+
+
+def phase_log_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return IN.export_roundtrip(read_phases(spark, data_dir), new_folder(spark, "export"))
+
+
+def report_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Question 4b written as one delimited file with a header into a new folder, read back."""
+    return _reported(spark, "report_roundtrip", Q.top_jobs_by_access_time(read_phases(spark, data_dir)), ["rank"])
+
+
+def phase_reports_batch(spark: SparkSession, data_dir: str, questions=R.QUESTIONS, targets=(1, 2, 3, 4)) -> DataFrame:
+    return R.write_question_reports(spark, read_log_lines(spark, data_dir), new_folder(spark, "batch"),
+                                    questions, targets)
+
+
+def job_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the cleaned accounting records into a new registry table."""
+    return IN.upsert_job_registry(spark, read_jobs(spark, data_dir), new_folder(spark, "registry"))
