@@ -174,3 +174,29 @@ WHERE job NOT IN (SELECT job_id FROM hpc_jobs) GROUP BY job"""
 JOBS_WITHOUT_PHASES_SQL = f"""
 SELECT DISTINCT job_id, queue, nodes, start_time, end_time FROM hpc_jobs
 WHERE job_id NOT IN (SELECT job FROM ({_ACTIVE_JOBS}))"""
+
+
+def job_io_bursts(phases: DataFrame, gap_us: int = 60_000_000, chunk_us: int = 3_600_000_000) -> DataFrame:
+    """Per job, I/O bursts: runs of its active rows (start order) with quiet gaps of at most
+    ``gap_us`` after the latest end so far. ``chunk_us`` sets the time chunks of the scan."""
+    from phaselens.operators.sessions import gap_sessions
+
+    rows = active_job_rows(phases, "start_us", "end_us", "duration")
+    s = gap_sessions(rows, "job", "start_us", "end_us", gap_us, chunk_us)
+    return s.groupBy("job", "session").agg(
+        F.min("start_us").alias("burst_start_us"), F.max("end_us").alias("burst_end_us"),
+        F.count("*").alias("phases"), exact_sum("duration").alias("busy_time")).drop("session")
+
+
+def job_interference_components(phases: DataFrame, max_jobs: int = 8) -> DataFrame:
+    """Jobs linked through small active phases (2..max_jobs distinct jobs) grouped into
+    connected components labelled by their smallest job id. Each linking phase contributes a
+    star from its smallest job to the others, not every pair of its jobs."""
+    from phaselens.operators.components import connected_components
+
+    active = phases.where(P.is_active()).select(
+        F.array_distinct(F.filter("jobs", lambda j: j.isNotNull())).alias("_jobs"))
+    nodes = active.select(F.explode("_jobs").alias("job"))
+    linking = active.where((F.size("_jobs") >= 2) & (F.size("_jobs") <= max_jobs))
+    edges = linking.select(F.array_min("_jobs").alias("src"), F.explode("_jobs").alias("dst"))
+    return connected_components(nodes, edges, node="job")

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from phaselens.plans import approx as AP
 from phaselens.plans import daily as D
 from phaselens.plans import ingest as IN
 from phaselens.plans import jobs as J
+from phaselens.plans import mining as M
 from phaselens.plans import patterns as PT
 from phaselens.plans import phase_stats as S
 from phaselens.plans import quality as QA
@@ -300,3 +302,43 @@ def phase_reports_batch(spark: SparkSession, data_dir: str, questions=R.QUESTION
 def job_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the cleaned accounting records into a new registry table."""
     return IN.upsert_job_registry(spark, read_jobs(spark, data_dir), new_folder(spark, "registry"))
+
+
+# ---- Approximate answers ----
+
+def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_duration_quantiles(read_phases(spark, data_dir))
+
+
+def approx_job_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_job_time_quantiles(read_phases(spark, data_dir))
+
+
+def approx_distinct_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_distinct_jobs(read_phases(spark, data_dir))
+
+
+def approx_distinct_jobs_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.approx_distinct_jobs_by_day(read_phases(spark, data_dir))
+
+
+def frequent_jobs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.frequent_jobs(read_phases(spark, data_dir))
+
+
+# ---- Co-occurrence mining, job graphs and bursts ----
+
+def frequent_pattern_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.frequent_pattern_sets(read_phases(spark, data_dir))
+
+
+def pattern_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.pattern_association_rules(read_phases(spark, data_dir))
+
+
+def job_interference_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.job_interference_components(read_phases(spark, data_dir))
+
+
+def job_io_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.job_io_bursts(read_phases(spark, data_dir))
