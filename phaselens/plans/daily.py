@@ -12,32 +12,39 @@ from phaselens.operators.distribution import profile
 from phaselens.plans import sqltext as _S
 
 
-def daily_activity(phases: DataFrame) -> DataFrame:
-    """Per day: rows, active and idle rows and time, and distinct jobs of the active rows.
-
-    Phase figures and distinct jobs are computed from one generator: each row emits one entry
-    for itself and one per distinct job it lists when active, aggregated per (day, job), then
-    per day. No distinct aggregate holds a day's job set in one task.
-    """
+def day_job_sums(phases: DataFrame) -> DataFrame:
+    """Per (day, job): phase figures on the rows with ``job`` NULL, one row per distinct job of
+    the day's active rows. Each phase emits one entry for itself and one per distinct job it
+    lists when active; only operations that a streaming query supports are used."""
     active = P.is_active()
     job_entries = F.when(active, F.array_distinct(F.filter(F.col("jobs"), lambda j: j.isNotNull())))
     entries = F.concat(F.array(F.lit(None).cast("long")), F.coalesce(job_entries, F.array().cast("array<bigint>")))
     rows = phases.select(utc_day("start_us").alias("day"), active.alias("_active"), P.is_idle().alias("_idle"),
                          "duration", F.posexplode(entries).alias("_pos", "job"))
-    per_day_job = rows.groupBy("day", "job").agg(
-        F.count_if(F.col("_pos") == 0).alias("phases"),
-        F.count_if((F.col("_pos") == 0) & F.col("_active")).alias("active_phases"),
-        F.count_if((F.col("_pos") == 0) & F.col("_idle")).alias("idle_phases"),
-        exact_sum(F.when((F.col("_pos") == 0) & F.col("_active"), F.col("duration"))).alias("active_time"),
-        exact_sum(F.when((F.col("_pos") == 0) & F.col("_idle"), F.col("duration"))).alias("idle_time"),
+    first = F.col("_pos") == 0
+    return rows.groupBy("day", "job").agg(
+        F.count_if(first).alias("phases"),
+        F.count_if(first & F.col("_active")).alias("active_phases"),
+        F.count_if(first & F.col("_idle")).alias("idle_phases"),
+        exact_sum(F.when(first & F.col("_active"), F.col("duration"))).alias("active_time"),
+        exact_sum(F.when(first & F.col("_idle"), F.col("duration"))).alias("idle_time"),
     )
-    return per_day_job.groupBy("day").agg(
+
+
+def daily_from_sums(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("day").agg(
         *[F.sum(c).cast("long").alias(c) for c in ("phases", "active_phases", "idle_phases", "active_time",
                                                    "idle_time")],
         F.count("job").alias("distinct_jobs"),
     )
 
 
+def daily_activity(phases: DataFrame) -> DataFrame:
+    """Per day: rows, active and idle rows and time, and distinct jobs of the active rows.
+    Distinct jobs come from the (day, job) aggregation, so no task holds a day's job set."""
+    return daily_from_sums(day_job_sums(phases))
+
+
 def duration_profile_by_day(phases: DataFrame) -> DataFrame:
     rows = phases.where(P.is_active()).select(utc_day("start_us").alias("day"), "duration")
     return profile(rows, "duration", by=["day"])

@@ -108,13 +108,11 @@ def total_idle_time(phases: DataFrame) -> DataFrame:
     return phases.where(P.is_idle()).agg(exact_sum("duration").alias("total_duration"))
 
 
-def pattern_time_by_group(phases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Alone and concurrent time of each pattern 0..21 and the active time, per group of ``by``.
-
-    One generator emits, for each active row, one entry per distinct pattern and one entry for
-    the row itself (the denominator), so a single aggregation yields every figure. The 22
-    patterns are completed per group with zeros.
-    """
+def pattern_time_sums(phases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per group of ``by``: alone and concurrent time of each pattern id, plus one row with
+    ``total`` true holding the group's active time. One generator emits, for each active row,
+    one entry per distinct pattern and one entry for the row itself, so a single aggregation
+    yields every figure. Uses only operations that a streaming query supports."""
     by = list(by)
     entry = T.StructType([T.StructField("total", T.BooleanType()), T.StructField("pattern", T.IntegerType())])
     per_pattern = F.transform(
@@ -126,16 +124,21 @@ def pattern_time_by_group(phases: DataFrame, by: Sequence[str] = ()) -> DataFram
     active = phases.where(P.is_active())
     rows = active.select(*by, F.size("patterns").alias("_len"), "duration",
                          F.inline(entries.cast(T.ArrayType(entry))))
-    agg = rows.groupBy(*by, "total", "pattern").agg(
+    return rows.groupBy(*by, "total", "pattern").agg(
         exact_sum(F.when(F.col("_len") == 1, F.col("duration"))).alias("alone_time"),
         exact_sum(F.when(F.col("_len") > 1, F.col("duration"))).alias("concurrent_time"),
         exact_sum("duration").alias("_time"),
     )
+
+
+def pattern_time_from_sums(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Completes ``pattern_time_sums`` into 22 rows per group with the group's active time."""
+    by = list(by)
     w = Window.partitionBy(*by) if by else Window.partitionBy()
-    agg = agg.withColumn("active_time", F.max(F.when(F.col("total"), F.col("_time"))).over(w))
+    agg = sums.withColumn("active_time", F.max(F.when(F.col("total"), F.col("_time"))).over(w))
     seen = agg.where(~F.col("total") & F.col("pattern").isin(PATTERN_IDS))
-    days = agg.where(F.col("total")).select(*by, "active_time")
-    grid = days.select(*by, "active_time", F.explode(F.array(*[F.lit(i) for i in PATTERN_IDS])).alias("pattern"))
+    groups = agg.where(F.col("total")).select(*by, "active_time")
+    grid = groups.select(*by, "active_time", F.explode(F.array(*[F.lit(i) for i in PATTERN_IDS])).alias("pattern"))
     zeros = grid.select(*by, "pattern", F.lit(0).cast("long").alias("alone_time"),
                         F.lit(0).cast("long").alias("concurrent_time"), "active_time")
     full = seen.select(*by, "pattern", "alone_time", "concurrent_time", "active_time").unionByName(zeros)
@@ -146,11 +149,22 @@ def pattern_time_by_group(phases: DataFrame, by: Sequence[str] = ()) -> DataFram
     )
 
 
+def pattern_time_by_group(phases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Alone and concurrent time of each pattern 0..21 and the active time, per group of ``by``;
+    the 22 patterns are completed per group with zeros."""
+    return pattern_time_from_sums(pattern_time_sums(phases, by), by)
+
+
 def pattern_time_shares(phases: DataFrame) -> DataFrame:
     """Question 6a: 22 rows, each pattern's alone and concurrent share of active time."""
-    t = pattern_time_by_group(phases)
+    return pattern_shares_from_sums(pattern_time_sums(phases))
+
+
+def pattern_shares_from_sums(sums: DataFrame) -> DataFrame:
+    """The 22 rows of question 6a from the sums of ``pattern_time_sums``."""
+    t = pattern_time_from_sums(sums)
     # With no active rows the grid is empty; the 22 rows still exist, with zero time.
-    skeleton = phases.sparkSession.range(len(PATTERN_IDS)).select(
+    skeleton = sums.sparkSession.range(len(PATTERN_IDS)).select(
         F.col("id").cast("int").alias("pattern"), F.lit(0).cast("long").alias("alone_time"),
         F.lit(0).cast("long").alias("concurrent_time"), F.lit(None).cast("long").alias("active_time"))
     t = t.unionByName(skeleton).groupBy("pattern").agg(

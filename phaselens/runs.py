@@ -19,7 +19,9 @@ from phaselens.plans import quality as QA
 from phaselens.plans import questions as Q
 from phaselens.plans import reports as R
 from phaselens.sources.sinks import read_report, write_report
-from phaselens.sources.tables import read_jobs, read_log_lines, read_patterns, read_phases
+from phaselens.streaming import jobs as ST
+from phaselens.sources.tables import (PHASE_SCHEMA, read_jobs, read_log_lines, read_patterns, read_phases,
+                                      table_path)
 from phaselens.sources.workspace import new_folder
 
 
@@ -342,3 +344,35 @@ def job_interference_components(spark: SparkSession, data_dir: str) -> DataFrame
 
 def job_io_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.job_io_bursts(read_phases(spark, data_dir))
+
+
+# ---- Streaming ----
+
+def _phase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.read_stream(spark, data_dir, PHASE_SCHEMA, "io_phases.parquet")
+
+
+def streaming_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.streaming_idle_time(spark, _phase_stream(spark, data_dir), new_folder(spark, "stream-idle"))
+
+
+def streaming_job_access_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.streaming_job_access_totals(spark, _phase_stream(spark, data_dir), new_folder(spark, "stream-jobs"))
+
+
+def streaming_top_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.streaming_top_jobs(spark, _phase_stream(spark, data_dir), new_folder(spark, "stream-top"))
+
+
+def streaming_pattern_time_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.streaming_pattern_time_shares(spark, _phase_stream(spark, data_dir), new_folder(spark, "stream-shares"))
+
+
+def streaming_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.streaming_daily_activity(spark, _phase_stream(spark, data_dir), new_folder(spark, "stream-daily"))
+
+
+def streaming_phase_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    schema = spark.read.parquet(table_path(data_dir, "phase_log_lines")).schema
+    lines = ST.read_stream(spark, data_dir, schema, "phase_log_lines.parquet")
+    return ST.streaming_phase_ingest(spark, lines, new_folder(spark, "stream-ingest"))
