@@ -13,6 +13,7 @@ from phaselens.plans import daily as D
 from phaselens.plans import ingest as IN
 from phaselens.plans import jobs as J
 from phaselens.plans import mining as M
+from phaselens.plans import models as ML
 from phaselens.plans import patterns as PT
 from phaselens.plans import phase_stats as S
 from phaselens.plans import quality as QA
@@ -376,3 +377,18 @@ def streaming_phase_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = spark.read.parquet(table_path(data_dir, "phase_log_lines")).schema
     lines = ST.read_stream(spark, data_dir, schema, "phase_log_lines.parquet")
     return ST.streaming_phase_ingest(spark, lines, new_folder(spark, "stream-ingest"))
+
+
+# ---- Learned views ----
+
+def phase_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits and saves the duration model, then scores the held-out rows."""
+    return ML.phase_duration_model(read_phases(spark, data_dir), new_folder(spark, "duration-model"))
+
+
+def pattern_mix_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ML.pattern_mix_clusters(read_phases(spark, data_dir))
+
+
+def phase_duration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ML.phase_duration_anomalies(read_phases(spark, data_dir))
