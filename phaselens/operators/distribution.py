@@ -15,6 +15,11 @@ order-preserving bands, and only the bands that hold a wanted rank are resolved
 
 Both passes are partial-then-final hash aggregations, so a hot group (one job in a tenth of
 all rows) only adds rows to its own bands, which are spread over many shuffle partitions.
+
+The band table is checkpointed once (it is small: bounded by the number of bands per group), so
+every later branch reads it instead of re-aggregating the input. The table of target bands
+holds at most one row per wanted rank and group; it is broadcast to the value scan when it has
+no groups or passes a row-count check, and joined by shuffle otherwise.
 """
 
 from __future__ import annotations
@@ -26,6 +31,10 @@ from pyspark.sql import functions as F
 
 BANDS_PER_E = 4096.0
 
+# Largest table of target bands that is broadcast to the value scan; larger ones (many groups)
+# are joined by shuffle on (group, band).
+MAX_BROADCAST_ROWS = 2_000_000
+
 RankFn = Callable[[Column], Column]
 
 
@@ -34,6 +43,15 @@ def band_of(v: Column) -> Column:
     return F.floor(F.signum(v) * F.log1p(F.abs(v.cast("double"))) * F.lit(BANDS_PER_E)).cast("long")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a small intermediate table once, into the shared checkpoint folder, cutting its
+    lineage so later branches and actions reuse it."""
+    from phaselens.sources.workspace import work_root
+
+    work_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def _picks(values: DataFrame, by: Sequence[str], ranks: dict[str, RankFn]) -> DataFrame:
     """Rows (by..., _c, _lo, _hi, _s, _n, _v, _first, _last) to be folded by ``_fold``.
 
@@ -53,7 +71,7 @@ def _picks(values: DataFrame, by: Sequence[str], ranks: dict[str, RankFn]) -> Da
     for fn in ranks.values():
         r = fn(F.col("_n"))
         covers = covers | ((first <= r) & (r <= F.col("_cum")))
-    bands = bands.withColumn("_covers", F.coalesce(covers, F.lit(False)))
+    bands = materialize(bands.withColumn("_covers", F.coalesce(covers, F.lit(False))))
 
     band_rows = bands.select(
         *by, "_c", "_lo", "_hi", "_s", "_n",
@@ -73,6 +91,8 @@ def _picks(values: DataFrame, by: Sequence[str], ranks: dict[str, RankFn]) -> Da
     cond = F.col("_b") == F.col("_wb")
     for k, g in zip(by, keys):
         cond = cond & F.col(k).eqNullSafe(F.col(g))
+    if not by or wide.count() <= MAX_BROADCAST_ROWS:
+        wide = F.broadcast(wide)
     cand = vals.join(wide, cond, "inner").select(*by, "_b", "_v", "_before", F.col("_wn").alias("_n"))
     per_value = cand.groupBy(*by, "_b", "_v").agg(
         F.count("*").alias("_k"), F.first("_before").alias("_before"), F.first("_n").alias("_n")
@@ -162,7 +182,9 @@ def rank_ranges(df: DataFrame, value: str) -> DataFrame:
     running = Window.partitionBy().orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     bands = bands.select("_b", (F.sum("_c").over(running) - F.col("_c")).alias("_before"))
     inside = Window.partitionBy("_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = per_value.join(bands, "_b").withColumn(
+    # At most two bands per 1/BANDS_PER_E of log-magnitude exist over the bigint range (about
+    # 360,000 rows), whatever the data size, so the band table is broadcast.
+    ranked = per_value.join(F.broadcast(bands), "_b").withColumn(
         "last_rank", F.col("_before") + F.sum("row_count").over(inside)
     )
     return ranked.select(

@@ -25,7 +25,7 @@ def _quantile_rows(df: DataFrame, value: str, probabilities: Sequence[float], ou
     for p in probs:
         if not 0.0 < p <= 1.0:
             raise ValueError(f"probability {p} is outside (0, 1]")
-    est = df.agg(F.percentile_approx(F.col(value), [F.lit(p) for p in probs], ACCURACY).alias("_q"))
+    est = df.agg(F.percentile_approx(F.col(value), probs, ACCURACY).alias("_q"))
     entries = F.array(*[F.struct(F.lit(p).alias("p"), F.get(F.col("_q"), i).cast("long").alias(out))
                         for i, p in enumerate(probs)])
     return est.select(F.inline(entries))
