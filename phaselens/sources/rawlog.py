@@ -32,9 +32,14 @@ def _is_int(c: Column, type_name: str) -> Column:
 def _tokens(c: Column) -> Column:
     return F.filter(F.transform(F.split(c, ","), lambda t: F.trim(t)), lambda t: t != "")
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, duration_type: str = "bigint") -> DataFrame:
     """Add ``status`` ('blank', 'header', 'valid', 'invalid'), ``reason`` (for invalid lines) and
-    the nine typed phase columns (for valid lines) to a DataFrame with a string ``line``."""
+    the nine typed phase columns (for valid lines) to a DataFrame with a string ``line``.
+
+    With ``duration_type="double"`` the duration may also be a decimal or scientific number
+    (``1.5E3`` gives 1500.0) and the column is a double."""
+    if duration_type not in ("bigint", "double"):
+        raise ValueError("duration_type must be 'bigint' or 'double'")
     text = F.when(F.col("line").endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(
         F.col("line"))
     staged = lines.withColumn("_fields", F.split(text, ";", -1))
@@ -46,8 +51,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     def optional_int(c: Column, t: str) -> Column:
         return (c == "") | _is_int(c, t)
 
+    if duration_type == "double":
+        duration_ok = (f[2] == "") | F.coalesce(
+            f[2].rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$") & f[2].try_cast("double").isNotNull(),
+            F.lit(False))
+    else:
+        duration_ok = optional_int(f[2], "bigint")
     numbers_ok = (
-        _is_int(f[0], "bigint") & _is_int(f[1], "bigint") & optional_int(f[2], "bigint")
+        _is_int(f[0], "bigint") & _is_int(f[1], "bigint") & duration_ok
         & _is_int(f[4], "int") & _is_int(f[6], "int") & optional_int(f[8], "int")
     )
     pat_tokens = _tokens(f[3])
@@ -79,7 +90,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "reason",
         typed(f[0], "bigint").alias("start_us"),
         typed(f[1], "bigint").alias("end_us"),
-        typed(f[2], "bigint").alias("duration"),
+        typed(f[2], duration_type).alias("duration"),
         F.when(ok, patterns).alias("patterns"),
         typed(f[4], "int").alias("npatterns"),
         F.when(ok & (f[5] != "") & jobs_ok, jobs_value).alias("jobs"),
@@ -99,3 +110,22 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     return lines.join(
         first, (F.col("file_name") == F.col("_file")) & (F.col("arrived_at") == F.col("_first")), "left_semi"
     )
+
+
+def read_phase_text(spark, path: str, on_error: str = "drop", duration_type: str = "bigint") -> DataFrame:
+    """Read raw phase-log text files (a file, folder or glob) into typed phases.
+
+    Headers and blank lines are dropped wherever they occur. Invalid lines are dropped with
+    ``on_error="drop"``; with ``on_error="fail"`` any invalid line raises an error naming how
+    many there were and the first reason (this runs one counting job over the input)."""
+    if on_error not in ("drop", "fail"):
+        raise ValueError("on_error must be 'drop' or 'fail'")
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    classified = classify_lines(lines, duration_type)
+    if on_error == "fail":
+        bad = classified.where(F.col("status") == "invalid").agg(F.count("*").alias("n"),
+                                                                  F.min("reason").alias("reason")).first()
+        if bad["n"]:
+            raise ValueError(f"{bad['n']} invalid phase-log lines in {path} (e.g. {bad['reason']})")
+    out = classified.where(F.col("status") == "valid").select(*PHASE_COLUMNS)
+    return out

@@ -167,3 +167,17 @@ def test_reports_batch_rerun(spark, tmp_path):
     with pytest.raises(ValueError):
         write_question_reports(spark, lines, str(tmp_path / "other"), ["8"])
     assert not (tmp_path / "other").exists()
+
+
+def test_read_phase_text_options(spark, tmp_path):
+    from phaselens.sources.rawlog import read_phase_text
+
+    # made-up log file for the test: a header, a repeated header, one bad duration
+    path = tmp_path / "log.csv"
+    path.write_text("start;end;duration;phases;nphases;jobs;njobs;days;ndays\n1;2;1;3;1;7;1;0;1\n"
+                    "start;end;duration;phases;nphases;jobs;njobs;days;ndays\n1;2;1.5E3;3;1;7;1;0;1\n")
+    assert read_phase_text(spark, str(path)).count() == 1
+    with pytest.raises(ValueError):
+        read_phase_text(spark, str(path), on_error="fail")
+    rows = read_phase_text(spark, str(path), duration_type="double").orderBy("duration").collect()
+    assert [r.duration for r in rows] == [1.0, 1500.0]
