@@ -4,7 +4,7 @@ Alternating large-star and small-star rounds (Kiveris et al., "Connected Compone
 MapReduce and Beyond", SoCC 2014) turn every component into a star around its smallest node
 in O(log^2 n) rounds. Each round is two min-aggregations and two key joins; a node of very high
 degree is aggregated partially per task and its join partition is split by adaptive skew
-handling. Lineage is cut with ``checkpoint()`` every round.
+handling. Each round's edges are written to the shared work folder, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phaselens.sources.workspace import materialize
+
 
 def _canonical(df: DataFrame, x: str, y: str) -> DataFrame:
     return df.where(F.col(x) != F.col(y)).select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
@@ -36,9 +38,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
                          max_rounds: int = 200) -> DataFrame:
     """``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst``. Returns ``node,
     component`` where component is the smallest node reachable from it (itself if isolated)."""
-    e = _canonical(edges, "src", "dst").checkpoint()
+    e = materialize(_canonical(edges, "src", "dst"), "components")
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
+        nxt = materialize(_small_star(_large_star(e)), "components")
         if nxt.count() == e.count() and nxt.exceptAll(e).isEmpty():
             e = nxt
             break

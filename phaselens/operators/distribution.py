@@ -16,7 +16,7 @@ order-preserving bands, and only the bands that hold a wanted rank are resolved
 Both passes are partial-then-final hash aggregations, so a hot group (one job in a tenth of
 all rows) only adds rows to its own bands, which are spread over many shuffle partitions.
 
-The band table is checkpointed once (it is small: bounded by the number of bands per group), so
+The band table is written once to the shared work folder (it is small: bounded by the number of bands per group), so
 every later branch reads it instead of re-aggregating the input. The table of target bands
 holds at most one row per wanted rank and group; it is broadcast to the value scan when it has
 no groups or passes a row-count check, and joined by shuffle otherwise.
@@ -29,6 +29,8 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from phaselens.sources.workspace import materialize
+
 BANDS_PER_E = 4096.0
 
 # Largest table of target bands that is broadcast to the value scan; larger ones (many groups)
@@ -43,15 +45,6 @@ def band_of(v: Column) -> Column:
     return F.floor(F.signum(v) * F.log1p(F.abs(v.cast("double"))) * F.lit(BANDS_PER_E)).cast("long")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a small intermediate table once, into the shared checkpoint folder, cutting its
-    lineage so later branches and actions reuse it."""
-    from phaselens.sources.workspace import work_root
-
-    work_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def _picks(values: DataFrame, by: Sequence[str], ranks: dict[str, RankFn]) -> DataFrame:
     """Rows (by..., _c, _lo, _hi, _s, _n, _v, _first, _last) to be folded by ``_fold``.
 
@@ -71,7 +64,7 @@ def _picks(values: DataFrame, by: Sequence[str], ranks: dict[str, RankFn]) -> Da
     for fn in ranks.values():
         r = fn(F.col("_n"))
         covers = covers | ((first <= r) & (r <= F.col("_cum")))
-    bands = materialize(bands.withColumn("_covers", F.coalesce(covers, F.lit(False))))
+    bands = materialize(bands.withColumn("_covers", F.coalesce(covers, F.lit(False))), "bands")
 
     band_rows = bands.select(
         *by, "_c", "_lo", "_hi", "_s", "_n",

@@ -5,7 +5,7 @@ that weighted table rather than on every row. Level k extends each frequent (k-1
 a row with one larger item of the same row, and sums the weights per candidate: a row only
 ever carries the frequent sets it contains, and no candidate is tested against rows that
 cannot contain it. Every level is one aggregation; the loop stops at the first empty level
-and cuts the lineage with ``checkpoint()`` between levels.
+and cuts the lineage between levels by writing each level to the shared work folder.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phaselens.sources.workspace import materialize
+
 
 def weighted_sets(df: DataFrame, items: str) -> DataFrame:
     """``items`` (distinct non-null ids, ascending), ``_w`` (rows holding exactly that set)."""
@@ -30,14 +32,15 @@ def frequent_itemsets(df: DataFrame, items: str, min_support: float) -> DataFram
     k = 1
     while True:
         support = rows.groupBy("itemset").agg(F.sum("_w").alias("support"))
-        frequent = support.where(F.col("support") >= threshold).checkpoint()
+        frequent = materialize(support.where(F.col("support") >= threshold), "itemsets")
         if frequent.isEmpty():
             break
         levels.append(frequent.select("itemset", F.lit(k).alias("size"), "support"))
         kept = rows.join(frequent.select("itemset"), "itemset", "left_semi")
         rows = kept.select("items", "_w", F.explode(F.transform(
             F.filter("items", lambda i: i > F.element_at(F.col("itemset"), -1)),
-            lambda i: F.concat(F.col("itemset"), F.array(i)))).alias("itemset")).checkpoint()
+            lambda i: F.concat(F.col("itemset"), F.array(i)))).alias("itemset"))
+        rows = materialize(rows, "itemset-rows")
         k += 1
     if not levels:
         return df.sparkSession.createDataFrame([], "itemset array<int>, size int, support bigint")

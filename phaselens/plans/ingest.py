@@ -11,6 +11,7 @@ from phaselens.sources import fs
 from phaselens.sources.rawlog import classify_lines, first_deliveries, valid_phases
 from phaselens.sources.sinks import write_phase_text
 from phaselens.sources.tables import JOB_COLUMNS, PHASE_COLUMNS, PHASE_SCHEMA
+from phaselens.sources.workspace import materialize
 
 QUARANTINE_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
@@ -66,8 +67,8 @@ def merge_new_phases(spark: SparkSession, target_path: str, new_phases: DataFram
     in order). Existing rows are never rewritten, so a rerun or a restart adds nothing twice.
 
     Only target rows within the start range of the new rows are compared; with rows stored in
-    start order, Parquet statistics skip the rest of the table. The rows to add are checkpointed
-    before the append so the write never reads the folder it writes. Returns the rows added.
+    start order, Parquet statistics skip the rest of the table. The rows to add are written to the
+    shared work folder first, so the append never reads the folder it writes. Returns the rows added.
     """
     target = spark.read.parquet(target_path).select(*PHASE_COLUMNS)
     new = new_phases.select(*PHASE_COLUMNS).where(
@@ -75,7 +76,7 @@ def merge_new_phases(spark: SparkSession, target_path: str, new_phases: DataFram
     bounds = new.agg(F.min("start_us").alias("lo"), F.max("start_us").alias("hi"))
     lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
     nearby = target.where(F.col("start_us").between(lo, hi))
-    to_add = new.alias("n").join(nearby.alias("t"), _same_row("n", "t"), "left_anti").checkpoint()
+    to_add = materialize(new.alias("n").join(nearby.alias("t"), _same_row("n", "t"), "left_anti"), "merge")
     added = to_add.count()
     if added:
         to_add.write.mode("append").parquet(target_path)
@@ -92,15 +93,15 @@ def clean_job_records(records: DataFrame) -> DataFrame:
 
 def upsert_job_registry(spark: SparkSession, records: DataFrame, registry_path: str) -> DataFrame:
     """Upsert cleaned records into the registry table at ``registry_path`` by job id: rows of the
-    incoming jobs replace earlier rows, other rows stay. The merged table is checkpointed to the
-    shared checkpoint folder, which cuts its lineage to the old files before they are replaced."""
+    incoming jobs replace earlier rows, other rows stay. The merged table is first written to the
+    shared work folder, which cuts its lineage to the old files before they are replaced."""
     incoming = clean_job_records(records)
     if fs.exists(spark, registry_path):
         old = spark.read.parquet(registry_path).select(*JOB_COLUMNS)
         merged = old.join(incoming.select("job_id"), "job_id", "left_anti").unionByName(incoming)
     else:
         merged = incoming
-    merged.select(*JOB_COLUMNS).checkpoint().write.mode("overwrite").parquet(registry_path)
+    materialize(merged.select(*JOB_COLUMNS), "registry").write.mode("overwrite").parquet(registry_path)
     return spark.read.parquet(registry_path)
 
 

@@ -34,3 +34,13 @@ def work_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path under the work root that no earlier call has used."""
     return f"{work_root(spark)}/phaselens/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` once as a Parquet table in a new folder under the shared work folder and
+    return it read back. This computes the plan a single time (a reliable ``checkpoint()``
+    computes it again to write its files), cuts the lineage, and survives executor loss."""
+    spark = df.sparkSession
+    path = new_folder(spark, f"stage/{label}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

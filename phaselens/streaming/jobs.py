@@ -25,6 +25,7 @@ from phaselens.plans.questions import pattern_shares_from_sums, pattern_time_sum
 from phaselens.sources import fs
 from phaselens.sources.rawlog import classify_lines
 from phaselens.sources.tables import PHASE_COLUMNS, PHASE_SCHEMA
+from phaselens.sources.workspace import materialize
 
 
 def read_stream(spark: SparkSession, folder: str, schema, file_glob: str = "*.parquet",
@@ -115,10 +116,10 @@ def ingest_batch(spark: SparkSession, lines: DataFrame, batch_id: int, folder: s
     if fs.exists(spark, taken_path):
         earlier = spark.read.parquet(taken_path).where(F.col("batch_id") < batch_id).select("file_name")
         deliveries = deliveries.join(earlier, "file_name", "left_anti")
-    deliveries = deliveries.checkpoint()
+    deliveries = materialize(deliveries, "taken")
     deliveries.write.mode("overwrite").parquet(f"{taken_path}/batch_id={batch_id}")
     mine = lines.join(deliveries, ["file_name", "arrived_at"], "left_semi")
-    parsed = classify_lines(mine).where(F.col("status").isin("valid", "invalid")).checkpoint()
+    parsed = materialize(classify_lines(mine).where(F.col("status").isin("valid", "invalid")), "parsed")
     parsed.where(F.col("status") == "valid").select(*PHASE_COLUMNS).write.mode("overwrite").parquet(
         f"{folder}/phases/batch_id={batch_id}")
     parsed.where(F.col("status") == "invalid").select("file_name", "line_no", "line", "reason").write.mode(
