@@ -64,3 +64,22 @@ SELECT d.*, coalesce(j.distinct_jobs, 0) AS distinct_jobs FROM d LEFT JOIN j ON
 
 DURATION_PROFILE_BY_DAY_SQL = _S.profile_sql(
     f"SELECT {_DAY} AS g, duration AS x FROM io_phases WHERE {_S.ACTIVE}", group="day", group_type="DATE")
+
+
+def hourly_activity(phases: DataFrame) -> DataFrame:
+    """Per UTC hour of day of the phase start (0..23): rows, active rows, and active and idle
+    time, to show the daily cycle of file-system load. Hours without rows are absent."""
+    from phaselens.functions.columns import utc_hour
+
+    return phases.groupBy(utc_hour("start_us").alias("hour")).agg(
+        F.count("*").alias("phases"), F.count_if(F.coalesce(P.is_active(), F.lit(False))).alias("active_phases"),
+        exact_sum(F.when(P.is_active(), F.col("duration"))).alias("active_time"),
+        exact_sum(F.when(P.is_idle(), F.col("duration"))).alias("idle_time"))
+
+
+HOURLY_ACTIVITY_SQL = f"""
+SELECT CAST(((start_us % 86400000000 + 86400000000) % 86400000000) // 3600000000 AS INTEGER) AS hour,
+  count(*) AS phases, count(*) FILTER (WHERE {_S.ACTIVE}) AS active_phases,
+  CAST(coalesce(sum(duration) FILTER (WHERE {_S.ACTIVE}), 0) AS BIGINT) AS active_time,
+  CAST(coalesce(sum(duration) FILTER (WHERE {_S.IDLE}), 0) AS BIGINT) AS idle_time
+FROM io_phases GROUP BY 1"""

@@ -200,3 +200,17 @@ def job_interference_components(phases: DataFrame, max_jobs: int = 8) -> DataFra
     linking = active.where((F.size("_jobs") >= 2) & (F.size("_jobs") <= max_jobs))
     edges = linking.select(F.array_min("_jobs").alias("src"), F.explode("_jobs").alias("dst"))
     return connected_components(nodes, edges, node="job")
+
+
+def io_intensity_profile_by_queue(phases: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Per batch queue, the exact distribution of its jobs' I/O intensity (access time per
+    microsecond of run time, in parts per million so the profile stays integral)."""
+    ratios = job_io_intensity(phases, jobs).select(
+        "job", F.floor(F.col("io_ratio") * F.lit(1_000_000.0)).cast("long").alias("io_ppm"))
+    queues = job_records(jobs).select(F.col("job_id").alias("job"), "queue")
+    return profile(ratios.join(queues, "job"), "io_ppm", by=["queue"])
+
+
+IO_INTENSITY_PROFILE_BY_QUEUE_SQL = _S.profile_sql(f"""
+SELECT r.queue AS g, CAST(floor(i.io_ratio * 1000000.0) AS BIGINT) AS x
+FROM ({JOB_IO_INTENSITY_SQL}) i JOIN ({_RECORDS}) r ON r.job_id = i.job""", group="queue", group_type="VARCHAR")

@@ -220,3 +220,26 @@ t AS (SELECT pattern, job, CAST(coalesce(sum(duration), 0) AS BIGINT) AS time FR
       GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY pattern ORDER BY time DESC, job) AS rk FROM t)
 SELECT CAST(pattern AS INTEGER) AS pattern, CAST(rk AS INTEGER) AS rank, job, time FROM r WHERE rk <= 10"""
+
+
+def dominant_pattern_per_job(phases: DataFrame) -> DataFrame:
+    """For each job, the pattern with the most time alongside it (equal times: lower id), its
+    time, and that time's share of the job's total access time."""
+    from phaselens.plans.questions import job_access_time_totals
+
+    per_pair = job_pattern_time(phases)
+    best = top_k_per_group(per_pair, ["job"], "time", "pattern", 1).select(
+        "job", "pattern", F.col("time").alias("pattern_time"))
+    totals = job_access_time_totals(phases)
+    return best.join(totals, "job").select("job", "pattern", "pattern_time", "total_duration",
+                                           pct(F.col("pattern_time"), F.col("total_duration")).alias("pct"))
+
+
+DOMINANT_PATTERN_PER_JOB_SQL = f"""
+WITH p AS ({JOB_PATTERN_TIME_SQL}),
+b AS (SELECT job, pattern, time, row_number() OVER (PARTITION BY job ORDER BY time DESC, pattern) AS rk FROM p),
+t AS (SELECT job, CAST(coalesce(sum(duration), 0) AS BIGINT) AS total_duration
+      FROM (SELECT unnest(jobs) AS job, duration FROM io_phases WHERE {_S.ACTIVE}) WHERE job IS NOT NULL GROUP BY job)
+SELECT b.job, b.pattern, b.time AS pattern_time, t.total_duration,
+  CASE WHEN t.total_duration <> 0 THEN CAST(b.time AS DOUBLE) / CAST(t.total_duration AS DOUBLE) * 100 END AS pct
+FROM b JOIN t ON t.job = b.job WHERE b.rk = 1"""

@@ -392,3 +392,17 @@ def pattern_mix_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phase_duration_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return ML.phase_duration_anomalies(read_phases(spark, data_dir))
+
+
+# ---- Further views of the same data ----
+
+def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.hourly_activity(read_phases(spark, data_dir))
+
+
+def dominant_pattern_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PT.dominant_pattern_per_job(read_phases(spark, data_dir))
+
+
+def io_intensity_profile_by_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.io_intensity_profile_by_queue(read_phases(spark, data_dir), read_jobs(spark, data_dir))
