@@ -214,3 +214,20 @@ def io_intensity_profile_by_queue(phases: DataFrame, jobs: DataFrame) -> DataFra
 IO_INTENSITY_PROFILE_BY_QUEUE_SQL = _S.profile_sql(f"""
 SELECT r.queue AS g, CAST(floor(i.io_ratio * 1000000.0) AS BIGINT) AS x
 FROM ({JOB_IO_INTENSITY_SQL}) i JOIN ({_RECORDS}) r ON r.job_id = i.job""", group="queue", group_type="VARCHAR")
+
+
+def job_concurrency_profile(phases: DataFrame, chunk_us: int = 60_000_000) -> DataFrame:
+    """How long the file system had exactly ``jobs`` distinct jobs active at once, from the
+    first active phase to the last, with each level's share of that span. A job's active
+    phases are first merged into disjoint intervals, so overlapping phases of one job count
+    once."""
+    from phaselens.operators.sessions import gap_sessions
+    from phaselens.operators.sweep import open_count_durations
+
+    rows = active_job_rows(phases, "start_us", "end_us")
+    merged = gap_sessions(rows, "job", "start_us", "end_us", 0, 3_600_000_000).groupBy("job", "session").agg(
+        F.min("start_us").alias("s"), F.max("end_us").alias("e"))
+    levels = open_count_durations(merged, "s", "e", chunk_us)
+    span = levels.agg(F.sum("time")).scalar()
+    return levels.select(F.col("level").alias("jobs"), F.col("time").alias("time_us"),
+                         pct(F.col("time"), span).alias("pct"))

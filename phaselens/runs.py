@@ -406,3 +406,7 @@ def dominant_pattern_per_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def io_intensity_profile_by_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.io_intensity_profile_by_queue(read_phases(spark, data_dir), read_jobs(spark, data_dir))
+
+
+def job_concurrency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.job_concurrency_profile(read_phases(spark, data_dir))

@@ -141,3 +141,63 @@ def test_approximate_answers_within_bounds(spark, sf):
     a = len(rows)
     assert {j for j, c in counts.items() if c >= 0.01 * a} <= freq.keys()
     assert all(counts[j] >= 0.009 * a and abs(counts[j] - c) <= 0.001 * a for j, c in freq.items())
+
+
+def test_open_count_durations_match_a_sweep(spark):
+    from phaselens.operators.sweep import open_count_durations
+
+    # made-up intervals for the test, some overlapping, one empty, one reversed
+    iv = [(0, 10), (5, 15), (5, 6), (20, 30), (25, 25), (40, 35), (29, 50), (100, 130)]
+    df = spark.createDataFrame(iv, "s long, e long")
+    events = Counter()
+    for s, e in iv:
+        if e > s:
+            events[s] += 1
+            events[e] -= 1
+    ts = sorted(events)
+    want, level = Counter(), 0
+    for a, b in zip(ts, ts[1:]):
+        level += events[a]
+        want[level] += b - a
+    for chunk in (7, 1000):
+        got = {r.level: r.time for r in open_count_durations(df, "s", "e", chunk).collect()}
+        assert got == dict(want)
+
+
+def test_job_concurrency_covers_the_active_span(spark):
+    from phaselens.plans.jobs import job_concurrency_profile
+
+    ph = read_phases(spark, sf_dir("sf0.001"))
+    rows = job_concurrency_profile(ph).collect()
+    assert rows and abs(sum(r.pct for r in rows) - 100.0) < 1e-6 and all(r.jobs >= 0 for r in rows)
+
+
+def test_job_concurrency_matches_plain_sweep(spark):
+    from phaselens.plans.jobs import job_concurrency_profile
+
+    d = sf_dir("odd")
+    per = defaultdict(list)
+    for r in _active(spark, d):
+        for j in {j for j in (r.jobs or []) if j is not None}:
+            per[j].append((r.start_us, r.end_us))
+    events = Counter()
+    for lst in per.values():
+        lst.sort()
+        cur = None
+        for s, e in lst:
+            if cur is None or s > cur[1]:
+                if cur and cur[1] > cur[0]:
+                    events[cur[0]] += 1
+                    events[cur[1]] -= 1
+                cur = [s, e]
+            cur[1] = max(cur[1], e)
+        if cur[1] > cur[0]:
+            events[cur[0]] += 1
+            events[cur[1]] -= 1
+    ts = sorted(events)
+    want, level = Counter(), 0
+    for a, b in zip(ts, ts[1:]):
+        level += events[a]
+        want[level] += b - a
+    got = {r.jobs: r.time_us for r in job_concurrency_profile(read_phases(spark, d)).collect()}
+    assert got == {k: v for k, v in want.items()}
