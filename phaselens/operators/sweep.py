@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def open_count_durations(intervals: DataFrame, start: str, end: str, chunk: int) -> DataFrame:
-    """``level, time``: total time during which exactly ``level`` intervals ``[start, end)`` are
-    open, from the first start to the last end (level 0 covers the gaps). Intervals with
-    ``end <= start`` or NULL bounds are ignored."""
+def open_count_segments(intervals: DataFrame, start: str, end: str, chunk: int) -> DataFrame:
+    """``t, level, length``: one row per instant where the open count changes, from the first
+    start to the last end, with the count after it and how long that count lasts. Intervals
+    ``[start, end)`` with ``end <= start`` or NULL bounds are ignored."""
     iv = intervals.where(F.col(end) > F.col(start))
     events = iv.select(F.inline(F.array(
         F.struct(F.col(start).alias("t"), F.lit(1).alias("d")),
@@ -33,5 +33,12 @@ def open_count_durations(intervals: DataFrame, start: str, end: str, chunk: int)
     ev = ev.join(chunks, F.col("_chunk") == F.col("_ch"))
     level = F.col("_offset") + F.sum("d").over(inside.rowsBetween(Window.unboundedPreceding, 0))
     nxt = F.coalesce(F.lead("t").over(inside), F.col("_next_chunk_t"))
-    seg = ev.select(level.alias("level"), (nxt - F.col("t")).alias("_len")).where(F.col("_len").isNotNull())
-    return seg.groupBy(F.col("level").cast("int").alias("level")).agg(F.sum("_len").cast("long").alias("time"))
+    seg = ev.select("t", level.cast("int").alias("level"), (nxt - F.col("t")).alias("length"))
+    return seg.where(F.col("length").isNotNull())
+
+
+def open_count_durations(intervals: DataFrame, start: str, end: str, chunk: int) -> DataFrame:
+    """``level, time``: total time during which exactly ``level`` intervals are open, from the
+    first start to the last end (level 0 covers the gaps)."""
+    seg = open_count_segments(intervals, start, end, chunk)
+    return seg.groupBy("level").agg(F.sum("length").cast("long").alias("time"))

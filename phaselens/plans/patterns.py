@@ -243,3 +243,29 @@ t AS (SELECT job, CAST(coalesce(sum(duration), 0) AS BIGINT) AS total_duration
 SELECT b.job, b.pattern, b.time AS pattern_time, t.total_duration,
   CASE WHEN t.total_duration <> 0 THEN CAST(b.time AS DOUBLE) / CAST(t.total_duration AS DOUBLE) * 100 END AS pct
 FROM b JOIN t ON t.job = b.job WHERE b.rk = 1"""
+
+
+def pattern_transition_counts(phases: DataFrame, chunk_us: int = 3_600_000_000) -> DataFrame:
+    """How often one pattern set follows another among the active phases of the same job, in
+    start order (equal starts by end, then set): ``from_set, to_set, transitions``.
+
+    The previous phase of a job is found per time chunk of that job, and the first phase of a
+    chunk takes the last phase of the job's previous non-empty chunk from a small per-chunk
+    table, so a job in a large share of rows is never ordered in one task."""
+    from pyspark.sql import Window
+
+    from phaselens.plans.jobs import active_job_rows
+
+    rows = active_job_rows(phases.withColumn("_set", pattern_set()), "start_us", "end_us", "_set").where(
+        F.col("start_us").isNotNull() & F.col("end_us").isNotNull()).withColumn(
+        "_chunk", F.floor(F.col("start_us") / F.lit(chunk_us)).cast("long"))
+    key = F.struct("start_us", "end_us", "_set")
+    last = rows.groupBy("job", "_chunk").agg(F.max_by("_set", key).alias("_last"))
+    by_job = Window.partitionBy("job").orderBy("_chunk")
+    last = last.select(F.col("job").alias("_j"), F.col("_chunk").alias("_c"),
+                       F.lag("_last").over(by_job).alias("_carry"))
+    inside = Window.partitionBy("job", "_chunk").orderBy("start_us", "end_us", "_set")
+    r = rows.join(last, (F.col("job") == F.col("_j")) & (F.col("_chunk") == F.col("_c")))
+    prev = F.coalesce(F.lag("_set").over(inside), F.col("_carry"))
+    steps = r.select(prev.alias("from_set"), F.col("_set").alias("to_set")).where(F.col("from_set").isNotNull())
+    return steps.groupBy("from_set", "to_set").agg(F.count("*").alias("transitions"))

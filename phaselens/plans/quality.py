@@ -86,3 +86,19 @@ PHASE_KEY_CONFLICTS_SQL = f"""
 WITH v AS ({PHASE_LOG_DEDUP_SQL})
 SELECT start_us, end_us, CAST(sum(copies) AS BIGINT) AS row_count, count(*) AS versions FROM v
 GROUP BY start_us, end_us HAVING count(*) >= 2"""
+
+
+def coverage_gap_profile(phases: DataFrame, chunk_us: int = 60_000_000) -> DataFrame:
+    """Whether the log tiles its period: the gaps in which no phase (active or idle) is open,
+    between the first start and the last end. One row: the profile of the gap lengths
+    (``n`` gaps, min, max, mean, median, quartiles), the total gap time and the covered time."""
+    from phaselens.operators.attribution import exact_sum
+    from phaselens.operators.distribution import profile
+    from phaselens.operators.sweep import open_count_segments
+    from phaselens.plans.common import merge_single_rows
+
+    seg = open_count_segments(phases, "start_us", "end_us", chunk_us)
+    gaps = seg.where(F.col("level") == 0)
+    totals = seg.agg(exact_sum(F.when(F.col("level") == 0, F.col("length"))).alias("gap_time"),
+                     exact_sum(F.when(F.col("level") > 0, F.col("length"))).alias("covered_time"))
+    return merge_single_rows(profile(gaps, "length"), totals)

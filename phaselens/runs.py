@@ -410,3 +410,11 @@ def io_intensity_profile_by_queue(spark: SparkSession, data_dir: str) -> DataFra
 
 def job_concurrency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.job_concurrency_profile(read_phases(spark, data_dir))
+
+
+def pattern_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PT.pattern_transition_counts(read_phases(spark, data_dir))
+
+
+def coverage_gap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return QA.coverage_gap_profile(read_phases(spark, data_dir))

@@ -201,3 +201,34 @@ def test_job_concurrency_matches_plain_sweep(spark):
         want[level] += b - a
     got = {r.jobs: r.time_us for r in job_concurrency_profile(read_phases(spark, d)).collect()}
     assert got == {k: v for k, v in want.items()}
+
+
+def test_pattern_transitions_match_a_sequential_scan(spark):
+    from phaselens.plans.patterns import pattern_transition_counts
+
+    d = sf_dir("odd")
+    per = defaultdict(list)
+    for r in _active(spark, d):
+        if r.start_us is None or r.end_us is None:
+            continue
+        s = ",".join(str(x) for x in sorted({x for x in r.patterns if x is not None}))
+        for j in {j for j in (r.jobs or []) if j is not None}:
+            per[j].append((r.start_us, r.end_us, s))
+    want = Counter()
+    for lst in per.values():
+        lst.sort()
+        for a, b in zip(lst, lst[1:]):
+            want[(a[2], b[2])] += 1
+    got = {(r.from_set, r.to_set): r.transitions for r in pattern_transition_counts(read_phases(spark, d)).collect()}
+    assert got == dict(want)
+
+
+def test_coverage_gaps(spark):
+    from phaselens.plans.quality import coverage_gap_profile
+
+    # made-up phases for the test: covered 0-10 and 12-20 (overlapping), gap 10-12 and 20-25
+    rows = [(0, 10), (12, 18), (15, 20), (25, 30), (40, 35)]
+    df = spark.createDataFrame([(s, e, [1], [1]) for s, e in rows],
+                               "start_us long, end_us long, patterns array<int>, jobs array<bigint>")
+    r = coverage_gap_profile(df, 4).collect()[0]
+    assert (r.n, r.min_value, r.max_value, r.gap_time, r.covered_time) == (2, 2, 5, 7, 23)
