@@ -16,8 +16,9 @@ order-preserving bands, and only the bands that hold a wanted rank are resolved
 Both passes are partial-then-final hash aggregations, so a hot group (one job in a tenth of
 all rows) only adds rows to its own bands, which are spread over many shuffle partitions.
 
-The band table is written once to the shared work folder (it is small: bounded by the number of bands per group), so
-every later branch reads it instead of re-aggregating the input. The table of target bands
+Without groups, every branch reads the same band aggregation, whose shuffle Spark reuses, so the
+plan stays lazy. With groups, the band table is written once to the shared work folder so the
+target bands can be counted before choosing the join. The table of target bands
 holds at most one row per wanted rank and group; it is broadcast to the value scan when it has
 no groups or passes a row-count check, and joined by shuffle otherwise.
 """
@@ -64,7 +65,13 @@ def _picks(values: DataFrame, by: Sequence[str], ranks: dict[str, RankFn]) -> Da
     for fn in ranks.values():
         r = fn(F.col("_n"))
         covers = covers | ((first <= r) & (r <= F.col("_cum")))
-    bands = materialize(bands.withColumn("_covers", F.coalesce(covers, F.lit(False))), "bands")
+    # A band with values always has a sum, so this test is false; it keeps every band column in
+    # use in every branch below, so the band aggregation is planned once and its shuffle reused.
+    covers = covers | (F.col("_s").isNull() & (F.col("_c") > 0) & (F.col("_lo") > F.col("_hi")))
+    bands = bands.withColumn("_covers", F.coalesce(covers, F.lit(False)))
+    if by:
+        # grouped: the target-band table is sized below, so the band table is computed once
+        bands = materialize(bands, "bands")
 
     band_rows = bands.select(
         *by, "_c", "_lo", "_hi", "_s", "_n",

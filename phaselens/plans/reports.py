@@ -24,27 +24,28 @@ REPORTS = {
 
 
 def _report_parts(report: str, phases: DataFrame, targets: Sequence[int]):
-    """(sub-folder, DataFrame, sort keys) for each part of a report; None marks the raw export."""
+    """(sub-folder, DataFrame, sort keys) for each part of one report; None marks the raw export.
+    Only the requested report is planned (profiles compute their small band tables eagerly)."""
     parts = {
-        "1a": [("profile", Q.active_duration_profile(phases), []),
-               ("histogram", Q.active_duration_histogram(phases), ["bucket"])],
-        "1b": [("profile", Q.idle_duration_profile(phases), []),
-               ("histogram", Q.idle_duration_histogram(phases), ["bucket"])],
-        "1c": [("profile", Q.solo_pattern_duration_profile(phases), ["pattern"]),
-               ("histogram", Q.solo_pattern_duration_histogram(phases), ["pattern", "bucket"])],
-        "2": [("profile", Q.patterns_per_phase_profile(phases), []),
-              ("histogram", Q.patterns_per_phase_histogram(phases), ["bucket"])],
-        "3": [("profile", Q.jobs_per_phase_profile(phases), []),
-              ("histogram", Q.jobs_per_phase_histogram(phases), ["bucket"])],
-        "4a": [("profile", Q.job_access_time_profile(phases), []),
-               ("histogram", Q.job_access_time_histogram(phases), ["bucket"])],
-        "4b": [("top", Q.top_jobs_by_access_time(phases), ["rank"])],
-        "5": [("total", Q.total_idle_time(phases), [])],
-        "6a": [("shares", Q.pattern_time_shares(phases), ["pattern"])],
-        "6b": [("top", Q.top_pattern_shares(phases), ["rank"])],
-        "7": [(Q.export_folder_name(targets), Q.phases_with_all_patterns(phases, targets), None)],
+        "1a": lambda: [("profile", Q.active_duration_profile(phases), []),
+                       ("histogram", Q.active_duration_histogram(phases), ["bucket"])],
+        "1b": lambda: [("profile", Q.idle_duration_profile(phases), []),
+                       ("histogram", Q.idle_duration_histogram(phases), ["bucket"])],
+        "1c": lambda: [("profile", Q.solo_pattern_duration_profile(phases), ["pattern"]),
+                       ("histogram", Q.solo_pattern_duration_histogram(phases), ["pattern", "bucket"])],
+        "2": lambda: [("profile", Q.patterns_per_phase_profile(phases), []),
+                      ("histogram", Q.patterns_per_phase_histogram(phases), ["bucket"])],
+        "3": lambda: [("profile", Q.jobs_per_phase_profile(phases), []),
+                      ("histogram", Q.jobs_per_phase_histogram(phases), ["bucket"])],
+        "4a": lambda: [("profile", Q.job_access_time_profile(phases), []),
+                       ("histogram", Q.job_access_time_histogram(phases), ["bucket"])],
+        "4b": lambda: [("top", Q.top_jobs_by_access_time(phases), ["rank"])],
+        "5": lambda: [("total", Q.total_idle_time(phases), [])],
+        "6a": lambda: [("shares", Q.pattern_time_shares(phases), ["pattern"])],
+        "6b": lambda: [("top", Q.top_pattern_shares(phases), ["rank"])],
+        "7": lambda: [(Q.export_folder_name(targets), Q.phases_with_all_patterns(phases, targets), None)],
     }
-    return parts[report]
+    return parts[report]()
 
 
 def write_question_reports(spark: SparkSession, lines: DataFrame, out_dir: str,
