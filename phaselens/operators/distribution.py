@@ -139,26 +139,36 @@ PROFILE_RANKS: dict[str, RankFn] = {
     "q3": lambda n: _ceil_div(n * 3, 4) + 1,
 }
 
+QUARTILE_RANKS: dict[str, dict[str, RankFn]] = {
+    "next_rank": {"q1": PROFILE_RANKS["q1"], "q3": PROFILE_RANKS["q3"]},
+    "nearest_rank": {"q1": lambda n: _ceil_div(n, 4), "q3": lambda n: _ceil_div(n * 3, 4)},
+}
+
 PROFILE_COLUMNS = ["n", "min_value", "max_value", "mean", "median", "q1", "q3"]
 
 
-def profile(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+def profile(df: DataFrame, value: str, by: Sequence[str] = (), quartiles: str = "next_rank") -> DataFrame:
     """Distribution profile of the non-null values of ``value``, per group of ``by``.
 
     Columns: ``by..., n, min_value, max_value, mean, median, q1, q3``. ``mean`` is the exact sum
-    over n; ``median`` is the middle value or the mean of the two middle values; ``q1``/``q3`` are
-    the values at 1-based ranks ceil(n/4)+1 and ceil(3n/4)+1, NULL when that exceeds n. Every
-    group that has rows gets a row, with NULL statistics when all its values are NULL. With an
-    empty ``by`` there is always exactly one row.
+    over n; ``median`` is the middle value or the mean of the two middle values. With
+    ``quartiles="next_rank"`` (the report convention) ``q1``/``q3`` are the values at 1-based
+    ranks ceil(n/4)+1 and ceil(3n/4)+1; with ``"nearest_rank"`` at ranks ceil(n/4) and
+    ceil(3n/4). A quartile is NULL when its rank exceeds n. Every group that has rows gets a row,
+    with NULL statistics when all its values are NULL. With an empty ``by`` there is always
+    exactly one row.
     """
+    if quartiles not in QUARTILE_RANKS:
+        raise ValueError(f"quartiles must be one of {sorted(QUARTILE_RANKS)}")
+    ranks = {**PROFILE_RANKS, **QUARTILE_RANKS[quartiles]}
     by = list(by)
-    picks = _picks(_prepare(df, value, by), by, PROFILE_RANKS)
+    picks = _picks(_prepare(df, value, by), by, ranks)
     folded = picks.groupBy(*by).agg(
         F.coalesce(F.sum("_c"), F.lit(0)).alias("n"),
         F.min("_lo").alias("min_value"),
         F.max("_hi").alias("max_value"),
         F.sum("_s").alias("_sum"),
-        *[_rank_value(k, fn) for k, fn in PROFILE_RANKS.items()],
+        *[_rank_value(k, fn) for k, fn in ranks.items()],
     )
     return folded.select(
         *by,

@@ -60,6 +60,11 @@ def phase_line(df: DataFrame) -> Column:
     )
 
 
-def write_phase_text(df: DataFrame, path: str) -> None:
-    """Export phases as raw log lines (no header) into a new folder; fails if it exists."""
-    df.select(phase_line(df).alias("value")).write.mode("errorifexists").text(path)
+def write_phase_text(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """Export phases as raw log lines (no header) into a new folder; fails if it exists.
+    Written in parallel by default; ``single_file`` writes one file sorted by start and end,
+    for small exports that people read."""
+    out = df
+    if single_file:
+        out = df.repartition(1).sortWithinPartitions("start_us", "end_us")
+    out.select(phase_line(out).alias("value")).write.mode("errorifexists").text(path)

@@ -156,3 +156,22 @@ def test_partitioning_does_not_change_results(golden):
     a = sorted(tuple(r) for r in Q.pattern_time_shares(golden).collect())
     b = sorted(tuple(r) for r in Q.pattern_time_shares(golden.repartition(7, F.col("start_us"))).collect())
     assert a == b
+
+
+def test_nearest_rank_quartiles(golden):
+    from phaselens.functions import predicates as P
+
+    r = _one(profile(golden.where(P.is_active()), "duration", quartiles="nearest_rank"))
+    assert (r["q1"], r["q3"]) == (200, 3000)
+
+
+def test_single_file_export_is_sorted(spark, golden, tmp_path):
+    from phaselens.sources.rawlog import read_phase_text
+    from phaselens.sources.sinks import write_phase_text
+
+    out = str(tmp_path / "export")
+    write_phase_text(golden, out, single_file=True)
+    files = sorted(p for p in (tmp_path / "export").glob("part-*"))
+    assert len(files) == 1
+    starts = [int(line.split(";")[0]) for line in files[0].read_text().splitlines()]
+    assert starts == sorted(starts) and read_phase_text(spark, out).count() == 12
