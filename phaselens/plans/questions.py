@@ -210,7 +210,7 @@ def write_matching_phases(spark: SparkSession, phases: DataFrame, folder: str,
     return path
 
 
-# ---- Reference SQL (DuckDB) stating what each report returns ----
+# ---- Expected-result SQL (DuckDB) stating what each report returns ----
 
 _JOB_TOTALS = f"""
 SELECT job, CAST(coalesce(sum(duration), 0) AS BIGINT) AS total_duration

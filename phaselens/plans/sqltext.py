@@ -1,4 +1,4 @@
-"""Builders for the DuckDB reference SQL that states, independently of the Spark plans, what
+"""Builders for the DuckDB expected-result SQL that states, independently of the Spark plans, what
 several analyses return. Tests run it over the same tables and compare results."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""The eleven reports against their DuckDB reference SQL on the sample tables."""
+"""The eleven reports against their DuckDB expected-result SQL on the sample tables."""
 
 import pytest
 
