@@ -2,8 +2,8 @@
 joins of per-job totals with the accounting records (projects, users, queues, run times).
 
 Phase-side figures are aggregated per job before any join, so the join inputs hold one row
-per job; where raw rows must meet records (run-time consistency), adaptive execution splits
-the partition of a job that is listed in a large share of rows.
+per job; where raw rows must meet records (run-time consistency), jobs listed in a large share
+of rows are split off and joined by broadcast.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from phaselens.functions.columns import pct
 from phaselens.operators.attribution import exact_sum, member_rows
 from phaselens.operators.distribution import profile
 from phaselens.operators.ranking import rank_all
+from phaselens.operators.skew import split_hot_join
 from phaselens.plans import sqltext as _S
 from phaselens.plans.questions import _JOB_TOTALS, job_access_time_totals
 
@@ -88,7 +89,8 @@ def job_io_intensity(phases: DataFrame, jobs: DataFrame) -> DataFrame:
 def job_time_consistency(phases: DataFrame, jobs: DataFrame) -> DataFrame:
     rec = job_records(jobs).where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull()).select(
         F.col("job_id").alias("job"), F.unix_micros("start_time").alias("_s"), F.unix_micros("end_time").alias("_e"))
-    rows = active_job_rows(phases, "start_us", "end_us").join(rec, "job", "inner")
+    # one job may be listed in a large share of rows: its record is broadcast, the rest shuffled
+    rows = split_hot_join(active_job_rows(phases, "start_us", "end_us"), rec, "job")
     out = rows.groupBy("job").agg(
         F.count("*").alias("phases"),
         F.count_if(F.coalesce((F.col("start_us") < F.col("_s")) | (F.col("end_us") > F.col("_e")), F.lit(False)))

@@ -232,3 +232,15 @@ def test_coverage_gaps(spark):
                                "start_us long, end_us long, patterns array<int>, jobs array<bigint>")
     r = coverage_gap_profile(df, 4).collect()[0]
     assert (r.n, r.min_value, r.max_value, r.gap_time, r.covered_time) == (2, 2, 5, 7, 23)
+
+
+def test_split_hot_join_equals_plain_join(spark):
+    from phaselens.operators.skew import hot_keys, split_hot_join
+
+    # made-up rows for the test: key 1 holds most rows, key 4 has no partner
+    big = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 0), (3, 1), (4, 2)], "k long, v long")
+    small = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (9, "z")], "k long, w string")
+    assert sorted(r.k for r in hot_keys(big, "k", 0.1).collect()) == [1]
+    got = sorted(tuple(r) for r in split_hot_join(big, small, "k", 0.1).select("k", "v", "w").collect())
+    want = sorted(tuple(r) for r in big.join(small, "k").select("k", "v", "w").collect())
+    assert got == want
