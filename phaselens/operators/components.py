@@ -3,8 +3,8 @@
 Alternating large-star and small-star rounds (Kiveris et al., "Connected Components in
 MapReduce and Beyond", SoCC 2014) turn every component into a star around its smallest node
 in O(log^2 n) rounds. Each round is two min-aggregations and two key joins; a node of very high
-degree is aggregated partially per task and its join partition is split by adaptive skew
-handling. Each round's edges are written to the shared work folder, which cuts the lineage.
+degree is aggregated partially per task, and nodes holding at least 1% of the edges are joined
+by broadcast (``operators/skew.py``). Each round's edges are written to the shared work folder, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phaselens.operators.skew import split_hot_join
 from phaselens.sources.workspace import materialize
 
 
@@ -23,14 +24,14 @@ def _large_star(e: DataFrame) -> DataFrame:
     both = e.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         e.select(F.col("b").alias("u"), F.col("a").alias("v")))
     mins = both.groupBy("u").agg(F.min("v").alias("_mv")).select("u", F.least("u", "_mv").alias("m"))
-    out = both.where(F.col("v") > F.col("u")).join(mins, "u").select("v", "m")
+    out = split_hot_join(both.where(F.col("v") > F.col("u")), mins, "u").select("v", "m")
     return _canonical(out, "v", "m")
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     small = e.select(F.col("b").alias("u"), F.col("a").alias("v"))
     mins = small.groupBy("u").agg(F.min("v").alias("m"))
-    out = small.join(mins, "u").select("v", "m").unionByName(mins.select(F.col("u").alias("v"), "m"))
+    out = split_hot_join(small, mins, "u").select("v", "m").unionByName(mins.select(F.col("u").alias("v"), "m"))
     return _canonical(out, "v", "m")
 
 
