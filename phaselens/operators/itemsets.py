@@ -32,7 +32,8 @@ def frequent_itemsets(df: DataFrame, items: str, min_support: float) -> DataFram
     k = 1
     while True:
         support = rows.groupBy("itemset").agg(F.sum("_w").alias("support"))
-        frequent = materialize(support.where(F.col("support") >= threshold), "itemsets")
+        # cheap to recompute: it reads only this level's written rows
+        frequent = support.where(F.col("support") >= threshold)
         if frequent.isEmpty():
             break
         levels.append(frequent.select("itemset", F.lit(k).alias("size"), "support"))
