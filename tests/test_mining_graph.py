@@ -244,3 +244,70 @@ def test_split_hot_join_equals_plain_join(spark):
     got = sorted(tuple(r) for r in split_hot_join(big, small, "k", 0.1).select("k", "v", "w").collect())
     want = sorted(tuple(r) for r in big.join(small, "k").select("k", "v", "w").collect())
     assert got == want
+
+
+def test_phases_of_job_default_is_the_top_job(spark):
+    d = sf_dir("odd")
+    rows = read_phases(spark, d).collect()
+    totals = Counter()
+    for r in rows:
+        if r.patterns is not None and -1 not in r.patterns:
+            for j in r.jobs or []:
+                if j is not None:
+                    totals[j] += r.duration or 0
+    top = sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))[0][0]
+    want = sorted(repr(tuple(r)) for r in rows if r.jobs is not None and top in r.jobs)
+    got = sorted(repr(tuple(r)) for r in runs.phases_of_job(spark, d).collect())
+    assert got == want
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_job_quantiles_and_daily_distinct_within_bounds(spark, sf):
+    import math
+    from datetime import date
+
+    from phaselens.functions.columns import MICROS_PER_DAY
+
+    d = sf_dir(sf)
+    rows = _active(spark, d)
+    totals = Counter()
+    per_day = defaultdict(set)
+    for r in rows:
+        day = r.start_us // MICROS_PER_DAY
+        per_day.setdefault(day, set())
+        for j in r.jobs or []:
+            if j is not None:
+                totals[j] += r.duration or 0
+                per_day[day].add(j)
+    vals = sorted(totals.values())
+    n = len(vals)
+    for r in runs.approx_job_time_quantiles(spark, d).collect():
+        target = math.ceil(r.p * n)
+        positions = [i + 1 for i, v in enumerate(vals) if v == r.total_duration]
+        assert positions and min(abs(p - target) for p in positions) <= 0.01 * n
+    got = {(r.day - date(1970, 1, 1)).days: r.distinct_jobs
+           for r in runs.approx_distinct_jobs_by_day(spark, d).collect()}
+    assert got.keys() == per_day.keys()
+    assert all(abs(got[k] - len(v)) <= 0.05 * len(v) for k, v in per_day.items())
+
+
+def test_batch_reports_hold_the_query_rows(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from phaselens.plans import questions as Q
+    from phaselens.plans.ingest import parse_deliveries
+    from phaselens.plans.reports import read_report_part, write_question_reports
+    from phaselens.sources.rawlog import read_phase_text
+    from phaselens.sources.tables import read_log_lines
+
+    d = sf_dir("sf0.001")
+    out = str(tmp_path / "b")
+    write_question_reports(spark, read_log_lines(spark, d), out, ["4", "5", "7"])
+    phases = parse_deliveries(read_log_lines(spark, d)).where(F.col("status") == "valid")
+    top = Q.top_jobs_by_access_time(phases)
+    got = sorted(tuple(r) for r in read_report_part(spark, out, "4b", "top", top.schema).collect())
+    assert got == sorted(tuple(r) for r in top.collect())
+    idle = Q.total_idle_time(phases)
+    assert read_report_part(spark, out, "5", "total", idle.schema).collect() == idle.collect()
+    exported = read_phase_text(spark, f"{out}/7/phases_with_patterns_1_2_3_4")
+    assert exported.count() == Q.phases_with_all_patterns(phases).count()
