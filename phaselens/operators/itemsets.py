@@ -16,17 +16,23 @@ from pyspark.sql import functions as F
 from phaselens.sources.workspace import materialize
 
 
-def weighted_sets(df: DataFrame, items: str) -> DataFrame:
+def weighted_sets(df: DataFrame, items: str, keep_empty: bool = False) -> DataFrame:
     """``items`` (distinct non-null ids, ascending), ``_w`` (rows holding exactly that set)."""
-    s = F.array_sort(F.array_distinct(F.filter(F.col(items), lambda x: x.isNotNull())))
-    return df.select(s.alias("items")).where(F.size("items") > 0).groupBy("items").agg(F.count("*").alias("_w"))
+    s = F.array_sort(F.array_distinct(F.filter(F.coalesce(F.col(items), F.array()), lambda x: x.isNotNull())))
+    out = df.select(s.alias("items"))
+    if not keep_empty:
+        out = out.where(F.size("items") > 0)
+    return out.groupBy("items").agg(F.count("*").alias("_w"))
 
 
 def frequent_itemsets(df: DataFrame, items: str, min_support: float) -> DataFrame:
     """Every non-empty item set whose support (rows containing it) is at least
     ``min_support`` times the row count: ``itemset`` (ascending array), ``size``, ``support``."""
-    sets = weighted_sets(df, items)
-    threshold = df.agg(F.count("*").cast("double") * F.lit(float(min_support))).scalar()
+    sets = materialize(weighted_sets(df, items, keep_empty=True), "itemset-sets")
+    # every row is in exactly one set (empty sets included), so the row count comes from the
+    # small written table; no level reads the input again
+    n_rows = sets.agg(F.coalesce(F.sum("_w"), F.lit(0)).alias("_n")).first()["_n"]
+    threshold = F.lit(float(n_rows) * float(min_support))
     rows = sets.select("items", "_w", F.explode(F.transform("items", lambda i: F.array(i))).alias("itemset"))
     levels = []
     k = 1
