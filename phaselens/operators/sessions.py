@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from phaselens.sources.workspace import materialize
+
 
 def gap_sessions(rows: DataFrame, key: str, start: str, end: str, gap: int, chunk: int) -> DataFrame:
     """Adds ``session`` (1-based per key, in start order) to each row with non-null start and end."""
@@ -27,6 +29,9 @@ def gap_sessions(rows: DataFrame, key: str, start: str, end: str, gap: int, chun
     prev = F.greatest(prev_local, F.col("_pmax"))
     r = r.withColumn("_new", F.when(prev.isNull() | (F.col(start) > prev + F.lit(gap)), 1).otherwise(0))
     r = r.withColumn("_local", F.sum("_new").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+    # read twice below (per-chunk start counts, then the final join): written once instead of
+    # shuffling and sorting the rows a second time
+    r = materialize(r, "sessions")
     starts = r.groupBy(key, "_chunk").agg(F.sum("_new").alias("_n"))
     starts = starts.select(F.col(key).alias("_k"), F.col("_chunk").alias("_ch"),
                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
