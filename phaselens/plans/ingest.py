@@ -4,6 +4,8 @@ keep a cleaned job registry up to date."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,18 +93,36 @@ def clean_job_records(records: DataFrame) -> DataFrame:
     ).dropDuplicates(["job_id"])
 
 
+def read_job_registry(spark: SparkSession, registry_path: str) -> DataFrame | None:
+    """The current registry: the rows of its highest ``version`` partition, or None if empty."""
+    if not fs.exists(spark, registry_path):
+        return None
+    table = spark.read.parquet(registry_path)
+    latest = table.agg(F.max("version")).scalar()
+    return table.where(F.col("version") == latest).select(*JOB_COLUMNS)
+
+
 def upsert_job_registry(spark: SparkSession, records: DataFrame, registry_path: str) -> DataFrame:
     """Upsert cleaned records into the registry table at ``registry_path`` by job id: rows of the
-    incoming jobs replace earlier rows, other rows stay. The merged table is first written to the
-    shared work folder, which cuts its lineage to the old files before they are replaced."""
+    incoming jobs replace earlier rows, other rows stay.
+
+    Each upsert writes the whole new registry as the next ``version=N`` partition: into a staging
+    folder first, then renamed into place, so a stop at any point leaves the previous version
+    whole and readers (``read_job_registry``) never see a partial one. Older versions stay as
+    history."""
     incoming = clean_job_records(records)
-    if fs.exists(spark, registry_path):
-        old = spark.read.parquet(registry_path).select(*JOB_COLUMNS)
+    old = read_job_registry(spark, registry_path)
+    if old is not None:
         merged = old.join(incoming.select("job_id"), "job_id", "left_anti").unionByName(incoming)
+        version = spark.read.parquet(registry_path).agg(F.max("version")).first()[0] + 1
     else:
         merged = incoming
-    materialize(merged.select(*JOB_COLUMNS), "registry").write.mode("overwrite").parquet(registry_path)
-    return spark.read.parquet(registry_path)
+        version = 1
+    staging = f"{registry_path.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    merged.select(*JOB_COLUMNS).write.parquet(staging)
+    if not fs.rename(spark, staging, f"{registry_path.rstrip('/')}/version={version}"):
+        raise RuntimeError(f"registry version {version} was written by a concurrent upsert")
+    return read_job_registry(spark, registry_path)
 
 
 JOB_REGISTRY_SQL = """
