@@ -34,3 +34,17 @@ def test_restart_keeps_state(spark, tmp_path):
     again = rows_of_spark(ST.streaming_job_access_totals(spark, stream, folder))
     assert sorted(first) == sorted(again)
     assert_same_rows(again, rows_of_spark(Q.job_access_time_totals(read_phases(spark, d))))
+
+
+def test_ingest_restart_writes_nothing_twice(spark, tmp_path):
+    from phaselens.sources.tables import table_path
+
+    d = sf_dir("odd")
+    folder = str(tmp_path / "ingest")
+    schema = spark.read.parquet(table_path(d, "phase_log_lines")).schema
+    first = rows_of_spark(ST.streaming_phase_ingest(
+        spark, ST.read_stream(spark, d, schema, "phase_log_lines.parquet"), folder))
+    again = rows_of_spark(ST.streaming_phase_ingest(
+        spark, ST.read_stream(spark, d, schema, "phase_log_lines.parquet"), folder))
+    assert sorted(map(repr, first)) == sorted(map(repr, again))
+    assert_same_rows(again, rows_of_spark(runs.phase_log_ingest(spark, d)))
