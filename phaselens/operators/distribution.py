@@ -36,7 +36,7 @@ BANDS_PER_E = 4096.0
 
 # Largest table of target bands that is broadcast to the value scan; larger ones (many groups)
 # are joined by shuffle on (group, band).
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 RankFn = Callable[[Column], Column]
 
