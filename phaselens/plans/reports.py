@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,12 +50,14 @@ def _report_parts(report: str, phases: DataFrame, targets: Sequence[int]):
 
 
 def write_question_reports(spark: SparkSession, lines: DataFrame, out_dir: str,
-                           questions: Sequence[str] = QUESTIONS, targets: Sequence[int] = (1, 2, 3, 4)) -> DataFrame:
+                           questions: Sequence[str] = QUESTIONS, targets: Sequence[int] = (1, 2, 3, 4),
+                           max_parallel: int = 4) -> DataFrame:
     """Run the chosen questions over the phases parsed from ``lines`` and write each report into
     ``out_dir``/<report id>. Unknown question ids fail before anything is written. The parsed
     phases are written once to ``out_dir``/phases and shared by all questions. Each report is
     written into a staging folder and renamed into place, so a report folder is either whole
-    or absent; existing report folders are kept as they are. Returns (report, question) rows."""
+    or absent; existing report folders are kept as they are. Up to ``max_parallel`` reports are
+    written at once. Returns (report, question) rows."""
     questions = [str(q) for q in questions]
     unknown = [q for q in questions if q not in QUESTIONS]
     if unknown:
@@ -66,19 +69,23 @@ def write_question_reports(spark: SparkSession, lines: DataFrame, out_dir: str,
         valid_phases(classify_lines(first_deliveries(lines))).write.parquet(staging)
         fs.rename(spark, staging, phases_path)
     phases = spark.read.parquet(phases_path)
-    done = []
-    for q in questions:
-        for report in REPORTS[q]:
-            final = f"{out}/{report}"
-            if not fs.exists(spark, final):
-                staging = f"{final}.staging-{_token()}"
-                for name, df, order in _report_parts(report, phases, targets):
-                    if order is None:
-                        write_phase_text(df, f"{staging}/{name}")
-                    else:
-                        write_report(df, f"{staging}/{name}", order)
-                fs.rename(spark, staging, final)
-            done.append((report, q))
+
+    def write_one(report: str) -> None:
+        final = f"{out}/{report}"
+        if fs.exists(spark, final):
+            return
+        staging = f"{final}.staging-{_token()}"
+        for name, df, order in _report_parts(report, phases, targets):
+            if order is None:
+                write_phase_text(df, f"{staging}/{name}")
+            else:
+                write_report(df, f"{staging}/{name}", order)
+        fs.rename(spark, staging, final)
+
+    done = [(report, q) for q in questions for report in REPORTS[q]]
+    # the reports are independent Spark jobs; submitting them together keeps the cluster busy
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(done)) or 1) as pool:
+        list(pool.map(write_one, [report for report, _ in done]))
     return spark.createDataFrame(done, "report string, question string")
 
 
