@@ -1,7 +1,7 @@
 """The shared work folder: where reports, exports and lineage-cutting tables are written.
 
-On a cluster it is the folder named by ``spark.checkpoint.dir``, which every executor can
-reach. Only a local session may fall back to a fresh temporary folder, and only when the
+On a cluster it is the folder named by ``spark.checkpoint.dir`` (or set with
+``SparkContext.setCheckpointDir``), which every executor can reach. Only a local session may fall back to a fresh temporary folder, and only when the
 setting is missing.
 """
 
@@ -17,7 +17,8 @@ _LOCAL_ROOTS: dict[int, str] = {}
 
 def work_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    root = (spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+            or sc.getCheckpointDir())
     if root:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
