@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from phaselens.llm.pieces import PieceMemory, balanced, safe_pieces
+from phaselens.llm.pieces import PieceMemory, balanced, visible_pieces
 from phaselens.llm.tokenizer_files import fast_tokenizer, once_per_worker, ship
 from phaselens.llm.words import small_slices
 from phaselens.sources.workspace import materialize
@@ -29,23 +29,11 @@ from phaselens.sources.workspace import materialize
 PRICING_ROUNDS = 600
 
 
-def _word_ids(data: bytes) -> PieceMemory:
-    """Ids (little-endian, 4 bytes each) of words between spaces, for tokenizers that drop white
-    space. Words are cut further into pieces, which repeat more often than whole words."""
+def _piece_ids(data: bytes) -> PieceMemory:
+    """Ids of text pieces, little-endian and 4 bytes each."""
     tokenizer = fast_tokenizer(data)
-
-    def encode(pieces: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for group in balanced(pieces)
-                for e in tokenizer.encode_batch_fast(group, add_special_tokens=False)]
-
-    inner = PieceMemory(encode, 120 << 20)
-
-    def join(words: list[str]) -> list[bytes]:
-        cut = [safe_pieces(w) for w in words]
-        ids = iter(inner.values(list(chain.from_iterable(cut))))
-        return [b"".join(next(ids) for _ in pieces) for pieces in cut]
-
-    return PieceMemory(join, 120 << 20)
+    return PieceMemory(lambda pieces: [array("I", e.ids).tobytes() for group in balanced(pieces)
+                                       for e in tokenizer.encode_batch_fast(group, add_special_tokens=False)])
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0, doc_id: str = "doc_id",
@@ -59,11 +47,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory, step, end = once_per_worker(shipped, "word ids", _word_ids), 4 * capacity, array("I", [end_id]).tobytes()
+        memory, step, end = once_per_worker(shipped, "piece ids", _piece_ids), 4 * capacity, array("I", [end_id]).tobytes()
         for part in small_slices(batches, max_bytes=1 << 20):
-            words = [(t or "").replace("\n", " ").split(" ") for t in part.column("text").to_pylist()]
-            ids, at, out = memory.values(list(chain.from_iterable(words))), 0, []
-            for row, own in enumerate(words):
+            pieces = [visible_pieces(t) for t in part.column("text").to_pylist()]
+            ids, at, out = memory.values(list(chain.from_iterable(pieces))), 0, []
+            for row, own in enumerate(pieces):
                 whole = b"".join(ids[at:at + len(own)]) + end
                 at += len(own)
                 out += [(row, k, start // 4, min(step, len(whole) - start) // 4, zlib.crc32(whole[start:start + step]))

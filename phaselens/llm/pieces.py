@@ -16,12 +16,19 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LETTER = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f"
 _PIECE = re.compile(f" ?[{_LETTER}]+(?=[ \n.,;:!?])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
+_VISIBLE = re.compile(f"[{_LETTER}]+(?=[ \n.,;:!?])|[^{_SPACE}]+")
+
 
 def safe_pieces(text: str | None) -> list[str]:
     """Pieces whose encodings, one after the other, are the encoding of the text."""
     return _PIECE.findall(text) if text else []
 
 
+def visible_pieces(text: str | None) -> list[str]:
+    """Like ``safe_pieces`` without the white space, for tokenizers that drop it."""
+    return _VISIBLE.findall(text) if text else []
+
+
 class PieceMemory:
     """Values of pieces, computed in batches by ``encode``. It forgets all of them when they would
     take more than about ``max_bytes``; results do not depend on what it remembers."""

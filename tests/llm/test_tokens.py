@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from phaselens.llm.byte_bpe import SPLIT_PATTERN, TreeEncoder, encode_texts, encoding_digests
 from phaselens.llm.packing import pack_sequences, plan_sequences
-from phaselens.llm.pieces import PieceMemory, safe_pieces
+from phaselens.llm.pieces import PieceMemory, safe_pieces, visible_pieces
 from phaselens.llm.token_counts import token_counts
 from phaselens.llm.tokenizer_files import read_ranks, tokenizer_path
 
@@ -44,6 +44,7 @@ def test_pieces_encode_to_the_whole(path, strings):
     for text in strings:
         assert "".join(safe_pieces(text)) == text
         assert [i for p in safe_pieces(text) for i in encode(p)] == encode(text)
+        assert path != WORDS or [i for p in visible_pieces(text) for i in encode(p)] == encode(text)
 
 
 def test_memory_forgets_without_changing_values():
