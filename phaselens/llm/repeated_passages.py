@@ -63,11 +63,17 @@ def _block_hashes(texts: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
     return hashes[~third]
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values the sorted array ``known`` holds."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
 def _strip(text: bytes | None, repeated: np.ndarray, width: int) -> tuple[int, int, bytes]:
     """The number of words, how many repeated windows cover, and the words kept."""
     buffer, starts, ends = canonical_words(text)
-    hashes = window_hashes(buffer, starts, ends, width)
-    at = np.flatnonzero(repeated[np.minimum(np.searchsorted(repeated, hashes), len(repeated) - 1)] == hashes) if len(repeated) and len(hashes) else ()
+    at = np.flatnonzero(_among(window_hashes(buffer, starts, ends, width), repeated))
     if not len(at):
         return len(starts), 0, buffer
     change = np.zeros(len(starts) + 1, np.int64)
@@ -106,7 +112,7 @@ def remove_repeated_passages(docs: DataFrame, width: int, doc_id: str = "doc_id"
         packed = [np.frombuffer(h.as_py(), np.uint64) for h in table.column("hashes")]
         hashes = np.sort(np.concatenate(packed))
         again = np.unique(hashes[1:][hashes[1:] == hashes[:-1]])
-        found = [np.intersect1d(p, again).tobytes() for p in packed]
+        found = [np.unique(p[_among(p, again)]).tobytes() for p in packed]
         return pa.table({"block": table.column("block"), "repeated": pa.array(found, pa.binary())}).filter(pa.array([len(f) > 0 for f in found]))
 
     def strip(docs_of: pa.Table, answers: pa.Table) -> pa.Table:
