@@ -3,11 +3,12 @@
 import math
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from phaselens import runs
 from phaselens.plans import models as ML
-from phaselens.sources.tables import read_phases
+from phaselens.sources.tables import PHASE_SCHEMA, read_phases
 from tests.conftest import sf_dir
 
 
@@ -18,7 +19,8 @@ def test_duration_model_beats_mean_on_held_out_rows(spark, tmp_path):
     feats = ML.duration_features(phases)
     mean_label = feats.where(~ML.held_out()).agg(F.avg("label")).first()[0]
     test = feats.where(ML.held_out()).select("start_us", "end_us", "label")
-    scored = PipelineModel.load(path).transform(feats.where(ML.held_out()))
+    held = feats.where(ML.held_out()).withColumn("features", array_to_vector("inputs"))
+    scored = PipelineModel.load(path).transform(held)
     err = scored.agg(F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2)),
                      F.sqrt(F.avg((F.lit(mean_label) - F.col("label")) ** 2))).first()
     assert err[0] <= 0.98 * err[1]
@@ -34,6 +36,32 @@ def test_clusters_cover_active_rows(spark):
     assert abs(sum(r.share_pct for r in got) - 100.0) < 1e-6
 
 
-def test_anomalies_are_far_from_their_group(spark):
+def _plain_anomalies(rows, prior=10):
+    """The same judgement in plain Python: medians are the lower middle values."""
+    def typical(values, overall):
+        return (len(values) * sorted(values)[(len(values) - 1) // 2] + prior * overall) / (len(values) + prior)
+
+    def per_set(pairs):
+        overall, sets = sorted(v for _, v in pairs)[(len(pairs) - 1) // 2], {}
+        for key, value in pairs:
+            sets.setdefault(key, []).append(value)
+        return {key: typical(values, overall) for key, values in sets.items()}
+
+    logs = [(k, math.log10(d)) for _, k, d in rows]
+    middle = per_set(logs)
+    spread = per_set([(k, abs(x - middle[k])) for k, x in logs])
+    return {i for (i, k, _), (_, x) in zip(rows, logs) if abs(0.6745 * (x - middle[k]) / max(spread[k], 1e-6)) > 3.5}
+
+
+def test_anomalies_equal_a_plain_version_and_judge_every_set(spark):
+    """Sets of three rows and of equal durations are judged too; the rows are made up for the test."""
+    rows = [(i, 1, 1000 + 37 * (i % 50)) for i in range(400)] + [(1000 + i, 2, 1500) for i in range(60)]
+    rows += [(2000, 3, 1400), (2001, 3, 1700), (2002, 3, 10**9), (3000, 2, 10**7), (3001, 1, 1)]
+    phases = spark.createDataFrame([(i, i + 1, d, [k], 1, [5], 1, None, None) for i, k, d in rows], PHASE_SCHEMA)
+    got = {r.start_us for r in ML.phase_duration_anomalies(phases).collect()}
+    assert got == _plain_anomalies(rows) and {2002, 3000, 3001} <= got and 2000 not in got
+
+
+def test_anomalies_of_the_sample_tables(spark):
     got = runs.phase_duration_anomalies(spark, sf_dir("sf0.01")).collect()
     assert got and all(abs(r.z_score) > 3.5 for r in got)
