@@ -350,7 +350,7 @@ def job_io_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- Streaming ----
 
 def _phase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ST.read_stream(spark, data_dir, PHASE_SCHEMA, "io_phases.parquet")
+    return ST.read_table_stream(spark, table_path(data_dir, "io_phases"), PHASE_SCHEMA)
 
 
 def streaming_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,8 +374,8 @@ def streaming_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_phase_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    schema = spark.read.parquet(table_path(data_dir, "phase_log_lines")).schema
-    lines = ST.read_stream(spark, data_dir, schema, "phase_log_lines.parquet")
+    path = table_path(data_dir, "phase_log_lines")
+    lines = ST.read_table_stream(spark, path, spark.read.parquet(path).schema)
     return ST.streaming_phase_ingest(spark, lines, new_folder(spark, "stream-ingest"))
 
 

@@ -17,6 +17,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names in the folder, none if it doesn't exist."""
+    fs, p = _fs_and_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Atomic folder rename on file systems that support it; False if ``dst`` exists."""
     fs, s = _fs_and_path(spark, src)

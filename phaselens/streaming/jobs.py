@@ -36,6 +36,14 @@ def read_stream(spark: SparkSession, folder: str, schema, file_glob: str = "*.pa
     return reader.parquet(folder)
 
 
+def read_table_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a Parquet table that is one file, or a folder to which files are added."""
+    if fs.is_folder(spark, path):
+        return read_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
+    folder, _, name = path.rpartition("/")
+    return read_stream(spark, folder, schema, name, max_files_per_trigger)
+
+
 def run_update_log(agg: DataFrame, keys: Sequence[str], log_path: str, checkpoint: str,
                    trigger_once: bool = True):
     """Run a keyed streaming aggregation in update mode, appending each batch's changed rows to
@@ -108,30 +116,30 @@ def streaming_daily_activity(spark: SparkSession, stream: DataFrame, folder: str
 # ---- Raw-slice ingestion ----
 
 def ingest_batch(spark: SparkSession, lines: DataFrame, batch_id: int, folder: str) -> None:
-    """One micro-batch of delivered lines: take the earliest delivery of each file not taken by
-    an earlier batch, parse it, and write valid phases, quarantined lines and the taken files
-    into this batch's partitions (overwritten on replay, so a restart writes nothing twice)."""
-    taken_path = f"{folder}/taken"
-    deliveries = lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-    if fs.exists(spark, taken_path):
-        earlier = spark.read.parquet(taken_path).where(F.col("batch_id") < batch_id).select("file_name")
-        deliveries = deliveries.join(earlier, "file_name", "left_anti")
-    deliveries = materialize(deliveries, "taken")
-    deliveries.write.mode("overwrite").parquet(f"{taken_path}/batch_id={batch_id}")
-    mine = lines.join(deliveries, ["file_name", "arrived_at"], "left_semi")
-    parsed = materialize(classify_lines(mine).where(F.col("status").isin("valid", "invalid")), "parsed")
-    parsed.where(F.col("status") == "valid").select(*PHASE_COLUMNS).write.mode("overwrite").parquet(
+    """Parse one micro-batch of delivered lines into this batch's partitions, which a replay
+    overwrites. Every row keeps its delivery (file name and arrival), as the lines of one delivery
+    may come in several batches and an earlier delivery after a later one."""
+    parsed = materialize(classify_lines(lines).where(F.col("status").isin("valid", "invalid")), "parsed")
+    parsed.where(F.col("status") == "valid").select("file_name", "arrived_at", *PHASE_COLUMNS).write.mode("overwrite").parquet(
         f"{folder}/phases/batch_id={batch_id}")
-    parsed.where(F.col("status") == "invalid").select("file_name", "line_no", "line", "reason").write.mode(
+    parsed.where(F.col("status") == "invalid").select("file_name", "arrived_at", "line_no", "line", "reason").write.mode(
         "overwrite").parquet(f"{folder}/quarantine/batch_id={batch_id}")
+    lines.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")).write.mode("overwrite").parquet(
+        f"{folder}/deliveries/batch_id={batch_id}")
+
+
+def _of_first_deliveries(spark: SparkSession, folder: str, rows: str) -> DataFrame:
+    first = spark.read.parquet(f"{folder}/deliveries").groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
+    return spark.read.parquet(f"{folder}/{rows}").join(first, ["file_name", "arrived_at"], "left_semi")
 
 
 def streaming_phase_ingest(spark: SparkSession, lines: DataFrame, folder: str) -> DataFrame:
+    """Take in what has arrived, then return the phases of each file's earliest delivery so far."""
     q = (lines.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
          .foreachBatch(lambda df, bid: ingest_batch(spark, df, bid, folder))
          .trigger(availableNow=True).start())
     q.awaitTermination()
     if not fs.exists(spark, f"{folder}/phases"):
         return spark.createDataFrame([], PHASE_SCHEMA)
-    out = spark.read.parquet(f"{folder}/phases")
+    out = _of_first_deliveries(spark, folder, "phases")
     return out.select(*[F.col(f.name).cast(f.dataType) for f in PHASE_SCHEMA.fields])

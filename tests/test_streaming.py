@@ -1,6 +1,7 @@
 """Streaming results equal the batch answers, also after a restart on the same checkpoint."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from phaselens import runs
 from phaselens.plans import questions as Q
@@ -48,3 +49,32 @@ def test_ingest_restart_writes_nothing_twice(spark, tmp_path):
         spark, ST.read_stream(spark, d, schema, "phase_log_lines.parquet"), folder))
     assert sorted(map(repr, first)) == sorted(map(repr, again))
     assert_same_rows(again, rows_of_spark(runs.phase_log_ingest(spark, d)))
+
+
+def _grow(parts, target, first, last):
+    """Add parts ``first`` to ``last`` to a table that is a folder."""
+    for i in range(first, last):
+        parts[i].coalesce(1).write.mode("append").parquet(target)
+
+
+def test_tables_stored_as_folders_that_grow_between_runs(spark, tmp_path):
+    phases = read_phases(spark, sf_dir("odd")).repartition(4)
+    parts = [phases.where(F.pmod("start_us", F.lit(4)) == i) for i in range(4)]
+    target = str(tmp_path / "io_phases.parquet")
+    for done in (2, 4):
+        _grow(parts, target, done - 2, done)
+        for name, batch, keys in [("streaming_idle_time", Q.total_idle_time, 0), ("streaming_job_access_totals", Q.job_access_time_totals, 1)]:
+            stream = ST.read_table_stream(spark, target, PHASE_SCHEMA, max_files_per_trigger=1)
+            got = getattr(ST, name)(spark, stream, str(tmp_path / name))
+            assert_same_rows(rows_of_spark(got), rows_of_spark(batch(spark.read.parquet(target))))
+
+
+def test_deliveries_split_over_batches_and_out_of_order(spark, tmp_path):
+    lines = runs.read_log_lines(spark, sf_dir("odd"))
+    late_first = [lines.where(c) for c in ("arrived_at > timestamp'2019-03-01' and line_no % 2 = 0", "arrived_at > timestamp'2019-03-01' and line_no % 2 = 1",
+                                           "arrived_at <= timestamp'2019-03-01'")]
+    target, folder = str(tmp_path / "phase_log_lines.parquet"), str(tmp_path / "ingest")
+    for i in range(3):
+        _grow(late_first, target, i, i + 1)
+        got = ST.streaming_phase_ingest(spark, ST.read_table_stream(spark, target, lines.schema, 1), folder)
+    assert_same_rows(rows_of_spark(got), rows_of_spark(runs.phase_log_ingest(spark, sf_dir("odd"))))
