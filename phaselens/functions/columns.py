@@ -38,3 +38,8 @@ def pattern_set(patterns: str = "patterns") -> Column:
 def pct(part: Column, whole: Column) -> Column:
     """part / whole * 100 as a double, NULL when whole is 0 or NULL."""
     return F.try_divide(part.cast("double"), whole.cast("double")) * F.lit(100.0)
+
+
+def trimmed(c: Column) -> Column:
+    """``c`` without white space at either end: spaces, tabs and line breaks."""
+    return F.trim(c, F.lit(" \t\n\x0b\x0c\r"))

@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phaselens.functions.columns import trimmed
 from phaselens.sources import fs
 from phaselens.sources.rawlog import classify_lines, first_deliveries, valid_phases
 from phaselens.sources.sinks import write_phase_text
@@ -29,9 +30,10 @@ def ingest_lines(lines: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     ``out_dir`` (fails if it exists). Returns the typed phases and the quarantined lines, both
     read back from that table."""
     spark = lines.sparkSession
-    parsed = parse_deliveries(lines).select(*QUARANTINE_COLUMNS[:3], "reason", *PHASE_COLUMNS, "status")
+    parsed = parse_deliveries(lines).select(
+        "file_name", "line_no", F.when(F.col("status") == "invalid", F.col("line")).alias("line"), "reason", *PHASE_COLUMNS, "status")
     parsed.write.mode("errorifexists").partitionBy("status").parquet(out_dir)
-    table = spark.read.parquet(out_dir)
+    table = spark.read.schema(parsed.schema).parquet(out_dir)
     phases = table.where(F.col("status") == "valid").select(
         *[F.col(f.name).cast(f.dataType) for f in PHASE_SCHEMA.fields])
     quarantine = table.where(F.col("status") == "invalid").select(*QUARANTINE_COLUMNS)
@@ -88,14 +90,14 @@ def merge_new_phases(spark: SparkSession, target_path: str, new_phases: DataFram
 def clean_job_records(records: DataFrame) -> DataFrame:
     """One record per job id: project trimmed and lower-cased, user name lower-cased."""
     return records.select(
-        "job_id", F.lower(F.col("user_name")).alias("user_name"), F.lower(F.trim(F.col("project"))).alias("project"),
+        "job_id", F.lower(F.col("user_name")).alias("user_name"), F.lower(trimmed(F.col("project"))).alias("project"),
         *[c for c in JOB_COLUMNS if c not in ("job_id", "user_name", "project")]
     ).dropDuplicates(["job_id"])
 
 
 def read_job_registry(spark: SparkSession, registry_path: str) -> DataFrame | None:
     """The current registry: the rows of its highest ``version`` partition, or None if empty."""
-    if not fs.exists(spark, registry_path):
+    if not any(name.startswith("version=") for name in fs.children(spark, registry_path)):
         return None
     table = spark.read.parquet(registry_path)
     latest = table.agg(F.max("version")).scalar()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phaselens.functions import predicates as P
-from phaselens.functions.columns import pct
+from phaselens.functions.columns import pct, trimmed
 from phaselens.operators.attribution import exact_sum, member_rows
 from phaselens.operators.distribution import profile
 from phaselens.operators.ranking import rank_all
@@ -59,7 +59,7 @@ def _totals_with_records(phases: DataFrame, jobs: DataFrame, *cols) -> DataFrame
 
 
 def project_access_time(phases: DataFrame, jobs: DataFrame) -> DataFrame:
-    t = _totals_with_records(phases, jobs, F.lower(F.trim(F.col("project"))).alias("project"))
+    t = _totals_with_records(phases, jobs, F.lower(trimmed(F.col("project"))).alias("project"))
     return t.groupBy("project").agg(F.count("job").alias("jobs"), exact_sum("total_duration").alias("access_time"))
 
 

@@ -37,7 +37,7 @@ def pattern_pair_time(phases: DataFrame) -> DataFrame:
     """Each unordered pair of distinct ids active together: rows holding both and their time."""
     ids = F.array_sort(F.filter(F.array_distinct(F.col("patterns")), lambda x: x.isNotNull()))
     pairs = F.flatten(F.transform(
-        ids, lambda a, i: F.transform(F.slice(ids, i + 2, F.lit(1 << 20)),
+        ids, lambda a, i: F.transform(F.slice(ids, i + 2, F.size(ids)),
                                       lambda b: F.struct(a.alias("pattern_a"), b.alias("pattern_b")))))
     rows = phases.where(P.is_active()).select("duration", F.inline(pairs))
     return rows.groupBy("pattern_a", "pattern_b").agg(F.count("*").alias("phases"),

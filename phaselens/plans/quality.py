@@ -20,7 +20,7 @@ def phase_validity_report(phases: DataFrame) -> DataFrame:
         "end_before_start": F.col("end_us") < F.col("start_us"),
         "over_last_edge": dur > F.lit(20_000_000_000),
         "npatterns_mismatch": F.col("npatterns") != F.size(pats),
-        "njobs_mismatch": ~P.is_idle() & (F.col("njobs") != F.coalesce(F.size(jobs), F.lit(0))),
+        "njobs_mismatch": ~P.is_idle() & (F.col("njobs") != F.when(jobs.isNull(), 0).otherwise(F.size(jobs))),
         "ndays_mismatch": F.col("days").isNotNull() & F.col("ndays").isNotNull()
         & (F.col("ndays") != F.size(F.split(F.col("days"), ","))),
         "idle_with_patterns": P.is_idle() & F.exists(pats, lambda x: x != -1),

@@ -22,15 +22,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phaselens.functions.columns import trimmed
 from phaselens.sources.tables import PHASE_COLUMNS
 
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 def _is_int(c: Column, type_name: str) -> Column:
     return F.coalesce(c.rlike(_INTEGER) & c.try_cast(type_name).isNotNull(), F.lit(False))
 
 def _tokens(c: Column) -> Column:
-    return F.filter(F.transform(F.split(c, ","), lambda t: F.trim(t)), lambda t: t != "")
+    return F.filter(F.transform(F.split(c, ","), trimmed), lambda t: t != "")
 
 def classify_lines(lines: DataFrame, duration_type: str = "bigint") -> DataFrame:
     """Add ``status`` ('blank', 'header', 'valid', 'invalid'), ``reason`` (for invalid lines) and
@@ -42,10 +43,10 @@ def classify_lines(lines: DataFrame, duration_type: str = "bigint") -> DataFrame
         raise ValueError("duration_type must be 'bigint' or 'double'")
     text = F.when(F.col("line").endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(
         F.col("line"))
-    staged = lines.withColumn("_fields", F.split(text, ";", -1))
-    f = [F.trim(F.get(F.col("_fields"), i)) for i in range(9)]
+    staged = lines.withColumn("_fields", F.transform(F.split(text, ";", -1), trimmed))
+    f = [F.get(F.col("_fields"), i) for i in range(9)]
     nf = F.size(F.col("_fields"))
-    blank = F.trim(text) == ""
+    blank = (nf == 1) & (f[0] == "")
     header = F.coalesce(f[3] == "phases", F.lit(False)) | F.coalesce(f[4] == "nphases", F.lit(False))
 
     def optional_int(c: Column, t: str) -> Column:
@@ -53,7 +54,7 @@ def classify_lines(lines: DataFrame, duration_type: str = "bigint") -> DataFrame
 
     if duration_type == "double":
         duration_ok = (f[2] == "") | F.coalesce(
-            f[2].rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$") & f[2].try_cast("double").isNotNull(),
+            f[2].rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z") & f[2].try_cast("double").isNotNull(),
             F.lit(False))
     else:
         duration_ok = optional_int(f[2], "bigint")
@@ -78,16 +79,17 @@ def classify_lines(lines: DataFrame, duration_type: str = "bigint") -> DataFrame
         F.when(blank | header, F.lit(None)).when(nf < 9, "field_count").when(~numbers_ok, "bad_number")
         .when(~patterns_ok, "bad_list").when(~idle & ~jobs_ok, "bad_list")
     )
-    staged = staged.withColumn("status", status).withColumn("reason", reason)
-    ok = F.col("status") == "valid"
+    ok = F.col("_parsed.status") == "valid"
 
     def typed(c: Column, t: str) -> Column:
         return F.when(ok & (c != ""), c.cast(t))
 
-    return staged.select(
+    # A generator keeps later filters on the status above the parsing, so each line is split once.
+    judged = staged.select("*", F.explode(F.array(F.struct(status.alias("status"), reason.alias("reason")))).alias("_parsed"))
+    return judged.select(
         *[c for c in lines.columns],
-        "status",
-        "reason",
+        "_parsed.status",
+        "_parsed.reason",
         typed(f[0], "bigint").alias("start_us"),
         typed(f[1], "bigint").alias("end_us"),
         typed(f[2], duration_type).alias("duration"),

@@ -181,3 +181,14 @@ def test_read_phase_text_options(spark, tmp_path):
         read_phase_text(spark, str(path), on_error="fail")
     rows = read_phase_text(spark, str(path), duration_type="double").orderBy("duration").collect()
     assert [r.duration for r in rows] == [1.0, 1500.0]
+
+
+def test_white_space_and_single_parse(spark, tmp_path):
+    """Tabs and doubled carriage returns count as white space; the lines are made up for the test."""
+    lines = spark.createDataFrame([("a", 1, "\t"), ("a", 2, "1;2;\t1 ;3;1;4;1;;\r\r"), ("a", 3, "1\n2;2;1;3;1;4;1;;")], "file_name string, line_no long, line string")
+    parsed = classify_lines(lines).where("status in ('valid', 'invalid')")
+    assert [(r.line_no, r.status, r.duration) for r in parsed.orderBy("line_no").collect()] == [(2, "valid", 1), (3, "invalid", None)]
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count(", ;, -1)") == 1
+    blank = lines.where("line_no = 1").withColumn("arrived_at", F.current_timestamp())
+    phases, quarantine = IN.ingest_lines(blank, str(tmp_path / "empty"))
+    assert phases.count() == quarantine.count() == 0
