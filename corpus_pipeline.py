@@ -30,8 +30,10 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``kept``, null included, one for each id."""
-    return docs.join(kept.select(F.col("doc_id").alias("_kept")), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
+    """The rows of ``docs`` whose id is in ``kept``, null included, one for each id. Join and
+    aggregation share a key, so texts are shuffled once."""
+    key = F.struct("doc_id").alias("_key")
+    return docs.select("*", key).join(kept.select(key), "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
