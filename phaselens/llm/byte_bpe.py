@@ -100,7 +100,7 @@ class TreeEncoder:
 
 def _encoder(data: bytes) -> tuple[TreeEncoder, PieceMemory]:
     encoder = TreeEncoder(read_ranks(data))
-    return encoder, PieceMemory(lambda pieces: [encoder.encode(p).tobytes() for p in pieces], 200 << 20)
+    return encoder, PieceMemory(lambda pieces: [encoder.encode(p).tobytes() for p in pieces])
 
 
 def encode_texts(docs: DataFrame, ranks_file: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

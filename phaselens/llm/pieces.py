@@ -33,7 +33,7 @@ class PieceMemory:
     """Values of pieces, computed in batches by ``encode``. It forgets all of them when they would
     take more than about ``max_bytes``; results do not depend on what it remembers."""
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Any]], max_bytes: int = 200 << 20):
+    def __init__(self, encode: Callable[[list[str]], Sequence[Any]], max_bytes: int = 160 << 20):
         self._encode, self._max, self._known, self._bytes = encode, max_bytes, {}, 0
 
     def values(self, pieces: list[str]) -> list[Any]:
