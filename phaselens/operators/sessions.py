@@ -4,7 +4,8 @@ most ``gap`` after the largest end of the earlier rows of its run.
 The running maximum of ``end`` and the running count of session starts are prefix scans. A
 window over all rows of a key would sort a hot key (one job in a tenth of all rows) in one
 task, so both scans run in two levels: within time chunks of each key (one task per chunk),
-then over the small per-chunk table, whose prefixes are joined back.
+then over the small per-chunk table, whose prefixes are joined back. Where only totals per session
+are wanted, the rows of a chunk are summed up into runs first, and the runs joined to sessions.
 """
 
 from __future__ import annotations
@@ -12,9 +13,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from phaselens.operators.attribution import exact_sum
 from phaselens.sources.workspace import materialize
 
 
+def session_totals(rows: DataFrame, key: str, start: str, end: str, gap: int, chunk: int, *sums: str) -> DataFrame:
+    """One row per key and session: ``key, start, end, rows`` and the exact sum of each of ``sums``.
+
+    Rows are shuffled once, to their key's chunk, and leave it as runs. Starts of runs lie more than
+    ``gap`` apart, so a chunk gives at most ``chunk / gap`` of them; a smaller ``chunk`` splits a key
+    with very many rows further."""
+    r = rows.where(F.col(start).isNotNull() & F.col(end).isNotNull()).withColumn(
+        "_chunk", F.floor(F.col(start) / F.lit(chunk)).cast("long"))
+    inside = Window.partitionBy(key, "_chunk").orderBy(start, end)
+    latest = F.max(end).over(inside.rowsBetween(Window.unboundedPreceding, -1))
+    r = r.withColumn("_new", F.when(latest.isNull() | (F.col(start) > latest + F.lit(gap)), 1).otherwise(0))
+    r = r.withColumn("_run", F.sum("_new").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = r.groupBy(key, "_chunk", "_run").agg(F.min(start).alias(start), F.max(end).alias(end), F.count("*").alias("rows"),
+                                                *[exact_sum(c).alias(c) for c in sums])
+    joined = gap_sessions(materialize(runs.drop("_chunk", "_run"), "runs"), key, start, end, gap, chunk)
+    return joined.groupBy(key, "session").agg(F.min(start).alias(start), F.max(end).alias(end), F.sum("rows").alias("rows"),
+                                              *[exact_sum(c).alias(c) for c in sums]).drop("session")
+
+
 def gap_sessions(rows: DataFrame, key: str, start: str, end: str, gap: int, chunk: int) -> DataFrame:
     """Adds ``session`` (1-based per key, in start order) to each row with non-null start and end."""
     r = rows.where(F.col(start).isNotNull() & F.col(end).isNotNull()).withColumn(

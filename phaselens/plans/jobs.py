@@ -181,13 +181,12 @@ WHERE job_id NOT IN (SELECT job FROM ({_ACTIVE_JOBS}))"""
 def job_io_bursts(phases: DataFrame, gap_us: int = 60_000_000, chunk_us: int = 3_600_000_000) -> DataFrame:
     """Per job, I/O bursts: runs of its active rows (start order) with quiet gaps of at most
     ``gap_us`` after the latest end so far. ``chunk_us`` sets the time chunks of the scan."""
-    from phaselens.operators.sessions import gap_sessions
+    from phaselens.operators.sessions import session_totals
 
     rows = active_job_rows(phases, "start_us", "end_us", "duration")
-    s = gap_sessions(rows, "job", "start_us", "end_us", gap_us, chunk_us)
-    return s.groupBy("job", "session").agg(
-        F.min("start_us").alias("burst_start_us"), F.max("end_us").alias("burst_end_us"),
-        F.count("*").alias("phases"), exact_sum("duration").alias("busy_time")).drop("session")
+    s = session_totals(rows, "job", "start_us", "end_us", gap_us, chunk_us, "duration")
+    return s.select("job", F.col("start_us").alias("burst_start_us"), F.col("end_us").alias("burst_end_us"),
+                    F.col("rows").alias("phases"), F.col("duration").alias("busy_time"))
 
 
 def job_interference_components(phases: DataFrame, max_jobs: int = 8) -> DataFrame:
@@ -223,13 +222,12 @@ def job_concurrency_profile(phases: DataFrame, chunk_us: int = 60_000_000) -> Da
     first active phase to the last, with each level's share of that span. A job's active
     phases are first merged into disjoint intervals, so overlapping phases of one job count
     once."""
-    from phaselens.operators.sessions import gap_sessions
+    from phaselens.operators.sessions import session_totals
     from phaselens.operators.sweep import open_count_durations
 
     rows = active_job_rows(phases, "start_us", "end_us")
-    merged = gap_sessions(rows, "job", "start_us", "end_us", 0, 3_600_000_000).groupBy("job", "session").agg(
-        F.min("start_us").alias("s"), F.max("end_us").alias("e"))
-    levels = open_count_durations(merged, "s", "e", chunk_us)
+    merged = session_totals(rows, "job", "start_us", "end_us", 0, 3_600_000_000)
+    levels = open_count_durations(merged, "start_us", "end_us", chunk_us)
     span = levels.agg(F.sum("time")).scalar()
     return levels.select(F.col("level").alias("jobs"), F.col("time").alias("time_us"),
                          pct(F.col("time"), span).alias("pct"))
