@@ -33,15 +33,21 @@ def frequent_itemsets(df: DataFrame, items: str, min_support: float) -> DataFram
     # small written table; no level reads the input again
     n_rows = sets.agg(F.coalesce(F.sum("_w"), F.lit(0)).alias("_n")).first()["_n"]
     threshold = F.lit(float(n_rows) * float(min_support))
-    rows = sets.select("items", "_w", F.explode(F.transform("items", lambda i: F.array(i))).alias("itemset"))
+    single = F.explode(F.transform("items", lambda i: F.array(i))).alias("itemset")
+    rows = sets.select("items", "_w", single)
     levels = []
     k = 1
     while True:
-        support = rows.groupBy("itemset").agg(F.sum("_w").alias("support"))
-        # cheap to recompute: it reads only this level's written rows
-        frequent = support.where(F.col("support") >= threshold)
+        # written, as the rows of the next level and the result read it too
+        frequent = materialize(rows.groupBy("itemset").agg(F.sum("_w").alias("support")).where(F.col("support") >= threshold), "itemsets")
         if frequent.isEmpty():
             break
+        if k == 1:
+            # No larger set holds an infrequent item. Of the others there are at most
+            # (items per row) / min_support.
+            items_left = frequent.agg(F.collect_list(F.get("itemset", F.lit(0)))).first()[0]
+            left = sets.select(F.filter("items", lambda i: i.isin(items_left)).alias("items"), "_w").where(F.size("items") > 1)
+            rows = left.groupBy("items").agg(F.sum("_w").alias("_w")).select("items", "_w", single)
         levels.append(frequent.select("itemset", F.lit(k).alias("size"), "support"))
         kept = rows.join(frequent.select("itemset"), "itemset", "left_semi")
         rows = kept.select("items", "_w", F.explode(F.transform(
