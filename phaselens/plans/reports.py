@@ -56,9 +56,9 @@ def write_question_reports(spark: SparkSession, lines: DataFrame, out_dir: str,
     ``out_dir``/<report id>. Unknown question ids fail before anything is written. The parsed
     phases are written once to ``out_dir``/phases and shared by all questions. Each report is
     written into a staging folder and renamed into place, so a report folder is either whole
-    or absent; existing report folders are kept as they are. Up to ``max_parallel`` reports are
+    or absent; existing report folders are kept as they are, and a question given twice is run once. Up to ``max_parallel`` reports are
     written at once. Returns (report, question) rows."""
-    questions = [str(q) for q in questions]
+    questions = list(dict.fromkeys(str(q) for q in questions))
     unknown = [q for q in questions if q not in QUESTIONS]
     if unknown:
         raise ValueError(f"unknown question ids: {unknown}; expected some of {list(QUESTIONS)}")
@@ -67,20 +67,21 @@ def write_question_reports(spark: SparkSession, lines: DataFrame, out_dir: str,
     if not fs.exists(spark, f"{phases_path}/_SUCCESS"):
         staging = f"{phases_path}.staging-{_token()}"
         valid_phases(classify_lines(first_deliveries(lines))).write.parquet(staging)
-        fs.rename(spark, staging, phases_path)
+        _publish(spark, staging, phases_path)
     phases = spark.read.parquet(phases_path)
 
     def write_one(report: str) -> None:
-        final = f"{out}/{report}"
+        # exports for other targets stand side by side in the folder of report 7
+        final = f"{out}/7/{Q.export_folder_name(targets)}" if report == "7" else f"{out}/{report}"
         if fs.exists(spark, final):
             return
-        staging = f"{final}.staging-{_token()}"
+        staging = f"{out}/{report}.staging-{_token()}"
         for name, df, order in _report_parts(report, phases, targets):
             if order is None:
-                write_phase_text(df, f"{staging}/{name}")
+                write_phase_text(df, staging)
             else:
                 write_report(df, f"{staging}/{name}", order)
-        fs.rename(spark, staging, final)
+        _publish(spark, staging, final)
 
     done = [(report, q) for q in questions for report in REPORTS[q]]
     # the reports are independent Spark jobs; submitting them together keeps the cluster busy
@@ -89,6 +90,12 @@ def write_question_reports(spark: SparkSession, lines: DataFrame, out_dir: str,
     return spark.createDataFrame(done, "report string, question string")
 
 
+def _publish(spark: SparkSession, staging: str, final: str) -> None:
+    """Rename a whole folder into place; a finished one that another run put there meanwhile stays."""
+    if not fs.rename(spark, staging, final) and not fs.exists(spark, final):
+        raise OSError(f"could not rename {staging} to {final}")
+
+
 def _token() -> str:
     return uuid.uuid4().hex
 

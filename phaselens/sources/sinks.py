@@ -7,15 +7,12 @@ ingest rules read them back.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from phaselens.sources import fs
-
 
 def write_report(df: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
     """One CSV file with a header; fails if ``path`` exists. Reports are small, so a single
@@ -30,20 +27,6 @@ def read_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.option("header", True).schema(schema).csv(path)
 
 
-def write_report_once(spark: SparkSession, df: DataFrame, path: str, order_by: Sequence[str] = ()) -> bool:
-    """Write a report into ``path`` unless a finished copy is there already.
-
-    The report is written into a fresh staging folder beside ``path`` and then renamed into
-    place, so ``path`` either holds a whole report or does not exist. Returns True when it
-    wrote the report, False when a finished one was kept.
-    """
-    if fs.exists(spark, path):
-        return False
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
-    write_report(df, staging, order_by)
-    return fs.rename(spark, staging, path)
-
-
 def phase_line(df: DataFrame) -> Column:
     """The raw log line of a phase: nine ';'-separated fields, lists joined by ',', NULL as an
     empty field."""
