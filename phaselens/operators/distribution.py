@@ -17,10 +17,9 @@ Both passes are partial-then-final hash aggregations, so a hot group (one job in
 all rows) only adds rows to its own bands, which are spread over many shuffle partitions.
 
 Without groups, every branch reads the same band aggregation, whose shuffle Spark reuses, so the
-plan stays lazy. With groups, the band table is written once to the shared work folder so the
-target bands can be counted before choosing the join. The table of target bands
-holds at most one row per wanted rank and group; it is broadcast to the value scan when it has
-no groups or passes a row-count check, and joined by shuffle otherwise.
+plan stays lazy, and the few target bands are broadcast to the value scan. With groups, the counts
+per distinct value are written once to the shared work folder, and both passes read them instead
+of the input.
 """
 
 from __future__ import annotations
@@ -34,10 +33,6 @@ from phaselens.sources.workspace import materialize
 
 BANDS_PER_E = 4096.0
 
-# Largest table of target bands that is broadcast to the value scan; larger ones (many groups)
-# are joined by shuffle on (group, band).
-MAX_BROADCAST_ROWS = 1_000_000
-
 RankFn = Callable[[Column], Column]
 
 
@@ -47,16 +42,21 @@ def band_of(v: Column) -> Column:
 
 
 def _picks(values: DataFrame, by: Sequence[str], ranks: dict[str, RankFn]) -> DataFrame:
-    """Rows (by..., _c, _lo, _hi, _s, _n, _v, _first, _last) to be folded by ``_fold``.
+    """Rows to be folded per group.
 
-    Band rows carry the per-band count, min, max and sum; pick rows carry a distinct value with
-    its first and last 1-based rank, for the values that may answer one of ``ranks``.
+    Band rows carry the per-band count, min, max, sum and tallies (``_c, _lo, _hi, _s, _m, _t``);
+    pick rows carry a distinct value with its first and last 1-based rank (``_v, _first, _last``),
+    for the values that may answer one of ``ranks``. ``_n`` is the size of the group in all of them.
     """
     by = list(by)
-    vals = values.select(*by, "_v").withColumn("_b", band_of(F.col("_v")))
+    vals = values.withColumn("_b", band_of(F.col("_v"))).withColumn("_w", F.lit(1).cast("long"))
+    if by:
+        # Equal values of a group are counted before anything else, so that no later step sees a raw row.
+        vals = materialize(vals.groupBy(*by, "_b", "_v", "_m").agg(F.sum("_w").alias("_w")), "values")
     bands = vals.groupBy(*by, "_b").agg(
-        F.count("_v").alias("_c"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.sum("_v").alias("_s")
-    )
+        F.coalesce(F.sum(F.when(F.col("_v").isNotNull(), F.col("_w"))), F.lit(0)).alias("_c"),
+        F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.sum(F.col("_v") * F.col("_w")).alias("_s"),
+        F.coalesce(F.sum(F.when(F.col("_m"), F.col("_w"))), F.lit(0)).alias("_m"), F.sum("_w").alias("_t"))
     part = Window.partitionBy(*by) if by else Window.partitionBy()
     running = part.orderBy(F.col("_b").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     bands = bands.withColumn("_cum", F.sum("_c").over(running)).withColumn("_n", F.sum("_c").over(part))
@@ -67,44 +67,28 @@ def _picks(values: DataFrame, by: Sequence[str], ranks: dict[str, RankFn]) -> Da
         covers = covers | ((first <= r) & (r <= F.col("_cum")))
     # A band with values always has a sum, so this test is false; it keeps every band column in
     # use in every branch below, so the band aggregation is planned once and its shuffle reused.
-    covers = covers | (F.col("_s").isNull() & (F.col("_c") > 0) & (F.col("_lo") > F.col("_hi")))
+    covers = covers | (F.col("_s").isNull() & (F.col("_c") > 0) & (F.col("_lo") > F.col("_hi")) & (F.col("_m") > F.col("_t")))
     bands = bands.withColumn("_covers", F.coalesce(covers, F.lit(False)))
     if by:
-        # grouped: the target-band table is sized below, so the band table is computed once
         bands = materialize(bands, "bands")
 
-    band_rows = bands.select(
-        *by, "_c", "_lo", "_hi", "_s", "_n",
-        F.lit(None).cast("long").alias("_v"), F.lit(None).cast("long").alias("_first"),
-        F.lit(None).cast("long").alias("_last"),
-    )
     single = bands.where(F.col("_covers") & (F.col("_lo") == F.col("_hi"))).select(
-        *by, F.lit(None).cast("long").alias("_c"), F.lit(None).cast("long").alias("_lo"),
-        F.lit(None).cast("long").alias("_hi"), F.lit(None).cast("long").alias("_s"), "_n",
-        F.col("_lo").alias("_v"), first.alias("_first"), F.col("_cum").alias("_last"),
-    )
+        *by, "_n", F.col("_lo").alias("_v"), first.alias("_first"), F.col("_cum").alias("_last"))
     keys = [f"_g{i}" for i in range(len(by))]
     wide = bands.where(F.col("_covers") & (F.col("_lo") != F.col("_hi"))).select(
         *[F.col(k).alias(g) for k, g in zip(by, keys)], F.col("_b").alias("_wb"),
-        (F.col("_cum") - F.col("_c")).alias("_before"), F.col("_n").alias("_wn"),
-    )
+        (F.col("_cum") - F.col("_c")).alias("_before"), "_n")
     cond = F.col("_b") == F.col("_wb")
     for k, g in zip(by, keys):
         cond = cond & F.col(k).eqNullSafe(F.col(g))
-    if not by or wide.count() <= MAX_BROADCAST_ROWS:
-        wide = F.broadcast(wide)
-    cand = vals.join(wide, cond, "inner").select(*by, "_b", "_v", "_before", F.col("_wn").alias("_n"))
-    per_value = cand.groupBy(*by, "_b", "_v").agg(
-        F.count("*").alias("_k"), F.first("_before").alias("_before"), F.first("_n").alias("_n")
-    )
+    # Without groups there is at most one target band per rank.
+    per_value = vals.join(wide if by else F.broadcast(wide), cond).groupBy(*by, "_b", "_v").agg(
+        F.sum("_w").alias("_k"), F.first("_before").alias("_before"), F.first("_n").alias("_n"))
     inside = Window.partitionBy(*by, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     per_value = per_value.withColumn("_last", F.col("_before") + F.sum("_k").over(inside))
-    resolved = per_value.select(
-        *by, F.lit(None).cast("long").alias("_c"), F.lit(None).cast("long").alias("_lo"),
-        F.lit(None).cast("long").alias("_hi"), F.lit(None).cast("long").alias("_s"), "_n", "_v",
-        (F.col("_last") - F.col("_k") + 1).alias("_first"), "_last",
-    )
-    return band_rows.unionByName(single).unionByName(resolved)
+    resolved = per_value.select(*by, "_n", "_v", (F.col("_last") - F.col("_k") + 1).alias("_first"), "_last")
+    return bands.select(*by, "_c", "_lo", "_hi", "_s", "_m", "_t", "_n").unionByName(
+        single.unionByName(resolved), allowMissingColumns=True)
 
 
 def _rank_value(name: str, fn: RankFn) -> Column:
@@ -112,8 +96,10 @@ def _rank_value(name: str, fn: RankFn) -> Column:
     return F.max(F.when((F.col("_first") <= r) & (r <= F.col("_last")), F.col("_v"))).alias(name)
 
 
-def _prepare(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    return df.select(*by, F.col(value).cast("long").alias("_v"))
+def _prepare(df: DataFrame, value: str, by: Sequence[str], matching: Column | None = None) -> DataFrame:
+    """``by..., _v, _m``: the value, null where ``matching`` fails, and whether it holds."""
+    holds = F.lit(True) if matching is None else F.coalesce(matching, F.lit(False))
+    return df.select(*by, F.when(holds, F.col(value).cast("long")).alias("_v"), holds.alias("_m"))
 
 
 def values_at_ranks(df: DataFrame, value: str, ranks: dict[str, RankFn], by: Sequence[str] = ()) -> DataFrame:
@@ -147,7 +133,8 @@ QUARTILE_RANKS: dict[str, dict[str, RankFn]] = {
 PROFILE_COLUMNS = ["n", "min_value", "max_value", "mean", "median", "q1", "q3"]
 
 
-def profile(df: DataFrame, value: str, by: Sequence[str] = (), quartiles: str = "next_rank") -> DataFrame:
+def profile(df: DataFrame, value: str, by: Sequence[str] = (), quartiles: str = "next_rank",
+            matching: Column | None = None) -> DataFrame:
     """Distribution profile of the non-null values of ``value``, per group of ``by``.
 
     Columns: ``by..., n, min_value, max_value, mean, median, q1, q3``. ``mean`` is the exact sum
@@ -156,22 +143,26 @@ def profile(df: DataFrame, value: str, by: Sequence[str] = (), quartiles: str =
     ranks ceil(n/4)+1 and ceil(3n/4)+1; with ``"nearest_rank"`` at ranks ceil(n/4) and
     ceil(3n/4). A quartile is NULL when its rank exceeds n. Every group that has rows gets a row,
     with NULL statistics when all its values are NULL. With an empty ``by`` there is always
-    exactly one row.
+    exactly one row. With ``matching``, only the rows where it holds are profiled, and their number
+    ``matched`` and that of all rows ``total`` come before ``n``.
     """
     if quartiles not in QUARTILE_RANKS:
         raise ValueError(f"quartiles must be one of {sorted(QUARTILE_RANKS)}")
     ranks = {**PROFILE_RANKS, **QUARTILE_RANKS[quartiles]}
     by = list(by)
-    picks = _picks(_prepare(df, value, by), by, ranks)
+    picks = _picks(_prepare(df, value, by, matching), by, ranks)
     folded = picks.groupBy(*by).agg(
         F.coalesce(F.sum("_c"), F.lit(0)).alias("n"),
         F.min("_lo").alias("min_value"),
         F.max("_hi").alias("max_value"),
         F.sum("_s").alias("_sum"),
+        F.coalesce(F.sum("_m"), F.lit(0)).alias("matched"),
+        F.coalesce(F.sum("_t"), F.lit(0)).alias("total"),
         *[_rank_value(k, fn) for k, fn in ranks.items()],
     )
     return folded.select(
         *by,
+        *(() if matching is None else ("matched", "total")),
         "n",
         "min_value",
         "max_value",
@@ -237,11 +228,6 @@ def histogram(df: DataFrame, value: str, edges: Sequence[float], by: Sequence[st
     return counts.select(*by, F.inline(entries)).select(*by, "bucket", "lo", "hi", "n")
 
 
-def match_count(df: DataFrame, predicate: Column) -> DataFrame:
-    """One row: ``matched`` rows satisfying the predicate out of ``total`` rows."""
-    return df.agg(F.count_if(F.coalesce(predicate, F.lit(False))).alias("matched"), F.count("*").alias("total"))
-
-
 def percentile_ranks(probabilities: Iterable[float]) -> dict[str, RankFn]:
     """Nearest-rank positions ceil(p * n), with p taken as an exact decimal."""
     out: dict[str, RankFn] = {}

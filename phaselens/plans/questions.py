@@ -18,16 +18,13 @@ from phaselens.functions import predicates as P
 from phaselens.functions.columns import (DURATION_EDGES, JOB_COUNT_EDGES, PATTERN_COUNT_EDGES, PATTERN_IDS,
                                          pct)
 from phaselens.operators.attribution import exact_sum, member_totals
-from phaselens.operators.distribution import histogram, match_count, profile
+from phaselens.operators.distribution import histogram, profile
 from phaselens.operators.ranking import top_k, top_k_with_ties
 from phaselens.plans import sqltext as _S
-from phaselens.plans.common import merge_single_rows
 
 
 def _duration_report(phases: DataFrame, predicate) -> DataFrame:
-    counts = match_count(phases, predicate)
-    prof = profile(phases.where(predicate), "duration")
-    return merge_single_rows(counts, prof)
+    return profile(phases, "duration", matching=predicate)
 
 
 def active_duration_profile(phases: DataFrame) -> DataFrame:
@@ -132,21 +129,16 @@ def pattern_time_sums(phases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def pattern_time_from_sums(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Completes ``pattern_time_sums`` into 22 rows per group with the group's active time."""
+    """Completes ``pattern_time_sums`` into 22 rows per group with the group's active time. Without
+    ``by`` there are always 22 rows. A group holds at most 22 sums, so they fit one map."""
     by = list(by)
-    w = Window.partitionBy(*by) if by else Window.partitionBy()
-    agg = sums.withColumn("active_time", F.max(F.when(F.col("total"), F.col("_time"))).over(w))
-    seen = agg.where(~F.col("total") & F.col("pattern").isin(PATTERN_IDS))
-    groups = agg.where(F.col("total")).select(*by, "active_time")
-    grid = groups.select(*by, "active_time", F.explode(F.array(*[F.lit(i) for i in PATTERN_IDS])).alias("pattern"))
-    zeros = grid.select(*by, "pattern", F.lit(0).cast("long").alias("alone_time"),
-                        F.lit(0).cast("long").alias("concurrent_time"), "active_time")
-    full = seen.select(*by, "pattern", "alone_time", "concurrent_time", "active_time").unionByName(zeros)
-    return full.groupBy(*by, "pattern").agg(
-        F.sum("alone_time").cast("long").alias("alone_time"),
-        F.sum("concurrent_time").cast("long").alias("concurrent_time"),
-        F.max("active_time").cast("long").alias("active_time"),
-    )
+    known = F.when(~F.col("total") & F.col("pattern").isin(PATTERN_IDS), F.struct("pattern", F.struct("alone_time", "concurrent_time")))
+    groups = sums.groupBy(*by).agg(F.coalesce(F.max(F.when(F.col("total"), F.col("_time"))), F.lit(0)).alias("active_time"),
+                                   F.map_from_entries(F.collect_list(known)).alias("_sums"))
+    grid = groups.select(*by, "active_time", "_sums", F.explode(F.lit(list(PATTERN_IDS))).alias("pattern"))
+    own = F.col("_sums")[F.col("pattern")]
+    return grid.select(*by, "pattern", F.coalesce(own["alone_time"], F.lit(0)).cast("long").alias("alone_time"),
+                       F.coalesce(own["concurrent_time"], F.lit(0)).cast("long").alias("concurrent_time"), F.col("active_time").cast("long"))
 
 
 def pattern_time_by_group(phases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -163,15 +155,6 @@ def pattern_time_shares(phases: DataFrame) -> DataFrame:
 def pattern_shares_from_sums(sums: DataFrame) -> DataFrame:
     """The 22 rows of question 6a from the sums of ``pattern_time_sums``."""
     t = pattern_time_from_sums(sums)
-    # With no active rows the grid is empty; the 22 rows still exist, with zero time.
-    skeleton = sums.sparkSession.range(len(PATTERN_IDS)).select(
-        F.col("id").cast("int").alias("pattern"), F.lit(0).cast("long").alias("alone_time"),
-        F.lit(0).cast("long").alias("concurrent_time"), F.lit(None).cast("long").alias("active_time"))
-    t = t.unionByName(skeleton).groupBy("pattern").agg(
-        F.sum("alone_time").cast("long").alias("alone_time"),
-        F.sum("concurrent_time").cast("long").alias("concurrent_time"),
-        F.coalesce(F.max("active_time"), F.lit(0)).cast("long").alias("active_time"),
-    )
     return t.select(
         F.col("pattern").cast("int").alias("pattern"), "alone_time", "concurrent_time", "active_time",
         pct(F.col("alone_time"), F.col("active_time")).alias("alone_pct"),

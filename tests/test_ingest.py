@@ -169,6 +169,20 @@ def test_reports_batch_rerun(spark, tmp_path):
     assert not (tmp_path / "other").exists()
 
 
+def test_report_batch_adds_other_targets_and_runs_repeated_questions_once(spark, tmp_path):
+    from phaselens.plans.questions import phases_with_all_patterns
+    from phaselens.plans.reports import write_question_reports
+    from phaselens.sources.rawlog import read_phase_text
+
+    lines, out = read_log_lines(spark, sf_dir("sf0.001")), tmp_path / "batch"
+    assert [tuple(r) for r in write_question_reports(spark, lines, str(out), ["7", "7"]).collect()] == [("7", "7")]
+    write_question_reports(spark, lines, str(out), ["7"], targets=(1,))
+    assert sorted(p.name for p in (out / "7").iterdir() if p.is_dir()) == ["phases_with_patterns_1", "phases_with_patterns_1_2_3_4"]
+    phases = spark.read.parquet(str(out / "phases"))
+    assert read_phase_text(spark, str(out / "7" / "phases_with_patterns_1")).count() == phases_with_all_patterns(phases, (1,)).count()
+    assert not list(out.glob("*staging*"))
+
+
 def test_read_phase_text_options(spark, tmp_path):
     from phaselens.sources.rawlog import read_phase_text
 

@@ -7,7 +7,7 @@ import pytest
 
 from phaselens import runs
 from phaselens.operators.components import connected_components
-from phaselens.operators.sessions import gap_sessions
+from phaselens.operators.sessions import gap_sessions, session_totals
 from phaselens.sources.tables import read_phases
 from tests.conftest import sf_dir
 
@@ -119,6 +119,38 @@ def test_gap_sessions_chunking_does_not_change_sessions(spark):
     b = sorted(tuple(r) for r in gap_sessions(df, "k", "s", "e", 60, 10_000).collect())
     assert a == b
     assert [r[3] for r in a] == [1, 1, 1, 1, 2, 1, 2]
+    for chunk in (7, 50, 10_000):
+        totals = session_totals(df.selectExpr("*", "e - s as busy"), "k", "s", "e", 60, chunk, "busy")
+        assert sorted(map(tuple, totals.collect())) == [(1, 0, 172, 4, 113), (1, 400, 401, 1, 1), (2, 10, 20, 1, 10), (2, 95, 96, 1, 1)]
+
+
+def test_profile_of_many_groups_matches_sorted_values(spark):
+    """3,000 groups, a null one among them, with repeated values and null values."""
+    from phaselens.operators.distribution import profile
+
+    rows = [(None if g == 0 else g, None if i % 7 == 6 else (g * 31 + i * i * 977) % 5000) for g in range(3000) for i in range(g % 9 + 1)]
+    df = spark.createDataFrame(rows, "g int, v long")
+    got = {r.g: (r.n, r.min_value, r.max_value, r.median, r.q1, r.q3) for r in profile(df, "v", by=["g"]).collect()}
+    at = lambda v, rank: v[rank - 1] if rank <= len(v) else None
+    want = {}
+    for g in {g for g, _ in rows}:
+        v = sorted(x for h, x in rows if h == g and x is not None) if g is None or g < 60 else None
+        if v is not None:
+            n = len(v)
+            want[g] = (n, v[0], v[-1], (v[(n - 1) // 2] + v[n // 2]) / 2, at(v, -(-n // 4) + 1), at(v, -(-3 * n // 4) + 1))
+    assert len(got) == 3000 and {g: got[g] for g in want} == want
+
+
+def test_profile_counts_matching_rows(spark):
+    from pyspark.sql import functions as F
+
+    from phaselens.operators.distribution import profile
+
+    df = spark.createDataFrame([(1, True), (5, True), (None, True), (9, False), (7, None)], "v long, own boolean")
+    row = profile(df, "v", matching=F.col("own")).first()
+    assert (row.matched, row.total, row.n, row.min_value, row.max_value, row.median) == (3, 5, 2, 1, 5, 3.0)
+    row = profile(df.where("false"), "v", matching=F.col("own")).first()
+    assert (row.matched, row.total, row.n, row.median) == (0, 0, 0, None)
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])

@@ -42,8 +42,11 @@ def test_scans_read_only_needed_columns(spark):
     assert "ReadSchema: struct<duration:bigint,patterns:array<int>>" in plan
 
 
+def test_pattern_shares_read_the_table_once(spark):
+    assert _plan(Q.pattern_time_shares(read_phases(spark, sf_dir("sf0.001")))).count("FileScan") == 1
+
+
 def test_top_k_is_limited_before_the_shuffle(spark):
     ph = read_phases(spark, sf_dir("sf0.001"))
-    assert "TakeOrderedAndProject" in _plan(Q.top_jobs_by_access_time(ph)) or "Limit" in _plan(
-        Q.top_jobs_by_access_time(ph))
+    assert "TakeOrderedAndProject" in _plan(Q.top_jobs_by_access_time(ph))
     assert "WindowGroupLimit" in _plan(PT.top_jobs_per_pattern(ph))
