@@ -5,7 +5,8 @@ distance. They are dealt to lists around centroids, and lists to blocks of bound
 any number of equal vectors is spread out. A query visits the blocks of its nearest lists. There
 all vectors are randomly rotated and compared column block by column block: a partial distance
 estimates the whole one, and a candidate is abandoned when a hypothesis test says that it lies
-beyond the query's bound. The bound is the distance to its k-th neighbour in a sample.
+beyond the query's bound. The bound is the distance to its k-th neighbour in a sample. The k
+neighbours in the sample are candidates too, so every query gets k answers if there are as many.
 """
 
 from __future__ import annotations
@@ -36,6 +37,10 @@ class ListIndex:
     rotation: np.ndarray
     probes: int
 
+    def visited(self, queries: np.ndarray) -> np.ndarray:
+        """The lists nearest to each query, as many as ``probes``."""
+        return np.argsort(_distances(self.extend(queries, query=True), self.centroids), 1)[:, :self.probes]
+
     def extend(self, x: np.ndarray, query: bool = False) -> np.ndarray:
         rest = np.zeros(len(x)) if query else np.sqrt(np.maximum(self.longest ** 2 - (x * x).sum(1), 0))
         return np.column_stack([x, rest])
@@ -132,43 +137,67 @@ def nearest_by_inner_product(table: DataFrame, k: int, is_query, vec_id: str = "
     first = np.where(blocks > 1, 0, np.cumsum(np.where(blocks > 1, 0, sizes)) // BLOCK_VECTORS)
     first[blocks > 1] = first.max() + 1 + np.cumsum(blocks[blocks > 1]) - blocks[blocks > 1]
     asking = valid.where("asks").select("vec_id", "vector")
-    query_blocks = asking.count() // QUERY_BLOCK + 1
+
+    def count_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = shipped.value
+        seen = np.zeros(len(index.centroids), np.int64)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 1024):
+                seen += np.bincount(index.visited(_matrix(batch.column("vector").slice(start, 1024))).ravel(), minlength=len(seen))
+        yield pa.record_batch([pa.array(np.flatnonzero(seen)), pa.array(seen[seen > 0])], ["list", "n"])
+
+    # A block's visitors are split into parts of about QUERY_BLOCK, and each part gets a copy of the block.
+    visits = np.zeros(len(sizes), np.int64)
+    for number, n in asking.mapInArrow(count_visits, "list long, n long").groupBy("list").agg(F.sum("n")).collect():  # at most 4096 lists
+        visits[number] = n
+    _, together = np.unique(first, return_inverse=True)
+    parts = np.bincount(together, visits)[together].astype(np.int64) // QUERY_BLOCK + 1
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shipped.value
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                ids, queries = part.column("vec_id").to_numpy(), index.extend(_matrix(part.column("vector")), query=True)
-                known = _distances(queries, index.sample)
+                ids, queries = part.column("vec_id").to_numpy(), _matrix(part.column("vector"))
+                known = _distances(index.extend(queries, query=True), index.sample)
                 known[ids[:, None] == index.sample_ids] = np.inf
-                bound = np.partition(known, k - 1, 1)[:, k - 1] if known.shape[1] >= k else np.full(len(ids), np.inf)
-                lists = np.argsort(_distances(queries, index.centroids), 1)[:, :index.probes]
-                goals = [np.unique(np.concatenate([np.arange(first[i], first[i] + blocks[i]) for i in own])) for own in lists]
+                best = np.argpartition(known, k - 1, 1)[:, :k] if known.shape[1] > k else np.tile(np.arange(known.shape[1]), (len(ids), 1))
+                bound = np.take_along_axis(known, best, 1).max(1) if best.shape[1] == k else np.full(len(ids), np.inf)
+                goals, shares = [], []
+                for own in index.visited(queries):
+                    goal, at = np.unique(np.concatenate([np.arange(first[i], first[i] + blocks[i]) for i in own]), return_index=True)
+                    goals.append(goal)
+                    shares.append(np.repeat(parts[own], blocks[own])[at])
                 row = np.repeat(np.arange(len(ids)), [len(g) for g in goals])
+                leads = np.append(True, row[1:] != row[:-1])  # one visit of each query brings its neighbours in the sample
                 yield pa.record_batch([part.column("vec_id").take(pa.array(row)), part.column("vector").take(pa.array(row)), pa.array(bound[row]),
-                                       pa.array(np.concatenate(goals))], ["vec_id", "vector", "bound", "block"])
+                                       pa.array(np.concatenate(goals)), pa.array(np.concatenate(shares)),
+                                       pa.array([best[r] if lead else [] for r, lead in zip(row.tolist(), leads)], pa.list_(pa.int64()))],
+                                      ["vec_id", "vector", "bound", "block", "parts", "known"])
 
     def compare(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         index, out = shipped.value, []
-        if queries.num_rows and candidates.num_rows:
-            x, ids = _matrix(candidates.column("vector")), candidates.column("vec_id").to_numpy()
-            q, rotated = _matrix(queries.column("vector")), index.extend(x) @ index.rotation
-            turned = index.extend(q, query=True) @ index.rotation
-            for query_id, own, far, bound in zip(queries.column("vec_id").to_pylist(), q, turned, queries.column("bound").to_pylist()):
+        if queries.num_rows:
+            q, ids = _matrix(queries.column("vector")), candidates.column("vec_id").to_numpy()
+            x = _matrix(candidates.column("vector")) if len(ids) else np.empty((0, q.shape[1]))
+            rotated, turned = index.extend(x) @ index.rotation, index.extend(q, query=True) @ index.rotation
+            for query_id, own, far, bound, known in zip(queries.column("vec_id").to_pylist(), q, turned, queries.column("bound").to_pylist(),
+                                                        queries.column("known").to_pylist()):
                 near = _survivors(far, bound, rotated)
-                near = near[ids[near] != query_id]
-                score = (x[near] * own).sum(1)
-                best = np.lexsort((ids[near], -score))[:k]
-                out.append((np.full(len(best), query_id), ids[near][best], score[best]))
+                found, at = np.unique(np.concatenate([ids[near], index.sample_ids[known]]), return_index=True)
+                score = (np.concatenate([x[near], index.sample[known, :-1]])[at] * own).sum(1)
+                best = np.lexsort((found, -score))
+                best = best[found[best] != query_id][:k]
+                out.append((np.full(len(best), query_id), found[best], score[best]))
         columns = [np.concatenate(c) for c in zip(*out)] if out else [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), map(pa.array, columns))))
 
-    own_first, own_blocks = (F.element_at(F.lit(a.tolist()), F.col("list").cast("int") + 1) for a in (first, blocks))
+    own_first, own_blocks, own_parts = (F.element_at(F.lit(a.tolist()), F.col("list").cast("int") + 1) for a in (first, blocks, parts))
     candidates = dealt.withColumn("block", own_first + F.pmod(F.xxhash64("vec_id"), own_blocks)).select(
-        "vec_id", "vector", "block", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("part"))
-    queries = asking.mapInArrow(visit, "vec_id long, vector array<double>, bound double, block long").withColumn(
-        "part", F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).cast("int"))
+        "vec_id", "vector", "block", F.explode(F.sequence(F.lit(0).cast("long"), own_parts - 1)).alias("part"))
+    queries = asking.mapInArrow(visit, "vec_id long, vector array<double>, bound double, block long, parts long, known array<long>").withColumn(
+        "part", F.pmod(F.xxhash64("vec_id"), "parts"))
     found = queries.groupBy("block", "part").cogroup(candidates.groupBy("block", "part")).applyInArrow(compare, result)
+    found = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))  # blocks may repeat the sample's
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

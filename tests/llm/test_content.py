@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from phaselens.llm import runs
+from phaselens.llm import runs, vector_search
 from phaselens.llm.language_id import fit_language_model, held_out_predictions, predict_languages
 from phaselens.llm.license_scan import scan_licenses
 from phaselens.llm.personal_data import base_spans, personal_spans, redact, redact_personal_data
@@ -79,8 +79,11 @@ def test_redaction_leaves_no_span():
     assert redact(text, "") == "[EMAIL] and [PHONE], [IP]" and redact(None, None) is None and redact("plain", None) == "plain"
 
 
-@pytest.mark.parametrize("scale", [False, True])
-def test_neighbours_recall_and_scores(spark, scale):
+@pytest.mark.parametrize("scale, small_blocks", [(False, False), (True, False), (True, True)])
+def test_neighbours_recall_and_scores(spark, monkeypatch, scale, small_blocks):
+    if small_blocks:  # so that lists, blocks and their visitors are split, and the sample is a part
+        for name, size in {"SAMPLE_ROWS": 1000, "BLOCK_VECTORS": 64, "QUERY_BLOCK": 20}.items():
+            monkeypatch.setattr(vector_search, name, size)
     draw = np.random.default_rng(6)
     x = draw.normal(size=(3000, 16)).astype(np.float32)
     x[:1000] = x[0] + draw.normal(size=(1000, 16)) * 0.01  # a third are nearly equal
@@ -94,7 +97,7 @@ def test_neighbours_recall_and_scores(spark, scale):
     assert sorted(got) == list(range(0, 3000, 20))
     exact, found = x.astype(np.float64) @ x.astype(np.float64).T, 0
     for q, rows in got.items():
-        assert len(rows) == 10 and np.allclose([s for _, s in rows], exact[q, [v for v, _ in rows]], rtol=1e-12)
+        assert len({v for v, _ in rows}) == 10 == len(rows) and np.allclose([s for _, s in rows], exact[q, [v for v, _ in rows]], rtol=1e-12)
         assert rows == sorted(rows, key=lambda r: (-r[1], r[0]))
         score = exact[q].copy()
         score[q] = -np.inf
