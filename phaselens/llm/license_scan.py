@@ -23,10 +23,12 @@ SENTENCES = {
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd-grant",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
+    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-endorsement",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
+    "this source code form is subject to the terms of the mozilla public license v": "mpl-2-notice",
+    "this is free and unencumbered software released into the public domain": "unlicense-notice",
     "this work is licensed under the gnu general public license version 3": "gpl-3-notice",
     "licensed under the gnu general public license version 3": "gpl-3-notice",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version": "gpl-3-notice",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version": "gpl-2-notice",
     "licensed under cc by nc 4 0": "cc-by-nc-4-notice",
     "this work is licensed under cc by nc 4 0": "cc-by-nc-4-notice",
     "licensed under cc by 4 0": "cc-by-4-notice",
@@ -34,20 +36,32 @@ SENTENCES = {
     "all rights reserved": "all-rights-reserved",
 }
 
-# Licences and the sentence identifiers that must follow each other, most specific rule first.
+# Licences and the sentence identifiers (regular expressions) that must follow each other, most specific rule first.
 RULES = [
     ("MIT", ["mit-grant", "mit-condition"]),
     ("MIT", ["mit-notice"]),
     ("Apache-2.0", ["apache-2-notice", "apache-2-condition"]),
     ("Apache-2.0", ["apache-2-notice"]),
-    ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
+    ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement"]),
+    ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary(?! bsd-endorsement)"]),
+    ("ISC", ["isc-grant"]),
+    ("MPL-2.0", ["mpl-2-notice"]),
+    ("Unlicense", ["unlicense-notice"]),
     ("GPL-3.0", ["gpl-3-notice"]),
-    ("GPL-2.0", ["gpl-2-notice"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4-notice"]),
     ("CC-BY-4.0", ["cc-by-4-notice"]),
     ("Proprietary", ["all-rights-reserved"]),
 ]
 
+# The GNU licences share one notice, in which a comma or a semicolon stands before the version.
+for _kind, _name, _versions in (("", "GPL", ("2.0", "3.0")), ("lesser ", "LGPL", ("2.1", "3.0")), ("affero ", "AGPL", ("3.0",))):
+    _grant = f"you can redistribute it and or modify it under the terms of the gnu {_kind}general public license as published by the free software foundation"
+    SENTENCES[_grant] = f"{_name.lower()}-grant"
+    for _version in _versions:
+        _either = f"either version {_version.removesuffix('.0').replace('.', ' ')} of the license or at your option any later version"
+        SENTENCES |= {_either: f"version-{_version}", f"{_grant} {_either}": f"{_name.lower()}-{_version}-grant"}
+        RULES += [(f"{_name}-{_version}", [f"{_name.lower()}-{_version}-grant"]), (f"{_name}-{_version}", [f"{_name.lower()}-grant", f"version-{_version}"])]
+
 
 def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, licenses, sentence_ids`` per row: the licences recognised, in the order of the
@@ -70,5 +84,5 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     found = rows.select("doc_id", identifiers(r"[.?!;:]+\s+|\n").alias("lines"), identifiers(r"[.?!;:]+\s+|\n\s*\n").alias("wrapped"))
     found = found.select("doc_id", F.when(F.size("wrapped") > F.size("lines"), F.col("wrapped")).otherwise(F.col("lines")).alias("sentence_ids"))
     sequence = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
-    matched = F.array(*[F.when(sequence.contains(f" {' '.join(ids)} "), name) for name, ids in RULES])
+    matched = F.array(*[F.when(sequence.rlike(f" {' '.join(ids)} "), name) for name, ids in RULES])
     return found.select("doc_id", F.array_distinct(F.filter(matched, lambda m: m.isNotNull())).alias("licenses"), "sentence_ids")

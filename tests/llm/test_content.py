@@ -40,6 +40,20 @@ def test_licenses(spark, no_docs):
     got = {r.doc_id: (r.licenses, r.sentence_ids) for r in scan_licenses(docs).collect()}
     assert got == {1: (["MIT"], ["mit-notice"]), 2: (["Apache-2.0", "Proprietary"], ["apache-2-notice", "all-rights-reserved"]),
                    3: ([], ["bsd-grant"]), 4: ([], []), 5: ([], []), 6: ([], []), 7: (["GPL-3.0"], ["gpl-3-notice"])}
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+        conditions are met:
+        1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+        2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in
+        the documentation and/or other materials provided with the distribution.\n"""
+    endorsement = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived
+        from this software without specific prior written permission."""
+    gnu = """This {0} is free software{1} you can redistribute it and/or modify
+        it under the terms of the GNU {2}General Public License as published by
+        the Free Software Foundation{3} either version {4} of the License, or (at your option) any later version."""
+    texts = {bsd: ["BSD-2-Clause"], bsd + endorsement: ["BSD-3-Clause"], gnu.format("program", ";", "", ";", 2): ["GPL-2.0"],
+             gnu.format("program", ":", "", ",", 3): ["GPL-3.0"], gnu.format("library", ";", "Lesser ", ";", "2.1"): ["LGPL-2.1"]}
+    known = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.licenses for r in scan_licenses(known).orderBy("doc_id").collect()] == list(texts.values())
     assert scan_licenses(no_docs).count() == 0
     assert "Python" not in scan_licenses(docs)._jdf.queryExecution().toString()
 
