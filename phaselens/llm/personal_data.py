@@ -9,7 +9,9 @@ Contexts that end up trusted mark the unseen identifiers that follow them as per
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -69,7 +71,8 @@ def _evidence(text: str | None, spans: list[tuple[str, int, int]]) -> list[tuple
     if not text:
         return []
     taken = sorted((s, e) for _, s, e in spans)
-    others = [m.span() for m in _IDENTIFIER.finditer(text) if m.end() - m.start() >= 6 and not any(s < m.end() and m.start() < e for s, e in taken)]
+    starts, ends = [s for s, _ in taken], [0, *accumulate((e for _, e in taken), max)]
+    others = [m.span() for m in _IDENTIFIER.finditer(text) if m.end() - m.start() >= 6 and ends[bisect_left(starts, m.end())] <= m.start()]
     found = [(s, e, True) for s, e in taken] + [(s, e, False) for s, e in others]
     before = ((s, e, _CONTEXT.search(text[max(0, s - 80):s]), seed) for s, e, seed in found)
     return [(s, e, f"{c[1]} {c[2]}".lower(), text[s:e], seed) for s, e, c, seed in before if c]
