@@ -1,14 +1,16 @@
-"""Per-day analyses. A phase belongs wholly to the UTC calendar day on which it starts."""
+"""Analyses by day and hour. A phase belongs wholly to the UTC calendar day on which it starts; only
+the utilisation timeline divides phases among the hours that they cover."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phaselens.functions import predicates as P
-from phaselens.functions.columns import utc_day
+from phaselens.functions.columns import MICROS_PER_HOUR, pct, utc_day
 from phaselens.operators.attribution import exact_sum
 from phaselens.operators.distribution import profile
+from phaselens.operators.sweep import open_count_segments
 from phaselens.plans import sqltext as _S
 
 
@@ -83,3 +85,43 @@ SELECT CAST(((start_us % 86400000000 + 86400000000) % 86400000000) // 3600000000
   CAST(coalesce(sum(duration) FILTER (WHERE {_S.ACTIVE}), 0) AS BIGINT) AS active_time,
   CAST(coalesce(sum(duration) FILTER (WHERE {_S.IDLE}), 0) AS BIGINT) AS idle_time
 FROM io_phases GROUP BY 1"""
+
+
+def _hours(start: Column, end: Column) -> Column:
+    """The starts, in epoch microseconds, of the UTC hours that ``[start, end)`` covers in part."""
+    first, last = (t - F.pmod(t, F.lit(MICROS_PER_HOUR)) for t in (start, end - 1))
+    return F.explode(F.sequence(first, last, F.lit(MICROS_PER_HOUR))).alias("_hour")
+
+
+def utilisation_timeline(phases: DataFrame, chunk_us: int = 60_000_000) -> DataFrame:
+    """Per UTC hour, from the first covered to the last: the time that at least one active phase
+    covers, and the distinct jobs of the phases that cover part of it.
+
+    Covered time comes from a sweep over starts and ends in time chunks, so that no task orders a
+    whole hour, and jobs from one row per hour and job."""
+    active = phases.where(P.is_active() & (F.col("end_us") > F.col("start_us")))
+    covered = open_count_segments(active, "start_us", "end_us", chunk_us).where("level > 0")
+    end = F.col("t") + F.col("length")
+    busy = covered.select(_hours(F.col("t"), end), "t", end.alias("_end")).groupBy("_hour").agg(
+        exact_sum(F.least("_end", F.col("_hour") + MICROS_PER_HOUR) - F.greatest("t", "_hour")).alias("busy_us"))
+    listed = active.select(_hours(F.col("start_us"), F.col("end_us")), F.array_distinct("jobs").alias("_jobs"))
+    present = listed.select("_hour", F.explode("_jobs").alias("job")).where("job is not null").distinct().groupBy("_hour").agg(F.count("*").alias("jobs"))
+    every = active.agg(F.min("start_us").alias("_from"), F.max("end_us").alias("_to")).where("_from is not null").select(_hours(F.col("_from"), F.col("_to")))
+    rows = every.join(busy, "_hour", "left").join(present, "_hour", "left").fillna(0, ["busy_us", "jobs"])
+    return rows.select(F.timestamp_micros("_hour").alias("hour"), "busy_us", pct(F.col("busy_us"), F.lit(MICROS_PER_HOUR)).alias("busy_pct"), "jobs")
+
+
+UTILISATION_TIMELINE_SQL = f"""
+WITH a AS (SELECT start_us, end_us, jobs FROM io_phases WHERE {_S.ACTIVE} AND end_us > start_us),
+o AS (SELECT *, max(end_us) OVER (ORDER BY start_us, end_us ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM a),
+i AS (SELECT *, sum(CASE WHEN start_us <= before THEN 0 ELSE 1 END) OVER (ORDER BY start_us, end_us ROWS UNBOUNDED PRECEDING) AS island FROM o),
+u AS (SELECT min(start_us) AS s, max(end_us) AS e FROM i GROUP BY island),
+h AS (SELECT unnest(range(min(start_us) // 3600000000, (max(end_us) - 1) // 3600000000 + 1)) * 3600000000 AS h FROM a),
+b AS (SELECT h.h, sum(least(u.e, h.h + 3600000000) - greatest(u.s, h.h)) AS busy
+      FROM h JOIN u ON u.s < h.h + 3600000000 AND u.e > h.h GROUP BY h.h),
+j AS (SELECT h, count(DISTINCT job) AS jobs FROM (
+        SELECT unnest(range(start_us // 3600000000, (end_us - 1) // 3600000000 + 1)) * 3600000000 AS h, jobs FROM a) x,
+        unnest(x.jobs) AS l(job) GROUP BY h)
+SELECT make_timestamp(h.h) AS hour, CAST(coalesce(busy, 0) AS BIGINT) AS busy_us,
+  CAST(coalesce(busy, 0) AS DOUBLE) / 3600000000 * 100 AS busy_pct, coalesce(jobs, 0) AS jobs
+FROM h LEFT JOIN b ON b.h = h.h LEFT JOIN j ON j.h = h.h"""

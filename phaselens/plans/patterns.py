@@ -7,7 +7,7 @@ distinct pattern id (and one per pair of them), never one per pair of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phaselens.functions import predicates as P
@@ -59,17 +59,23 @@ def top_pattern_sets(phases: DataFrame, k: int = 10) -> DataFrame:
     return top_k(sets, "total_time", "pattern_set", k).select("rank", "pattern_set", "phases", "total_time")
 
 
-def pattern_kind_time(phases: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Per pattern kind: active rows holding at least one pattern of that kind, their time and
-    share. The dictionary is a fixed, small table; its id-to-kind map is evaluated once as a
-    scalar subquery and applied to each row's list without a join."""
+def with_kinds(phases: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``phases`` with the distinct kinds of their patterns as ``kinds``. The dictionary is a fixed,
+    small table; its id-to-kind map is evaluated once as a scalar subquery and applied to each row's
+    list without a join."""
     kind_map = dictionary.agg(F.map_from_entries(F.collect_list(
         F.struct(F.col("pattern_id").cast("int"), F.col("kind"))))).scalar()
-    active = phases.where(P.is_active()).withColumn("_kinds", kind_map)
     kinds = F.array_distinct(F.filter(
-        F.transform(F.col("patterns"), lambda p: F.when(p.isNotNull(), F.try_element_at(F.col("_kinds"), p))),
+        F.transform(F.col("patterns"), lambda p: F.when(p.isNotNull(), F.try_element_at(F.col("kinds"), p))),
         lambda k: k.isNotNull()))
-    per_kind = active.select(F.explode(kinds).alias("kind"), "duration").groupBy("kind").agg(
+    return phases.withColumn("kinds", kind_map).withColumn("kinds", kinds)
+
+
+def pattern_kind_time(phases: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Per pattern kind: active rows holding at least one pattern of that kind, their time and
+    share."""
+    active = with_kinds(phases.where(P.is_active()), dictionary)
+    per_kind = active.select(F.explode("kinds").alias("kind"), "duration").groupBy("kind").agg(
         F.count("*").alias("phases"), exact_sum("duration").alias("time"))
     all_kinds = dictionary.select("kind").distinct().select(
         "kind", F.lit(0).cast("long").alias("phases"), F.lit(0).cast("long").alias("time"))
@@ -252,8 +258,6 @@ def pattern_transition_counts(phases: DataFrame, chunk_us: int = 3_600_000_000)
     The previous phase of a job is found per time chunk of that job, and the first phase of a
     chunk takes the last phase of the job's previous non-empty chunk from a small per-chunk
     table, so a job in a large share of rows is never ordered in one task."""
-    from pyspark.sql import Window
-
     from phaselens.plans.jobs import active_job_rows
 
     rows = active_job_rows(phases.withColumn("_set", pattern_set()), "start_us", "end_us", "_set").where(
@@ -269,3 +273,46 @@ def pattern_transition_counts(phases: DataFrame, chunk_us: int = 3_600_000_000)
     prev = F.coalesce(F.lag("_set").over(inside), F.col("_carry"))
     steps = r.select(prev.alias("from_set"), F.col("_set").alias("to_set")).where(F.col("from_set").isNotNull())
     return steps.groupBy("from_set", "to_set").agg(F.count("*").alias("transitions"))
+
+
+def job_phase_sequences(phases: DataFrame, k: int = 10, chunk_us: int = 3_600_000_000) -> DataFrame:
+    """For each job, its ``k`` most frequent runs of three consecutive pattern sets (equal counts by
+    the sets), in the order of its active phases; repeated phases count once.
+
+    Runs are counted inside time chunks of each job first. Only the two first and two last phases of
+    a chunk leave it, to form the runs that cross chunks, so no job is ordered in one task."""
+    from phaselens.plans.jobs import active_job_rows
+    from phaselens.sources.workspace import materialize
+
+    chunk = F.floor(F.col("start_us") / F.lit(chunk_us)).cast("long")
+    inside = Window.partitionBy("job", "_chunk").orderBy("start_us", "end_us", "_set")
+    rows = active_job_rows(phases.withColumn("_set", pattern_set()), "start_us", "end_us", "_set").withColumn("_chunk", chunk)
+    phase = F.struct("start_us", "end_us", "_set")
+    rows = rows.withColumn("_again", F.lag(phase).over(inside).eqNullSafe(phase)).where("not _again")
+    rows = rows.select("job", "_chunk", F.lag("_set", 2).over(inside).alias("first_set"), F.lag("_set").over(inside).alias("second_set"),
+                       F.col("_set").alias("third_set"), F.row_number().over(inside).alias("_at"), F.lead("_set", 2).over(inside).isNull().alias("_last"))
+    none = F.lit(None)
+    whole = F.when(F.col("_at") > 2, F.struct(none.cast("long").alias("_chunk"), none.cast("int").alias("_at"), "first_set", "second_set", "third_set"))
+    edge = F.when((F.col("_at") <= 2) | F.col("_last"), F.struct("_chunk", "_at", none.cast("string").alias("first_set"),
+                                                               none.cast("string").alias("second_set"), "third_set"))
+    parts = rows.select("job", F.inline(F.filter(F.array(whole, edge), lambda x: x.isNotNull())))
+    parts = materialize(parts.groupBy(*parts.columns).agg(F.count("*").alias("occurrences")), "phase-runs")
+    along = Window.partitionBy("job").orderBy("_chunk", "_at")
+    crossing = parts.where("_chunk is not null").select(
+        "job", "_at", F.lag("third_set", 2).over(along).alias("first_set"), F.lag("third_set").over(along).alias("second_set"), "third_set",
+        "occurrences").where("_at <= 2 and first_set is not null").drop("_at")
+    sets = ["first_set", "second_set", "third_set"]
+    runs = parts.where("_chunk is null").select(*crossing.columns).unionByName(crossing).groupBy("job", *sets).agg(
+        F.sum("occurrences").alias("occurrences"))
+    rank = F.row_number().over(Window.partitionBy("job").orderBy(F.desc("occurrences"), *sets))
+    return runs.withColumn("rank", rank).where(F.col("rank") <= k).select("job", "rank", *sets, "occurrences")
+
+
+JOB_PHASE_SEQUENCES_SQL = f"""
+WITH p AS (SELECT DISTINCT unnest(jobs) AS job, start_us, end_us,
+                  array_to_string(list_sort(list_distinct(patterns)), ',') AS s FROM io_phases WHERE {_S.ACTIVE}),
+w AS (SELECT job, lag(s, 2) OVER o AS first_set, lag(s) OVER o AS second_set, s AS third_set
+      FROM p WHERE job IS NOT NULL WINDOW o AS (PARTITION BY job ORDER BY start_us, end_us, s)),
+c AS (SELECT job, first_set, second_set, third_set, count(*) AS occurrences FROM w WHERE first_set IS NOT NULL GROUP BY ALL)
+SELECT job, CAST(row_number() OVER (PARTITION BY job ORDER BY occurrences DESC, first_set, second_set, third_set) AS INTEGER) AS rank,
+       first_set, second_set, third_set, occurrences FROM c QUALIFY rank <= 10"""

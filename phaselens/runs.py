@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from phaselens.plans import accounting as AC
 from phaselens.plans import approx as AP
 from phaselens.plans import daily as D
 from phaselens.plans import ingest as IN
@@ -373,6 +374,11 @@ def streaming_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.streaming_daily_activity(spark, _phase_stream(spark, data_dir), new_folder(spark, "stream-daily"))
 
 
+def streaming_io_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jobs that load the file system for more than an hour's worth of phases within one hour."""
+    return ST.streaming_io_alerts(spark, _phase_stream(spark, data_dir), new_folder(spark, "stream-alerts"))
+
+
 def streaming_phase_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "phase_log_lines")
     lines = ST.read_table_stream(spark, path, spark.read.parquet(path).schema)
@@ -418,3 +424,25 @@ def pattern_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_gap_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return QA.coverage_gap_profile(read_phases(spark, data_dir))
+
+
+def utilisation_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.utilisation_timeline(read_phases(spark, data_dir))
+
+
+def job_phase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PT.job_phase_sequences(read_phases(spark, data_dir))
+
+
+def io_usage_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each month's statement into its own folder, and return all of them."""
+    statement = AC.io_usage_statement(read_phases(spark, data_dir), read_jobs(spark, data_dir))
+    return AC.write_monthly_statements(statement, new_folder(spark, "usage-statements"))
+
+
+def io_timing_within_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AC.io_timing_within_run(read_phases(spark, data_dir), read_jobs(spark, data_dir), read_patterns(spark, data_dir))
+
+
+def interference_by_application(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AC.interference_by_application(read_phases(spark, data_dir), read_jobs(spark, data_dir))

@@ -18,8 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phaselens.functions import predicates as P
+from phaselens.functions.columns import MICROS_PER_HOUR
 from phaselens.operators.attribution import exact_sum, member_rows
 from phaselens.operators.ranking import top_k
+from phaselens.plans import sqltext as _S
 from phaselens.plans.daily import daily_from_sums, day_job_sums
 from phaselens.plans.questions import pattern_shares_from_sums, pattern_time_sums
 from phaselens.sources import fs
@@ -113,6 +115,48 @@ def streaming_daily_activity(spark: SparkSession, stream: DataFrame, folder: str
     return daily_from_sums(sums)
 
 
+# ---- Alerts ----
+
+ALERT_SCHEMA = "hour timestamp, job long, access_time long, raised boolean, batch_id long"
+
+
+def hourly_job_sums(phases: DataFrame) -> DataFrame:
+    """Access time per UTC hour of the phase start and job, of positive durations only, so that a
+    total never falls."""
+    hour = F.timestamp_micros(F.col("start_us") - F.pmod(F.col("start_us"), F.lit(MICROS_PER_HOUR)))
+    rows = member_rows(phases.where(P.is_active() & (F.col("duration") > 0)).withColumn("hour", hour), "jobs", "job", "hour", "duration")
+    return rows.groupBy("hour", "job").agg(exact_sum("duration").alias("access_time"))
+
+
+def raise_alerts(spark: SparkSession, totals: DataFrame, batch_id: int, limit_us: int, log_path: str) -> None:
+    """Write the changed totals beyond the limit to this batch's partition. ``raised`` marks those that
+    no earlier batch holds: the alerts to act on, each raised once. A replayed batch finds the same."""
+    over = totals.where(F.col("access_time") > limit_us)
+    earlier = spark.read.schema(ALERT_SCHEMA).parquet(log_path).where(F.col("batch_id") < batch_id) if fs.exists(spark, log_path) \
+        else spark.createDataFrame([], ALERT_SCHEMA)
+    known = earlier.where("raised").select("hour", "job", F.lit(True).alias("_known"))
+    over.join(known, ["hour", "job"], "left").select("hour", "job", "access_time", F.col("_known").isNull().alias("raised")).write.mode(
+        "overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+
+
+def streaming_io_alerts(spark: SparkSession, stream: DataFrame, folder: str, limit_us: int = MICROS_PER_HOUR) -> DataFrame:
+    """Take in what has arrived, then return every hour and job beyond ``limit_us`` with its total so
+    far. Late rows count for their hour, however old, so the state holds every hour and job."""
+    log_path = f"{folder}/alerts"
+    q = (hourly_job_sums(stream).writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
+         .foreachBatch(lambda totals, batch_id: raise_alerts(spark, totals, batch_id, limit_us, log_path))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    log = spark.read.schema(ALERT_SCHEMA).parquet(log_path) if fs.exists(spark, log_path) else spark.createDataFrame([], ALERT_SCHEMA)
+    return log.groupBy("hour", "job").agg(F.max("access_time").alias("access_time"))
+
+
+STREAMING_IO_ALERTS_SQL = f"""
+SELECT date_trunc('hour', make_timestamp(start_us)) AS hour, job, CAST(sum(duration) AS BIGINT) AS access_time
+FROM (SELECT start_us, duration, unnest(jobs) AS job FROM io_phases WHERE {_S.ACTIVE} AND duration > 0)
+WHERE job IS NOT NULL GROUP BY 1, 2 HAVING sum(duration) > 3600000000"""
+
+
 # ---- Raw-slice ingestion ----
 
 def ingest_batch(spark: SparkSession, lines: DataFrame, batch_id: int, folder: str) -> None:

@@ -78,3 +78,20 @@ def test_deliveries_split_over_batches_and_out_of_order(spark, tmp_path):
         _grow(late_first, target, i, i + 1)
         got = ST.streaming_phase_ingest(spark, ST.read_table_stream(spark, target, lines.schema, 1), folder)
     assert_same_rows(rows_of_spark(got), rows_of_spark(runs.phase_log_ingest(spark, sf_dir("odd"))))
+
+
+def test_alerts_are_raised_once_and_late_rows_count(spark, tmp_path):
+    def phase(start, duration, jobs):  # made up for the test
+        return (start, start + duration, duration, [3], 1, jobs, len(jobs), None, None)
+
+    target, folder, hour = str(tmp_path / "io_phases.parquet"), str(tmp_path / "alerts"), 3_600_000_000
+    deliveries = [[phase(0, 60, [1, 2]), phase(hour, 200, [1])], [phase(5, 50, [1])], [phase(7, 9, [1]), phase(9, 41, [2]), phase(8, -5, [2])]]
+    raised = []
+    for number, rows in enumerate(deliveries):
+        spark.createDataFrame(rows, PHASE_SCHEMA).coalesce(1).write.mode("append").parquet(target)
+        got = ST.streaming_io_alerts(spark, ST.read_table_stream(spark, target, PHASE_SCHEMA), folder, limit_us=100)
+        log = spark.read.parquet(f"{folder}/alerts")
+        raised.append({(r.hour.minute + 60 * r.hour.hour, r.job) for r in log.where("raised").collect()})
+        assert log.where("raised").count() == len(raised[-1])
+    assert [len(r) for r in raised] == [1, 2, 3]
+    assert sorted((r.job, r.access_time) for r in got.collect()) == [(1, 119), (1, 200), (2, 101)]
