@@ -1,9 +1,9 @@
 """Turn raw documents into packed training sequences.
 
 Each stage reads the table that the one before it wrote, works on all of it, and returns a table
-with the columns of ``documents``; the last returns the packing of what is left. A document is
-named by its ``doc_id``: rows that repeat an id are judged together by the stages that compare
-documents, and rows without an id are judged by the same rules and never name a group.
+with the columns of ``documents``; the last returns the packing of what is left. Every row is a
+document of its own, also if it repeats a ``doc_id`` or has none: ids only decide which of several
+copies stays.
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from phaselens.llm import runs
 from phaselens.llm.exact_dedup import exact_groups
 from phaselens.llm.language_id import UNKNOWN, fit_language_model, predict_languages
-from phaselens.llm.near_duplicates import near_duplicate_groups
+from phaselens.llm.near_duplicates import near_duplicate_survivors
 from phaselens.llm.packing import pack_sequences
 from phaselens.llm.personal_data import redact_personal_data
 from phaselens.llm.tokenizer_files import tokenizer_path
-from phaselens.sources.workspace import new_folder
+from phaselens.sources.workspace import ROW_KEY, new_folder, with_row_key
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,21 +30,21 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``kept``, null included, one for each id. Join and
-    aggregation share a key, so texts are shuffled once."""
-    key = F.struct("doc_id").alias("_key")
-    return docs.select("*", key).join(kept.select(key), "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    """The rows of ``docs`` whose row key is in ``kept``, without the key."""
+    return docs.join(kept.select(ROW_KEY), ROW_KEY, "left_semi").drop(ROW_KEY)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, keep the document with the largest id."""
-    return _only(docs, exact_groups(docs).where("kept"))
+    rows = with_row_key(docs)
+    return _only(rows, exact_groups(rows, row=ROW_KEY).where("kept").withColumnRenamed("row", ROW_KEY))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep the document with the smallest id."""
-    groups = near_duplicate_groups(docs, runs.SHINGLE_WORDS, runs.FINGERPRINT_RADIUS)
-    return _only(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    rows = with_row_key(docs)
+    kept = near_duplicate_survivors(rows, runs.SHINGLE_WORDS, runs.FINGERPRINT_RADIUS, ROW_KEY)
+    return _only(rows, kept.withColumnRenamed("row", ROW_KEY))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -103,36 +103,38 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema, max_bytes: int = 8 << 20)
         yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*held), schema.types)], schema=schema)
 
 
-def exact_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def exact_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", row: str | None = None) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, text_sha256`` for every row of ``docs``.
 
     Texts are equal when their bytes are; null counts as empty. Of equal texts, the row with the
     largest id stays; null ids are the smallest, and of rows repeating that id one stays. An empty
-    table gives no rows; other columns are not read. Ids must be whole numbers.
+    table gives no rows; other columns are not read. Ids must be whole numbers. If ``row`` names a
+    string column, the result has it too, as ``row``.
     """
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-    member = pa.schema([("doc_id", pa.int64()), ("local", pa.int64()), ("digest", pa.binary()), ("first", pa.bool_()),
+    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"),
+                       (F.col(row) if row else F.lit(None).cast("string")).alias("row"))
+    member = pa.schema([("doc_id", pa.int64()), ("row", pa.string()), ("local", pa.int64()), ("digest", pa.binary()), ("first", pa.bool_()),
                         ("n", pa.int64()), ("text", pa.binary())])
 
     def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def records() -> Iterator[tuple[int, bytes, object]]:
             for batch in batches:
-                for i, content in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                for i, key, content in zip(batch.column("doc_id").to_pylist(), batch.column("row").to_pylist(), batch.column("text")):
                     content = content.as_py()
-                    yield int.from_bytes(hashlib.sha256(content).digest()[:8], "big"), content, i
+                    yield int.from_bytes(hashlib.sha256(content).digest()[:8], "big"), content, (i, key)
 
         def members() -> Iterator[tuple]:
             local = TaskContext.get().partitionId() << 40
-            for content, ids in equal_contents(records()):
+            for content, copies in equal_contents(records()):
                 digest = hashlib.sha256(content).digest()
-                best = max(range(len(ids)), key=lambda k: (ids[k] is not None, ids[k] or 0))
-                for k, i in enumerate(ids):
-                    yield i, local, digest, k == best, len(ids) if k == best else None, content if k == best else None
+                best = max(range(len(copies)), key=lambda k: (copies[k][0] is not None, copies[k][0] or 0))
+                for k, (i, key) in enumerate(copies):
+                    yield i, key, local, digest, k == best, len(copies) if k == best else None, content if k == best else None
                 local += 1
 
         return _batches(members(), member)
 
-    local = materialize(rows.mapInArrow(within_task, "doc_id long, local long, digest binary, first boolean, n long, text binary"), "exact-copies")
+    local = materialize(rows.mapInArrow(within_task, "doc_id long, row string, local long, digest binary, first boolean, n long, text binary"), "exact-copies")
     group = pa.schema([("local", pa.int64()), ("keep_id", pa.int64()), ("group_size", pa.int64()), ("keeps", pa.bool_())])
 
     def across_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,5 +155,6 @@ def exact_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     groups = local.where("first").select("doc_id", "local", "n", "digest", "text").repartition("digest").mapInArrow(
         across_tasks, "local long, keep_id long, group_size long, keeps boolean")
-    return local.select("doc_id", "local", "first", F.lower(F.hex("digest")).alias("text_sha256")).join(groups, "local").select(
-        "doc_id", "keep_id", "group_size", (F.col("first") & F.col("keeps")).alias("kept"), "text_sha256")
+    carried = ["row"] if row else []
+    return local.select("doc_id", *carried, "local", "first", F.lower(F.hex("digest")).alias("text_sha256")).join(groups, "local").select(
+        "doc_id", "keep_id", "group_size", (F.col("first") & F.col("keeps")).alias("kept"), "text_sha256", *carried)

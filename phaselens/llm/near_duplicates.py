@@ -18,7 +18,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phaselens.llm.words import canonical_words
@@ -43,15 +43,18 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, bits``: the fingerprint of each row as a signed 64-bit integer."""
+def fingerprints(docs: DataFrame, shingle_words: int, doc_id: str = "doc_id", text: str = "text", row: str | None = None) -> DataFrame:
+    """``doc_id, bits``: the fingerprint of each row as a signed 64-bit integer. If ``row`` names a
+    string column, the result has it too, as ``row``."""
+    carried = ["row"] if row else []
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column("text")], np.uint64)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            yield pa.record_batch([batch.column("doc_id"), pa.array(bits.view(np.int64)), *map(batch.column, carried)], ["doc_id", "bits", *carried])
 
-    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text")).mapInArrow(
-        scan, "doc_id long, bits long")
+    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"), *(F.col(row).alias(c) for c in carried)).mapInArrow(
+        scan, ", ".join(["doc_id long", "bits long", *(f"{c} string" for c in carried)]))
 
 
 def covering_masks(positions: list[int], radius: int) -> list[int]:
@@ -114,6 +117,16 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
     return reduce(DataFrame.unionByName, links)
 
 
+def _components(prints: DataFrame, radius: int, order: Column) -> tuple[DataFrame, DataFrame]:
+    """``bits, component`` of each distinct fingerprint, and ``component, least``: the smallest
+    value of ``order`` among a component's rows."""
+    classes = materialize(prints.groupBy("bits").agg(F.min(order).alias("least")), "fingerprint-classes")
+    links = fingerprint_links(classes.select("bits"), radius)
+    linked = connected_components(None, links, "bits")
+    named = classes.join(linked, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
+    return named.select("bits", "component"), named.groupBy("component").agg(F.min("least").alias("least"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int, radius: int, doc_id: str = "doc_id",
                           text: str = "text") -> DataFrame:
     """``doc_id, fingerprint, component_id`` per row: fingerprints that differ in at most ``radius``
@@ -124,10 +137,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int, radius: int, doc_
     unless the component has no other. An empty table gives no rows.
     """
     prints = materialize(fingerprints(docs, shingle_words, doc_id, text), "fingerprints")
-    classes = materialize(prints.groupBy("bits").agg(F.min("doc_id").alias("least")), "fingerprint-classes")
-    links = fingerprint_links(classes.select("bits"), radius)
-    linked = connected_components(None, links, "bits")
-    named = classes.join(linked, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
-    least = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    labels = named.select("bits", "component").join(least, "component").select("bits", "component_id")
+    named, least = _components(prints, radius, F.col("doc_id"))
+    labels = named.join(least, "component").select("bits", F.col("least").alias("component_id"))
     return prints.join(labels, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def near_duplicate_survivors(docs: DataFrame, shingle_words: int, radius: int, row: str, doc_id: str = "doc_id",
+                             text: str = "text") -> DataFrame:
+    """``row`` of one document of each component of ``near_duplicate_groups``: the one with the
+    smallest id. Null ids are the largest, and of rows repeating that id one stays. The string column
+    ``row`` must tell all rows apart."""
+    prints = materialize(fingerprints(docs, shingle_words, doc_id, text, row), "fingerprints")
+    _, least = _components(prints, radius, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    return least.select("least.row")

@@ -10,7 +10,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+ROW_KEY = "_row"
 
 _LOCAL_ROOTS: dict[int, str] = {}
 
@@ -45,3 +48,12 @@ def materialize(df, label: str = "stage"):
     path = new_folder(spark, f"stage/{label}")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def with_row_key(df: DataFrame) -> DataFrame:
+    """``df`` with a column ``_row`` that is unique and the same in every scan: the file and the
+    position in it. What is not plainly a stored Parquet table is written first."""
+    relation = df._jdf.queryExecution().analyzed()
+    stored = relation.nodeName() == "LogicalRelation" and "parquet" in relation.simpleString(5).lower()
+    table = df if stored else materialize(df, "keyed-rows")
+    return table.withColumn(ROW_KEY, F.concat_ws(":", "_metadata.row_index", "_metadata.file_path"))

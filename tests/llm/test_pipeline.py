@@ -1,8 +1,12 @@
 """The pipeline's stages on odd tables: what each drops, keeps and changes."""
 
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from phaselens.sources.workspace import materialize, with_row_key
 from tests.conftest import sf_dir
 
 
@@ -33,6 +37,19 @@ def test_stages_keep_and_drop(spark):
     assert _ids(last(spark, masked, "")) == [None, 2, 6]
 
 
+@pytest.mark.parametrize("stored", [False, True])
+def test_different_texts_stay_whatever_their_ids(spark, stored):
+    prose = [" ".join(f"{name}{i}" for i in range(200)) for name in "abcdef"]
+    rows = [(7, prose[0]), (7, prose[1]), (9, prose[0]), (None, prose[2]), (None, prose[3]), (None, prose[3]), (None, prose[4]), (7, prose[5]), (None, prose[5])]
+    docs = _documents(spark, [(i, t, "en", "a", 1) for i, t in rows])
+    docs = materialize(docs) if stored else docs
+    want = Counter([(9, prose[0]), (7, prose[1]), (None, prose[2]), (None, prose[3]), (None, prose[4]), (7, prose[5])])
+    single = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert Counter((r.doc_id, r.text) for r in single.collect()) == want
+    apart = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert Counter((r.doc_id, r.text) for r in apart.collect()) == want - Counter([(9, prose[0])]) + Counter([(7, prose[0])])
+
+
 def test_empty_table_passes_every_stage(spark):
     docs = _documents(spark, [])
     for _, stage in corpus_pipeline.STAGES:
@@ -41,7 +58,7 @@ def test_empty_table_passes_every_stage(spark):
 
 
 def test_selection_shuffles_texts_once(spark):
-    docs = spark.read.parquet(sf_dir("sf0.001") + "/documents.parquet")
+    docs = with_row_key(spark.read.parquet(sf_dir("sf0.001") + "/documents.parquet"))
     ids = docs.where(F.col("doc_id") > 5).hint("merge")
     plan = corpus_pipeline._only(docs, ids)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2  # the texts and the ids
