@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phaselens.llm.words import small_slices
-from phaselens.sources.workspace import materialize
+from phaselens.sources.workspace import ROW_KEY, materialize, with_row_key
 
 KINDS = ("email", "ip", "card", "phone")
 LEARNED = "other"
@@ -142,14 +142,13 @@ def redact(text: str | None, learned: str | None) -> str | None:
     return "".join(out) + text[done:] if out else text
 
 
-def redact_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with its columns, personal data in ``text`` replaced by ``[KIND]``. Ids name texts:
-    identifiers learned from context are left in rows whose id is null or stands for other texts."""
-    learned = personal_spans(docs, doc_id, text).where("learned != ''").groupBy("doc_id").agg(
-        F.min("learned").alias("_learned"), F.max("learned").alias("_other")).where("_learned = _other").select(F.col("doc_id").alias("_id"), "_learned")
+def redact_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with its columns, personal data in ``text`` replaced by ``[KIND]``. Each row gets its
+    own spans, whatever its id."""
+    rows = with_row_key(docs)
+    learned = personal_spans(rows, ROW_KEY, text).where("learned != ''").select(F.col("doc_id").alias(ROW_KEY), F.col("learned").alias("_learned"))
 
     def clean(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([redact(t, s) for t, s in zip(texts, spans)], dtype=object)
 
-    joined = docs.join(learned, docs[doc_id] == learned["_id"], "left")
-    return joined.withColumn(text, F.pandas_udf(clean, "string")(F.col(text), F.col("_learned"))).select(*docs.columns)
+    return rows.join(learned, ROW_KEY, "left").withColumn(text, F.pandas_udf(clean, "string")(F.col(text), F.col("_learned"))).select(*docs.columns)

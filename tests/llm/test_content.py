@@ -88,6 +88,14 @@ def test_contexts_find_unseen_identifiers(spark, no_docs):
     assert personal_spans(no_docs).count() == 0 and redact_personal_data(no_docs).count() == 0
 
 
+def test_each_row_is_redacted_with_its_own_spans(spark):
+    """Phone numbers and member codes are made up for the test; rows share an id or have none."""
+    seeds = [(i, f"Our contact number: +1 555 010 {1000 + i}") for i in range(8)]
+    rows = [(50, "Our contact number: AB-1234567"), (50, "Nothing personal stands in this text"), (None, "Our contact number: AB-1234567 again")]
+    got = {r.text for r in redact_personal_data(spark.createDataFrame(seeds + rows, "doc_id long, text string")).collect()}
+    assert got == {"Our contact number: [PHONE]", "Our contact number: [OTHER]", "Nothing personal stands in this text", "Our contact number: [OTHER] again"}
+
+
 def test_redaction_leaves_no_span():
     text = "a@b.org and +1 (555) 010-9999, 10.0.0.1"  # made up for the test
     assert redact(text, "") == "[EMAIL] and [PHONE], [IP]" and redact(None, None) is None and redact("plain", None) == "plain"
