@@ -1,9 +1,9 @@
 """Find personal data: patterns with checks first, then identifiers learned from their contexts.
 
 Emails, IP addresses, payment cards and phone numbers are found by form. They seed a graph of
-contexts (the two words before an identifier) and instances. Spark scores it in turns: a context is
-worth the mean score of its distinct instances, an instance the best of its trusted contexts.
-Contexts that end up trusted mark the unseen identifiers that follow them as personal too.
+contexts (the two words before an identifier) and instances. Spark goes over it in turns: a context
+is trusted if enough of its distinct instances are personal, and all instances of a trusted context
+are personal in the next turn, so contexts without any seed can be reached through others.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from phaselens.sources.workspace import ROW_KEY, materialize, with_row_key
 
 KINDS = ("email", "ip", "card", "phone")
 LEARNED = "other"
-TURNS, TRUSTED, LEAST_SEEDS = 3, 0.8, 5
+TRUSTED, LEAST_SUPPORT = 0.8, 5
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -79,16 +79,20 @@ def _evidence(text: str | None, spans: list[tuple[str, int, int]]) -> list[tuple
 
 
 def _trusted_contexts(evidence: DataFrame) -> DataFrame:
-    """Contexts whose instances are nearly all personal, by turns over the graph."""
-    edges = materialize(evidence.groupBy("context", "instance").agg(F.max("seed").cast("double").alias("seed")), "context-graph")
-    worth = edges.withColumn("score", F.col("seed"))
-    for turn in range(TURNS):
-        contexts = worth.groupBy("context").agg(F.avg("score").alias("trust"), F.sum("seed").alias("seeds")).where(
-            (F.col("trust") >= TRUSTED) & (F.col("seeds") >= LEAST_SEEDS)).select("context", "trust")
-        if turn < TURNS - 1:
-            known = edges.join(contexts, "context").groupBy("instance").agg(F.max("trust").alias("trust"))
-            worth = edges.join(known, "instance", "left").withColumn("score", F.greatest("seed", F.coalesce("trust", F.lit(0.0))))
-    return contexts.select("context")
+    """Contexts whose instances are nearly all personal, by turns over the graph until a turn trusts
+    no new one. Trust only grows, so this ends."""
+    edges = materialize(evidence.groupBy("context", "instance").agg(F.max("seed").alias("seed")), "context-graph")
+    known, before = edges.withColumn("personal", F.col("seed")), 0
+    while True:
+        score = F.col("personal").cast("double")
+        contexts = materialize(known.groupBy("context").agg(F.avg(score).alias("trust"), F.sum(score).alias("support")).where(
+            (F.col("trust") >= TRUSTED) & (F.col("support") >= LEAST_SUPPORT)).select("context"), "trusted-contexts")
+        count = contexts.count()
+        if count == before:
+            return contexts
+        before = count
+        found = edges.join(contexts, "context").select("instance").distinct().withColumn("found", F.lit(True))
+        known = edges.join(found, "instance", "left").withColumn("personal", F.col("seed") | F.coalesce("found", F.lit(False)))
 
 
 def personal_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -88,6 +88,15 @@ def test_contexts_find_unseen_identifiers(spark, no_docs):
     assert personal_spans(no_docs).count() == 0 and redact_personal_data(no_docs).count() == 0
 
 
+def test_contexts_are_trusted_through_other_contexts(spark):
+    """Made up for the test: phone numbers lead to member codes, those to badge codes, those to a locker code."""
+    phones, members, badges = [f"+1 555 010 {1000 + i}" for i in range(80)], [f"MB-{10000 + i}" for i in range(20)], [f"BD-{10000 + i}" for i in range(5)]
+    said = {"contact number": phones + members, "member code": members + badges, "locker code": badges + ["LK-12345"], "build version": ["BV-10000", badges[0]]}
+    texts = [f"Our {context}: {x}" for context, values in said.items() for x in values]
+    got = {texts[r.doc_id]: r.learned for r in personal_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got["Our member code: BD-10000"] and got["Our locker code: LK-12345"] and not got["Our build version: BV-10000"]
+
+
 def test_each_row_is_redacted_with_its_own_spans(spark):
     """Phone numbers and member codes are made up for the test; rows share an id or have none."""
     seeds = [(i, f"Our contact number: +1 555 010 {1000 + i}") for i in range(8)]
