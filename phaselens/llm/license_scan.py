@@ -7,7 +7,7 @@ then matched against ordered rules. It is one scan without a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Known licence sentences, normalised, with their identifiers.
@@ -68,21 +68,23 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     rules and each once, and the known licence sentences in the order of the text.
 
     A sentence ends at a full stop, question or exclamation mark, semicolon or colon before white
-    space, or at a blank line. Texts are also read with every line break as an end, for notices
-    that stand on lines of their own; the reading that knows more sentences counts.
+    space, or at a blank line. One that is not known is read again with every line break as an end,
+    for notices that stand on lines of their own.
     Null, empty and other texts without a known sentence get empty arrays. Repeated rows each get a
     row, and other columns are not read.
     """
     known = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
 
-    def identifiers(boundary: str):
-        normal = F.transform(F.split(F.lower(F.coalesce(F.col("text"), F.lit(""))), boundary),
-                             lambda s: F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}]+", " ")))
-        return F.filter(F.transform(normal, lambda s: F.element_at(known, s)), lambda i: i.isNotNull())
+    def identifier(sentence: Column) -> Column:
+        return F.element_at(known, F.trim(F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " ")))
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    found = rows.select("doc_id", identifiers(r"[.?!;:]+\s+|\n").alias("lines"), identifiers(r"[.?!;:]+\s+|\n\s*\n").alias("wrapped"))
-    found = found.select("doc_id", F.when(F.size("wrapped") > F.size("lines"), F.col("wrapped")).otherwise(F.col("lines")).alias("sentence_ids"))
+    def with_lines(sentence: Column, found: Column) -> Column:
+        lines = F.when(sentence.contains("\n"), F.transform(F.split(sentence, "\n"), identifier))
+        return F.when(found.isNotNull(), F.array(found)).otherwise(F.coalesce(lines, F.array().cast("array<string>")))
+
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[.?!;:]+\s+|\n\s*\n").alias("sentences"))
+    found = F.flatten(F.zip_with("sentences", F.transform("sentences", identifier), with_lines))
+    found = rows.select("doc_id", F.filter(found, lambda i: i.isNotNull()).alias("sentence_ids"))
     sequence = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
     matched = F.array(*[F.when(sequence.rlike(f" {' '.join(ids)} "), name) for name, ids in RULES])
     return found.select("doc_id", F.array_distinct(F.filter(matched, lambda m: m.isNotNull())).alias("licenses"), "sentence_ids")

@@ -58,6 +58,16 @@ def test_licenses(spark, no_docs):
     assert "Python" not in scan_licenses(docs)._jdf.queryExecution().toString()
 
 
+def test_licenses_on_lines_and_in_wrapped_sentences(spark):
+    text = """Licensed under CC BY-NC 4.0
+        Page 1 of 2
+
+        Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+        provided that the above copyright notice and this permission notice appear in all copies."""
+    got = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert got.licenses == ["ISC", "CC-BY-NC-4.0"] and got.sentence_ids == ["cc-by-nc-4-notice", "isc-grant"]
+
+
 def _plain_spans(text):
     """The same forms as one search each, without the shortcuts of the library."""
     digits = lambda m: re.sub("[^0-9]", "", m.group())
