@@ -62,6 +62,57 @@ for _kind, _name, _versions in (("", "GPL", ("2.0", "3.0")), ("lesser ", "LGPL",
         SENTENCES |= {_either: f"version-{_version}", f"{_grant} {_either}": f"{_name.lower()}-{_version}-grant"}
         RULES += [(f"{_name}-{_version}", [f"{_name.lower()}-{_version}-grant"]), (f"{_name}-{_version}", [f"{_name.lower()}-grant", f"version-{_version}"])]
 
+# Full texts begin with a heading and a dated version, on one or two lines.
+for _name, _heading, _dated in (
+        ("Apache-2.0", "apache license", "version 2 0 january 2004"), ("GPL-1.0", "gnu general public license", "version 1 february 1989"),
+        ("GPL-2.0", "gnu general public license", "version 2 june 1991"), ("GPL-3.0", "gnu general public license", "version 3 29 june 2007"),
+        ("LGPL-2.0", "gnu library general public license", "version 2 june 1991"), ("LGPL-2.1", "gnu lesser general public license", "version 2 1 february 1999"),
+        ("LGPL-3.0", "gnu lesser general public license", "version 3 29 june 2007"), ("AGPL-3.0", "gnu affero general public license", "version 3 19 november 2007")):
+    _title, _first, _second = f"{_name.lower()}-title", f"{_heading.replace(' ', '-')}-heading", f"{_dated.replace(' ', '-')}"
+    SENTENCES |= {f"{_heading} {_dated}": _title, f"{_heading} {_dated} http www apache org licenses": _title, _heading: _first, _dated: _second}
+    RULES += [(_name, [_title]), (_name, [_first, _second])]
+SENTENCES["mozilla public license version 2 0"] = "mpl-2.0-title"
+RULES.append(("MPL-2.0", ["mpl-2.0-title"]))
+
+# Names of licences in notices and SPDX lines, normalised.
+NAMES = {
+    "MIT": ["mit license", "mit"],
+    "Apache-2.0": ["apache license version 2 0", "apache license 2 0", "apache 2 0 license", "apache 2 0"],
+    "BSD-3-Clause": ["bsd 3 clause license", "3 clause bsd license", "new bsd license", "bsd 3 clause"],
+    "BSD-2-Clause": ["bsd 2 clause license", "2 clause bsd license", "simplified bsd license", "bsd 2 clause"],
+    "ISC": ["isc license", "isc"],
+    "MPL-1.1": ["mozilla public license version 1 1", "mpl 1 1"],
+    "MPL-2.0": ["mozilla public license version 2 0", "mozilla public license 2 0", "mpl 2 0"],
+    "Unlicense": ["unlicense"],
+    "CC0-1.0": ["cc0 1 0 universal", "cc0 1 0"],
+}
+for _name, _kind, _versions in (("GPL", "", "123"), ("LGPL", "lesser ", ("2", "2.1", "3")), ("LGPL", "library ", "2"), ("AGPL", "affero ", "3")):
+    for _version in _versions:
+        _short, _full = _name.lower(), _version if "." in _version else f"{_version}.0"
+        NAMES.setdefault(f"{_name}-{_full}", []).extend(
+            f"{n} {v}".strip() for v in {_version.replace(".", " "), _full.replace(".", " ")}
+            for n in (f"gnu {_kind}general public license version", f"gnu {_kind}general public license", f"gnu {_short} version", f"gnu {_short}", f"{_short} version", _short))
+        NAMES[f"{_name}-{_full}"] += [f"{n}v{_version.replace('.', ' ')}" for n in (f"gnu {_kind}general public license ", f"gnu {_short} ", f"{_short} ", _short)]
+for _code, _words in (("by", "attribution"), ("by-sa", "attribution sharealike"), ("by-nd", "attribution noderivatives"), ("by-nc", "attribution noncommercial"),
+                      ("by-nc-sa", "attribution noncommercial sharealike"), ("by-nc-nd", "attribution noncommercial noderivatives")):
+    for _version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+        _short, _number = f"cc {_code.replace('-', ' ')}", _version.replace(".", " ")
+        NAMES[f"CC-{_code.upper()}-{_version}"] = [f"{_short} {_number}", f"{_short} {_number} license", *(
+            f"creative commons {_words} {_number} {kind}license" for kind in ("", "international ", "unported ", "generic "))]
+RULES += [(_name, [f"{_name.lower()}-name"]) for _name in NAMES]
+
+_BEFORE_NAME = (r"^(?:spdx license |(?:(?:this|the) (?:\w+ ){0,4}?is |it is |is )?(?:also )?(?:licensed|released|distributed|made available|available) "
+                r"under (?:the terms (?:and conditions )?of )?(?:the |an |a )?)")
+_AFTER_NAME = r"(?: of the license)?(?: only| or (?:at your option )?(?:any )?later(?: version)?)?(?: with .*exception.*)?(?: the license)?$"
+_ENDORSEMENT = " be used to endorse or promote products derived from this software without specific prior written permission"
+
+
+def _spdx_sentences(text: Column) -> Column:
+    """Each licence of an SPDX line as a sentence of its own."""
+    marked = F.regexp_replace(text, r"spdx-license-identifier:[ \t]*", "\n\nspdx-license ")
+    split = F.regexp_replace(marked, r"(?<=\nspdx-license [^\n]{0,200})[ )]+(?:or|and)[ (]+", "\n\nspdx-license ")
+    return F.when(text.contains("spdx-license-identifier:"), split).otherwise(text)
+
 
 def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, licenses, sentence_ids`` per row: the licences recognised, in the order of the
@@ -69,21 +120,29 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
 
     A sentence ends at a full stop, question or exclamation mark, semicolon or colon before white
     space, or at a blank line. One that is not known is read again with every line break as an end,
-    for notices that stand on lines of their own.
+    for notices that stand on lines of their own. Names of holders, and how a notice leads up to the
+    name of its licence, may vary.
     Null, empty and other texts without a known sentence get empty arrays. Repeated rows each get a
     row, and other columns are not read.
     """
     known = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
 
-    def identifier(sentence: Column) -> Column:
-        return F.element_at(known, F.trim(F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " ")))
+    names = F.create_map(*[F.lit(x) for name, forms in NAMES.items() for form in dict.fromkeys(forms) for x in (form, f"{name.lower()}-name")])
+
+    def identifier_of(normal: Column) -> Column:
+        name = F.regexp_replace(F.regexp_replace(normal, _BEFORE_NAME, ""), _AFTER_NAME, "")
+        return F.coalesce(F.element_at(known, normal), F.when(normal.rlike(_BEFORE_NAME), F.element_at(names, name)),
+                          F.when(normal.endswith(_ENDORSEMENT), F.lit("bsd-endorsement")))
+
+    def identifiers(sentences: Column) -> Column:
+        return F.transform(F.transform(sentences, lambda s: F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}]+", " "))), identifier_of)
 
     def with_lines(sentence: Column, found: Column) -> Column:
-        lines = F.when(sentence.contains("\n"), F.transform(F.split(sentence, "\n"), identifier))
+        lines = F.when(sentence.contains("\n"), identifiers(F.split(sentence, "\n")))
         return F.when(found.isNotNull(), F.array(found)).otherwise(F.coalesce(lines, F.array().cast("array<string>")))
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[.?!;:]+\s+|\n\s*\n").alias("sentences"))
-    found = F.flatten(F.zip_with("sentences", F.transform("sentences", identifier), with_lines))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.split(_spdx_sentences(F.lower(F.coalesce(F.col(text), F.lit("")))), r"[.?!;:]+\s+|\n\s*\n").alias("sentences"))
+    found = F.flatten(F.zip_with("sentences", identifiers(F.col("sentences")), with_lines))
     found = rows.select("doc_id", F.filter(found, lambda i: i.isNotNull()).alias("sentence_ids"))
     sequence = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
     matched = F.array(*[F.when(sequence.rlike(f" {' '.join(ids)} "), name) for name, ids in RULES])

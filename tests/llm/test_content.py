@@ -68,6 +68,23 @@ def test_licenses_on_lines_and_in_wrapped_sentences(spark):
     assert got.licenses == ["ISC", "CC-BY-NC-4.0"] and got.sentence_ids == ["cc-by-nc-4-notice", "isc-grant"]
 
 
+def test_licenses_with_variable_parts(spark):
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+        1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+        2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in
+        the documentation and/or other materials provided with the distribution.
+        3. Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products derived
+        from this software without specific prior written permission."""
+    texts = {bsd: ["BSD-3-Clause"], "This work is licensed under the GNU General Public License, version 2": ["GPL-2.0"],
+             "# SPDX-License-Identifier: (MIT OR Apache-2.0)\nimport os": ["MIT", "Apache-2.0"], "// SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+             "  Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/\n\n  TERMS AND CONDITIONS": ["Apache-2.0"],
+             "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n Copyright (C) 2007": ["GPL-3.0"],
+             "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\nCopyright (C) 1989": ["GPL-2.0"],
+             "This project is not licensed under the MIT License.": [], "Released under CC BY-SA 3.0.": ["CC-BY-SA-3.0"]}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.licenses for r in scan_licenses(docs).orderBy("doc_id").collect()] == list(texts.values())
+
+
 def _plain_spans(text):
     """The same forms as one search each, without the shortcuts of the library."""
     digits = lambda m: re.sub("[^0-9]", "", m.group())
