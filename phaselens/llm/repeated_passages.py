@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phaselens.llm.words import canonical_words
+from phaselens.sources.workspace import ROW_KEY, with_row_key
 
 BLOCK_BYTES = 16 << 20
 _SEGMENT_WORDS = 1 << 18
@@ -85,6 +86,11 @@ def _strip(text: bytes | None, repeated: np.ndarray, width: int) -> tuple[int, i
     return len(starts), len(starts) - int(kept.sum()), text
 
 
+def _dealt(rows: DataFrame, blocks: int) -> DataFrame:
+    """``rows`` with their ``block`` instead of their row key, so that equal or missing ids spread."""
+    return rows.withColumn("block", F.pmod(F.xxhash64(ROW_KEY), F.lit(blocks))).drop(ROW_KEY)
+
+
 def remove_repeated_passages(docs: DataFrame, width: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, n_words, n_removed, kept`` per row: ``kept`` (UTF-8 bytes) joins by one space the
     words that no repeated window of ``width`` words covers.
@@ -94,10 +100,10 @@ def remove_repeated_passages(docs: DataFrame, width: int, doc_id: str = "doc_id"
     lose nothing. Repeated rows count as documents of their own. Other columns are not read.
     Windows are equal if their 64-bit hashes are.
     """
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"))
+    rows = with_row_key(docs).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"), ROW_KEY)
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks))).repartition(
+    rows = _dealt(rows, blocks).repartition(
         max(blocks, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "block")
 
     def send(key: tuple, table: pa.Table) -> pa.Table:

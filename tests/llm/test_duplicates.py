@@ -9,11 +9,13 @@ import numpy as np
 import pytest
 import xxhash
 
+from phaselens.llm import repeated_passages
 from phaselens.llm.exact_dedup import equal_contents, exact_groups
 from phaselens.llm.near_duplicates import covering_masks, fingerprint_links, near_duplicate_groups
 from phaselens.llm.repeated_passages import passage_digests, window_hashes
 from phaselens.llm.words import canonical_words
 from phaselens.operators.components import connected_components
+from phaselens.sources.workspace import with_row_key
 
 
 def test_spilled_groups_equal_a_dictionary():
@@ -106,6 +108,15 @@ def test_repeated_passages(odd_docs, odd_texts, no_docs, width):
     assert passage_digests(no_docs, width).count() == 0
 
 
+def test_rows_without_an_id_spread_over_blocks(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 1000)
+    texts = [" ".join(f"w{i % 50}x{k}" for k in range(40)) for i in range(100)]
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    blocks = repeated_passages._dealt(with_row_key(docs), 20).groupBy("block").count().collect()
+    assert len(blocks) > 10 and max(r["count"] for r in blocks) < 30
+    assert Counter(tuple(r)[1:] for r in passage_digests(docs, 35).collect()) == Counter(_kept(texts, 35))
+
+
 def test_window_hashes_do_not_depend_on_place_or_segment(monkeypatch):
     text = b"one two three four five " * 40
     whole = window_hashes(*canonical_words(text), 7)
