@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from phaselens.llm.byte_bpe import encoding_digests
 from phaselens.llm.exact_dedup import exact_groups
+from phaselens.llm.exact_search import top_by_inner_product
 from phaselens.llm.language_id import held_out_predictions
 from phaselens.llm.license_scan import scan_licenses
 from phaselens.llm.near_duplicates import near_duplicate_groups
@@ -20,11 +21,13 @@ from phaselens.llm.personal_data import personal_data_digests
 from phaselens.llm.repeated_passages import passage_digests
 from phaselens.llm.token_counts import token_counts
 from phaselens.llm.tokenizer_files import tokenizer_path
+from phaselens.llm.vector_codes import compress_vectors
 from phaselens.llm.vector_search import nearest_by_inner_product
 
 SEQUENCE_TOKENS = 2048
 TOKEN_LIMIT = 1024
 NEIGHBOURS = 20
+BEST_MATCHES = 5
 SHINGLE_WORDS, FINGERPRINT_RADIUS = 4, 4
 PASSAGE_WORDS = 35
 
@@ -81,3 +84,13 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's byte-level BPE ids and their decoding, as checksums."""
     return encoding_digests(documents(spark, folder), tokenizer_path("byte_bpe_50k.tiktoken"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector as four bytes, with what this loses."""
+    return compress_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def embedding_best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5 other vectors of greatest inner product for each vector whose id is divisible by 50."""
+    return top_by_inner_product(spark.read.parquet(f"{folder}/embeddings.parquet"), BEST_MATCHES, F.col("vec_id") % 50 == 0)
