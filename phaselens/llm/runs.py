@@ -1,7 +1,7 @@
 """The corpus jobs with their production parameters.
 
 Each function takes a session and the folder that holds the tables (``documents.parquet``,
-``embeddings.parquet``) and returns the whole result. Tokenizer files are read from the folder that
+``embeddings.parquet``, ``benchmark.parquet``) and returns the whole result. Tokenizer files are read from the folder that
 TOKENIZER_DIR names.
 """
 
@@ -18,6 +18,7 @@ from phaselens.llm.license_scan import scan_licenses
 from phaselens.llm.near_duplicates import near_duplicate_groups
 from phaselens.llm.packing import pack_sequences
 from phaselens.llm.personal_data import personal_data_digests
+from phaselens.llm.ranked_search import rank_documents
 from phaselens.llm.repeated_passages import passage_digests
 from phaselens.llm.token_counts import token_counts
 from phaselens.llm.tokenizer_files import tokenizer_path
@@ -28,6 +29,7 @@ SEQUENCE_TOKENS = 2048
 TOKEN_LIMIT = 1024
 NEIGHBOURS = 20
 BEST_MATCHES = 5
+BEST_DOCUMENTS = 20
 SHINGLE_WORDS, FINGERPRINT_RADIUS = 4, 4
 PASSAGE_WORDS = 35
 
@@ -94,3 +96,8 @@ def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_best_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 other vectors of greatest inner product for each vector whose id is divisible by 50."""
     return top_by_inner_product(spark.read.parquet(f"{folder}/embeddings.parquet"), BEST_MATCHES, F.col("vec_id") % 50 == 0)
+
+
+def benchmark_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents closest to each benchmark item by their words."""
+    return rank_documents(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"), BEST_DOCUMENTS)
