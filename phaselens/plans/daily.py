@@ -113,7 +113,8 @@ def utilisation_timeline(phases: DataFrame, chunk_us: int = 60_000_000) -> DataF
 
 UTILISATION_TIMELINE_SQL = f"""
 WITH a AS (SELECT start_us, end_us, jobs FROM io_phases WHERE {_S.ACTIVE} AND end_us > start_us),
-o AS (SELECT *, max(end_us) OVER (ORDER BY start_us, end_us ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM a),
+o AS (SELECT *, max(end_us) OVER (ORDER BY start_us, end_us ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+      FROM (SELECT DISTINCT start_us, end_us FROM a)),
 i AS (SELECT *, sum(CASE WHEN start_us <= before THEN 0 ELSE 1 END) OVER (ORDER BY start_us, end_us ROWS UNBOUNDED PRECEDING) AS island FROM o),
 u AS (SELECT min(start_us) AS s, max(end_us) AS e FROM i GROUP BY island),
 h AS (SELECT unnest(range(min(start_us) // 3600000000, (max(end_us) - 1) // 3600000000 + 1)) * 3600000000 AS h FROM a),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phaselens.plans import accounting as AC
 from phaselens.plans import approx as AP
+from phaselens.plans import behaviour as B
 from phaselens.plans import daily as D
 from phaselens.plans import ingest as IN
 from phaselens.plans import jobs as J
@@ -446,3 +447,21 @@ def io_timing_within_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interference_by_application(spark: SparkSession, data_dir: str) -> DataFrame:
     return AC.interference_by_application(read_phases(spark, data_dir), read_jobs(spark, data_dir))
+
+
+# ---- Behaviour over time ----
+
+def application_run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.application_run_changes(read_phases(spark, data_dir), read_jobs(spark, data_dir))
+
+
+def load_during_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.load_during_runs(read_phases(spark, data_dir), read_jobs(spark, data_dir))
+
+
+def queue_load_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.queue_load_shifts(read_phases(spark, data_dir), read_jobs(spark, data_dir))
+
+
+def job_io_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.job_io_periods(read_phases(spark, data_dir))
