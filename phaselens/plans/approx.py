@@ -64,3 +64,36 @@ def frequent_jobs(phases: DataFrame, share: float = 0.01) -> DataFrame:
     counts = rows.groupBy("job").agg(F.count("*").alias("phases"))
     threshold = active.agg(F.count("*") * F.lit(float(share))).scalar()
     return counts.where(F.col("phases") >= threshold)
+
+
+# A KLL sketch of this size misses a rank by more than 0.5% of the values once in far more than a million times.
+DAY_SKETCH_SIZE = 2048
+
+
+def daily_duration_summaries(phases: DataFrame) -> DataFrame:
+    """One small row per UTC day on which phases start: ``day, phases, sketch``. ``phases`` counts its
+    active phases with a duration, and ``sketch`` holds some tens of kilobytes about these durations,
+    however many there are. Summaries of different days or deliveries can be stored side by side."""
+    value = F.when(P.is_active(), F.col("duration"))
+    return phases.groupBy(utc_day("start_us").alias("day")).agg(F.count(value).alias("phases"), F.kll_sketch_agg_bigint(value, DAY_SKETCH_SIZE).alias("sketch"))
+
+
+def summarised_months(summaries: DataFrame) -> DataFrame:
+    """``first_day, last_day`` of every calendar month that has a summary."""
+    return summaries.where("day is not null").select(F.trunc("day", "month").alias("first_day"), F.last_day("day").alias("last_day")).distinct()
+
+
+def duration_quantiles_by_period(summaries: DataFrame, periods: DataFrame | None = None,
+                                 probabilities: Sequence[float] = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)) -> DataFrame:
+    """Quantiles of active-phase durations for each of ``periods`` (``first_day, last_day``, both included;
+    by default all months), from stored daily summaries alone. The rank error is below 1%."""
+    if not all(0.0 < p <= 1.0 for p in probabilities):
+        raise ValueError("probabilities must be in (0, 1]")
+    asked = (summarised_months(summaries) if periods is None else periods).select("first_day", "last_day").distinct()
+    within = asked.join(summaries, F.col("day").between(F.col("first_day"), F.col("last_day")), "left")
+    merged = within.groupBy("first_day", "last_day").agg(F.coalesce(F.sum("phases"), F.lit(0)).alias("phases"),
+                                                         F.kll_merge_agg_bigint(F.when(F.col("phases") > 0, F.col("sketch"))).alias("_sketch"))
+    asked_p = F.lit(sorted({float(p) for p in probabilities}))
+    found = F.when(F.col("phases") > 0, F.kll_sketch_get_quantile_bigint("_sketch", asked_p))
+    rows = merged.select("first_day", "last_day", "phases", found.alias("_found"), F.posexplode(asked_p).alias("_at", "p"))
+    return rows.select("first_day", "last_day", "p", "phases", F.get("_found", F.col("_at")).alias("duration"))

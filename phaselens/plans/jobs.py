@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from phaselens.functions import predicates as P
 from phaselens.functions.columns import pct, trimmed
 from phaselens.operators.attribution import exact_sum, member_rows
+from phaselens.operators.cores import core_numbers
 from phaselens.operators.distribution import profile
 from phaselens.operators.ranking import rank_all
 from phaselens.operators.skew import split_hot_join
@@ -178,6 +179,13 @@ SELECT DISTINCT job_id, queue, nodes, start_time, end_time FROM hpc_jobs
 WHERE job_id NOT IN (SELECT job FROM ({_ACTIVE_JOBS}))"""
 
 
+def job_interference_cores(phases: DataFrame) -> DataFrame:
+    """How tightly each job belongs to a group of jobs that keep meeting on the file system: in such a
+    group, every job has at least ``core`` active phases with another job of the group."""
+    cores = core_numbers(phases.where(P.is_active()), "jobs")
+    return cores.select(F.col("member").alias("job"), "meetings", "core")
+
+
 def job_io_bursts(phases: DataFrame, gap_us: int = 60_000_000, chunk_us: int = 3_600_000_000) -> DataFrame:
     """Per job, I/O bursts: runs of its active rows (start order) with quiet gaps of at most
     ``gap_us`` after the latest end so far. ``chunk_us`` sets the time chunks of the scan."""

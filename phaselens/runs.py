@@ -16,6 +16,7 @@ from phaselens.plans import ingest as IN
 from phaselens.plans import jobs as J
 from phaselens.plans import mining as M
 from phaselens.plans import models as ML
+from phaselens.plans import pattern_durations as PD
 from phaselens.plans import patterns as PT
 from phaselens.plans import phase_stats as S
 from phaselens.plans import quality as QA
@@ -24,7 +25,7 @@ from phaselens.plans import reports as R
 from phaselens.sources.sinks import read_report, write_report
 from phaselens.sources.tables import (PHASE_SCHEMA, read_jobs, read_log_lines, read_patterns, read_phases,
                                       table_path)
-from phaselens.sources.workspace import new_folder
+from phaselens.sources.workspace import materialize, new_folder
 from phaselens.streaming import jobs as ST
 
 
@@ -465,3 +466,20 @@ def queue_load_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def job_io_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.job_io_periods(read_phases(spark, data_dir))
+
+
+def job_interference_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return J.job_interference_cores(read_phases(spark, data_dir))
+
+
+def duration_quantiles_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores one summary per day, then answers every month from these alone."""
+    return AP.duration_quantiles_by_period(materialize(AP.daily_duration_summaries(read_phases(spark, data_dir)), "daily-durations"))
+
+
+def pattern_time_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PD.pattern_time_costs(read_phases(spark, data_dir))
+
+
+def duration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PD.duration_drift(read_phases(spark, data_dir))
