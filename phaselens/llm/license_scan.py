@@ -33,6 +33,14 @@ SENTENCES = {
     "this work is licensed under cc by nc 4 0": "cc-by-nc-4-notice",
     "licensed under cc by 4 0": "cc-by-4-notice",
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by-4-notice",
+    "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license the software to use reproduce display distribute execute and transmit the software and to prepare derivative works of the software and to permit third parties to whom the software is furnished to do so all subject to the following": "bsl-1-grant",
+    "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely subject to the following restrictions": "zlib-grant",
+    "boost software license version 1 0": "bsl-1-title",
+    "boost software license version 1 0 august 17th 2003": "bsl-1-title",
+    "eclipse public license v 2 0": "epl-2-title",
+    "eclipse public license version 2 0": "epl-2-title",
+    "zlib license": "zlib-title",
+    "the zlib license": "zlib-title",
     "all rights reserved": "all-rights-reserved",
 }
 
@@ -50,7 +58,9 @@ RULES = [
     ("GPL-3.0", ["gpl-3-notice"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4-notice"]),
     ("CC-BY-4.0", ["cc-by-4-notice"]),
-    ("Proprietary", ["all-rights-reserved"]),
+    ("BSL-1.0", ["bsl-1-(?:title|grant)"]),
+    ("EPL-2.0", ["epl-2-title"]),
+    ("Zlib", ["zlib-(?:title|grant)"]),
 ]
 
 # The GNU licences share one notice, in which a comma or a semicolon stands before the version.
@@ -85,6 +95,9 @@ NAMES = {
     "MPL-2.0": ["mozilla public license version 2 0", "mozilla public license 2 0", "mpl 2 0"],
     "Unlicense": ["unlicense"],
     "CC0-1.0": ["cc0 1 0 universal", "cc0 1 0"],
+    "BSL-1.0": ["boost software license version 1 0", "boost software license 1 0", "bsl 1 0"],
+    "EPL-2.0": ["eclipse public license version 2 0", "eclipse public license v 2 0", "eclipse public license 2 0", "epl 2 0"],
+    "Zlib": ["zlib license", "zlib"],
 }
 for _name, _kind, _versions in (("GPL", "", "123"), ("LGPL", "lesser ", ("2", "2.1", "3")), ("LGPL", "library ", "2"), ("AGPL", "affero ", "3")):
     for _version in _versions:
@@ -107,11 +120,27 @@ _AFTER_NAME = r"(?: of the license)?(?: only| or (?:at your option )?(?:any )?la
 _ENDORSEMENT = " be used to endorse or promote products derived from this software without specific prior written permission"
 
 
-def _spdx_sentences(text: Column) -> Column:
-    """Each licence of an SPDX line as a sentence of its own."""
-    marked = F.regexp_replace(text, r"spdx-license-identifier:[ \t]*", "\n\nspdx-license ")
+def _normal(sentence: Column) -> Column:
+    return F.trim(F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " "))
+
+
+_LABEL = r"(?:spdx-license-identifier|(?<=^|\n)[ \t#*/;-]*licen[sc]e):[ \t]*"
+#: An SPDX expression that fills its line: identifiers joined by operators.
+_EXPRESSION = r"(?i)SPDX-License-Identifier:[ \t]*(\(*[a-z][a-z0-9.+-]*\)*(?:[ \t]+(?:or|and|with)[ \t]+\(*[a-z][a-z0-9.+-]*\)*)*)(?=[ \t]*(?:\*/|-->|[\r\n]|$))"
+
+
+def _labelled_sentences(text: Column) -> Column:
+    """Each licence of an SPDX line, or of a line "License: ...", as a sentence of its own."""
+    marked = F.regexp_replace(text, _LABEL, "\n\nspdx-license ")
     split = F.regexp_replace(marked, r"(?<=\nspdx-license [^\n]{0,200})[ )]+(?:or|and)[ (]+", "\n\nspdx-license ")
-    return F.when(text.contains("spdx-license-identifier:"), split).otherwise(text)
+    return F.when(text.contains("license:") | text.contains("licence:") | text.contains("spdx-license-identifier:"), split).otherwise(text)
+
+
+def _spdx_identifiers(text: Column) -> Column:
+    """The identifiers of all SPDX lines as they stand, without exceptions; NULL if there are none."""
+    expressions = F.array_join(F.regexp_extract_all(text, F.lit(_EXPRESSION), 1), " OR ")
+    plain = F.regexp_replace(F.regexp_replace(expressions, r"(?i)[ \t]+with[ \t]+[^ \t]+", ""), r"[()]", "")
+    return F.when(text.rlike("(?i)spdx-license-identifier:"), F.filter(F.split(plain, r"(?i)[ \t]+(?:or|and)[ \t]+"), lambda i: i != ""))
 
 
 def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -121,9 +150,10 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     A sentence ends at a full stop, question or exclamation mark, semicolon or colon before white
     space, or at a blank line. One that is not known is read again with every line break as an end,
     for notices that stand on lines of their own. Names of holders, and how a notice leads up to the
-    name of its licence, may vary.
+    name of its licence, may vary. An SPDX identifier that is not among the rules is returned as it stands.
+    "All rights reserved" also stands above open licences, so it means ``Proprietary`` only without one.
     Null, empty and other texts without a known sentence get empty arrays. Repeated rows each get a
-    row, and other columns are not read.
+    row, and other columns are not read. An empty table gives no rows.
     """
     known = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
 
@@ -135,15 +165,21 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
                           F.when(normal.endswith(_ENDORSEMENT), F.lit("bsd-endorsement")))
 
     def identifiers(sentences: Column) -> Column:
-        return F.transform(F.transform(sentences, lambda s: F.trim(F.regexp_replace(s, r"[^\p{L}\p{N}]+", " "))), identifier_of)
+        return F.transform(F.transform(sentences, _normal), identifier_of)
 
     def with_lines(sentence: Column, found: Column) -> Column:
         lines = F.when(sentence.contains("\n"), identifiers(F.split(sentence, "\n")))
         return F.when(found.isNotNull(), F.array(found)).otherwise(F.coalesce(lines, F.array().cast("array<string>")))
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.split(_spdx_sentences(F.lower(F.coalesce(F.col(text), F.lit("")))), r"[.?!;:]+\s+|\n\s*\n").alias("sentences"))
+    whole = F.coalesce(F.col(text), F.lit(""))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.split(_labelled_sentences(F.lower(whole)), r"[.?!;:]+\s+|\n\s*\n").alias("sentences"),
+                       _spdx_identifiers(whole).alias("spdx"))
     found = F.flatten(F.zip_with("sentences", identifiers(F.col("sentences")), with_lines))
-    found = rows.select("doc_id", F.filter(found, lambda i: i.isNotNull()).alias("sentence_ids"))
+    found = rows.select("doc_id", "spdx", F.filter(found, lambda i: i.isNotNull()).alias("sentence_ids"))
     sequence = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
     matched = F.array(*[F.when(sequence.rlike(f" {' '.join(ids)} "), name) for name, ids in RULES])
-    return found.select("doc_id", F.array_distinct(F.filter(matched, lambda m: m.isNotNull())).alias("licenses"), "sentence_ids")
+    unknown = F.filter("spdx", lambda i: F.element_at(names, F.regexp_replace(_normal(F.lower(i)), _AFTER_NAME, "")).isNull())
+    licenses = F.array_distinct(F.concat(F.filter(matched, lambda m: m.isNotNull()), F.coalesce(unknown, F.array().cast("array<string>"))))
+    reserved = F.array_contains("sentence_ids", "all-rights-reserved")
+    return found.select("doc_id", "sentence_ids", licenses.alias("licenses"), reserved.alias("_reserved")).select(
+        "doc_id", F.when((F.size("licenses") == 0) & F.col("_reserved"), F.array(F.lit("Proprietary"))).otherwise(F.col("licenses")).alias("licenses"), "sentence_ids")

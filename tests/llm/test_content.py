@@ -38,7 +38,7 @@ def test_licenses(spark, no_docs):
         (4, None), (5, ""), (6, "We talked about the MIT License."), (7, "This work is licensed under the GNU General Public License, version 3.")],
         "doc_id long, text string")
     got = {r.doc_id: (r.licenses, r.sentence_ids) for r in scan_licenses(docs).collect()}
-    assert got == {1: (["MIT"], ["mit-notice"]), 2: (["Apache-2.0", "Proprietary"], ["apache-2-notice", "all-rights-reserved"]),
+    assert got == {1: (["MIT"], ["mit-notice"]), 2: (["Apache-2.0"], ["apache-2-notice", "all-rights-reserved"]),
                    3: ([], ["bsd-grant"]), 4: ([], []), 5: ([], []), 6: ([], []), 7: (["GPL-3.0"], ["gpl-3-notice"])}
     bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
         conditions are met:
@@ -85,6 +85,35 @@ def test_licenses_with_variable_parts(spark):
     assert [r.licenses for r in scan_licenses(docs).orderBy("doc_id").collect()] == list(texts.values())
 
 
+def test_licenses_with_usual_headers(spark):
+    """Openings of the full texts, with a made-up holder."""
+    header = "Copyright (c) 2020, Example Inc.\nAll rights reserved.\n\n"
+    bsd = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+        * Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+        * Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in
+        the documentation and/or other materials provided with the distribution.
+        * Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived
+        from this software without specific prior written permission."""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the
+        "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute,
+        sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+        The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."""
+    boost = """Boost Software License - Version 1.0 - August 17th, 2003\n
+        Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation"""
+    zlib = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages
+        arising from the use of this software.\n
+        Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute
+        it freely, subject to the following restrictions:"""
+    texts = {header + bsd: ["BSD-3-Clause"], f"MIT License\n\n{header}{mit}": ["MIT"], header + boost: ["BSL-1.0"], "zlib License\n\n" + header + zlib: ["Zlib"],
+             header + "Eclipse Public License - v 2.0\n\nTHE ACCOMPANYING PROGRAM": ["EPL-2.0"], header + "Some prose.": ["Proprietary"],
+             header + "Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in compliance with the License.": ["Apache-2.0"],
+             "License: MIT\nAuthor: nobody": ["MIT"], "// SPDX-License-Identifier: BSL-1.0\n": ["BSL-1.0"], "/* SPDX-License-Identifier: EPL-2.0 */": ["EPL-2.0"],
+             "# SPDX-License-Identifier: (OFL-1.1 OR MIT) AND GPL-2.0-only WITH Classpath-exception-2.0\nx": ["MIT", "GPL-2.0", "OFL-1.1"],
+             "SPDX-License-Identifier: see the file": [], "The license: it is long. " * 3000 + "\n\nReleased under the MIT License.": ["MIT"]}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.licenses for r in scan_licenses(docs).orderBy("doc_id").collect()] == list(texts.values())
+
+
 def _plain_spans(text):
     """The same forms as one search each, without the shortcuts of the library."""
     digits = lambda m: re.sub("[^0-9]", "", m.group())

@@ -12,7 +12,7 @@ import xxhash
 from phaselens.llm import repeated_passages
 from phaselens.llm.exact_dedup import equal_contents, exact_groups
 from phaselens.llm.near_duplicates import covering_masks, fingerprint_links, near_duplicate_groups
-from phaselens.llm.repeated_passages import passage_digests, window_hashes
+from phaselens.llm.repeated_passages import passage_digests, second_hashes, window_hashes
 from phaselens.llm.words import canonical_words
 from phaselens.operators.components import connected_components
 from phaselens.sources.workspace import with_row_key
@@ -123,3 +123,27 @@ def test_window_hashes_do_not_depend_on_place_or_segment(monkeypatch):
     assert len(whole) == 194 and (whole[5:] == whole[:-5]).all() and len(set(whole.tolist())) == 5
     monkeypatch.setattr("phaselens.llm.repeated_passages._SEGMENT_WORDS", 13)
     assert (window_hashes(*canonical_words(text), 7) == whole).all()
+
+
+def test_second_hashes_do_not_depend_on_place_or_segment(monkeypatch):
+    words = canonical_words(b"one two three four five " * 40)
+    whole = second_hashes(*words, 7, np.arange(194))
+    assert (whole[5:] == whole[:-5]).all() and len(set(whole.tolist())) == 5
+    monkeypatch.setattr("phaselens.llm.repeated_passages._SEGMENT_WORDS", 13)
+    assert (second_hashes(*words, 7, np.arange(3, 190, 2)) == whole[3:190:2]).all()
+
+
+@pytest.mark.parametrize("doublings", [9, 12])
+def test_regular_words_that_share_a_hash_stay(spark, doublings):
+    """Two long words in which a and b change places: their powers of two cancel out in the first hash."""
+    one, other = "a", "b"
+    for _ in range(doublings):
+        one, other = one + other, other + one
+    words = [f"w{k}" for k in range(5)]
+    texts = [" ".join([*words, one]), " ".join([*words, other]), " ".join(["x", *words, one]), " ".join(["y", "z", *words[1:], other])]
+    hashes = [set(window_hashes(*canonical_words(t.encode()), 6).tolist()) for t in texts[:2]]
+    assert hashes[0] == hashes[1]
+    docs = spark.createDataFrame(list(enumerate(texts[:2])), "doc_id long, text string")
+    assert [r.n_removed for r in passage_digests(docs, 6).collect()] == [0, 0]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r[0]: tuple(r)[1:] for r in passage_digests(docs, 6).collect()} == dict(enumerate(_kept(texts, 6)))
