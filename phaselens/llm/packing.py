@@ -3,16 +3,19 @@
 The histogram of piece lengths has at most ``capacity`` entries, however many documents there are.
 From it a configuration linear program is solved: a configuration is a multiset of lengths that
 fits one sequence. Multiplicative weights price the lengths still uncovered, a knapsack dynamic
-program finds the best configuration at these prices, and the amounts found are rounded down;
-best fit places what the rounding leaves. The plan names, for each length, which ranks go to which
-sequences, so the pieces themselves are only ranked within their length and never gathered.
+program finds the best configurations at these prices, and each amount is rounded to whole
+sequences; best fit places the few pieces that then fill no sequence. The plan names, for each
+length, which ranks go to which sequences, so the pieces themselves are only ranked within their
+length and never gathered.
 """
 
 from __future__ import annotations
 
+import json
+import math
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -26,14 +29,38 @@ from phaselens.llm.tokenizer_files import fast_tokenizer, once_per_worker, ship
 from phaselens.llm.words import small_slices
 from phaselens.sources.workspace import materialize
 
-PRICING_ROUNDS = 600
 
+_JOINED_WORDS = 64
+_IDLE_ROUNDS = 8
 
-def _piece_ids(data: bytes) -> PieceMemory:
-    """Ids of text pieces, little-endian and 4 bytes each."""
-    tokenizer = fast_tokenizer(data)
-    return PieceMemory(lambda pieces: [array("I", e.ids).tobytes() for group in balanced(pieces)
-                                       for e in tokenizer.encode_batch_fast(group, add_special_tokens=False)])
+
+def piece_encoder(data: bytes) -> Callable[[list[str]], list[bytes]]:
+    """Encodes text pieces to ids, little-endian and 4 bytes each.
+
+    Where the vocabulary marks the last token of a word, many words are encoded as one text and cut
+    apart at these marks, which takes half the time."""
+    tokenizer, model = fast_tokenizer(data), json.loads(data)["model"]
+    mark, vocabulary = model.get("end_of_word_suffix"), model["vocab"]
+    last = np.zeros(max(vocabulary.values()) + 1, bool)
+    last[[i for t, i in vocabulary.items() if mark and t.endswith(mark)]] = True
+
+    def one_by_one(pieces: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for group in balanced(pieces) for e in tokenizer.encode_batch_fast(group, add_special_tokens=False)]
+
+    def encode(pieces: list[str]) -> list[bytes]:
+        words = [p for p in pieces if mark and p.isalpha()]
+        joined = [" ".join(words[k:k + _JOINED_WORDS]) for k in range(0, len(words), _JOINED_WORDS)]
+        ids = np.frombuffer(b"".join(one_by_one(joined)), np.uint32)
+        stops = (4 * np.flatnonzero(last[ids]) + 4).tolist()
+        if len(stops) != len(words):  # every word has a last token, so now each has just one
+            return one_by_one(pieces)
+        raw = ids.tobytes()
+        known = dict(zip(words, (raw[a:b] for a, b in zip([0, *stops], stops))))
+        others = [p for p in pieces if p not in known]
+        known.update(zip(others, one_by_one(others)))
+        return list(map(known.__getitem__, pieces))
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0, doc_id: str = "doc_id",
@@ -47,7 +74,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory, step, end = once_per_worker(shipped, "piece ids", _piece_ids), 4 * capacity, array("I", [end_id]).tobytes()
+        memory, step, end = once_per_worker(shipped, "piece ids", lambda data: PieceMemory(piece_encoder(data))), 4 * capacity, array("I", [end_id]).tobytes()
         for part in small_slices(batches, max_bytes=1 << 20):
             pieces = [visible_pieces(t) for t in part.column("text").to_pylist()]
             ids, at, out = memory.values(list(chain.from_iterable(pieces))), 0, []
@@ -65,37 +92,48 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     return rows.mapInArrow(cut, f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long")
 
 
-def _best_configuration(price: np.ndarray, capacity: int) -> np.ndarray:
-    """Copies of each length in the most valuable multiset that fits (unbounded knapsack)."""
+def _knapsack(price: np.ndarray, capacity: int) -> list[int]:
+    """For each room up to ``capacity``, a length of the most valuable multiset that fits it (unbounded
+    knapsack), or 0 if the multiset leaves the last place free."""
     value, last = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
     for room in range(1, capacity + 1):
         options = value[room - 1::-1][:room] + price[1:room + 1]
         best = int(options.argmax())
         value[room], last[room] = (options[best], best + 1) if options[best] > value[room - 1] else (value[room - 1], 0)
-    copies, room = np.zeros(capacity + 1, np.int64), capacity
-    while room:
-        copies[last[room]] += last[room] > 0
-        room -= max(1, int(last[room]))
-    return copies
-
-
-def _fractional_amounts(counts: np.ndarray, capacity: int, rounds: int) -> list[tuple[np.ndarray, float]]:
-    """Configurations and how often to use each. Every round takes half of what the best
-    configuration could still cover, then lowers the prices of its lengths by their covered share."""
-    left, price, used = counts.astype(float), np.arange(capacity + 1) / capacity, {}
-    for _ in range(rounds):
-        copies = _best_configuration(np.where(left >= 1, price, -1.0), capacity)
-        inside = np.flatnonzero(copies)
-        if not len(inside):
-            break
-        amount = 0.5 * (left[inside] / copies[inside]).min()
-        left[inside] -= amount * copies[inside]
-        price[inside] *= np.exp(-0.5 * amount * copies[inside] / counts[inside])
-        used[copies.tobytes()] = used.get(copies.tobytes(), 0.0) + amount
-    return [(np.frombuffer(k, np.int64), x) for k, x in used.items()]
-
-
-def plan_sequences(counts: np.ndarray, capacity: int, rounds: int = PRICING_ROUNDS) -> np.ndarray:
+    return last.tolist()
+
+
+def _configurations(counts: np.ndarray, capacity: int) -> Iterator[tuple[dict[int, int], int]]:
+    """Configurations (copies of each length) and how many sequences use each.
+
+    Every round prices the lengths and finds, for each length left, the best configuration that holds
+    it; one knapsack run answers all of them. Each is used for half of what it could still cover, in
+    whole sequences, and lowers the prices of its lengths by their covered share. Lengths that are
+    wanted more often than they are left become cheaper, too. Only configurations that fill a sequence
+    are used, and the program ends when ``_IDLE_ROUNDS`` rounds found none."""
+    left, price, share, idle = counts.tolist(), np.arange(capacity + 1) / capacity, np.maximum(counts, 1), 0
+    while idle < _IDLE_ROUNDS:
+        last, idle, scarce = _knapsack(np.where(np.array(left) > 0, price, -1.0), capacity), idle + 1, set()
+        for length in range(capacity, 0, -1):
+            copies, room = {length: 1}, capacity - length
+            while room and last[room]:
+                copies[last[room]] = copies.get(last[room], 0) + 1
+                room -= last[room]
+            if room or not left[length]:
+                continue
+            possible = min(left[own] // n for own, n in copies.items())
+            if not possible:
+                scarce.update(own for own, n in copies.items() if n > left[own])
+                continue
+            times, idle = (possible + 1) // 2, 0
+            for own, n in copies.items():
+                left[own] -= times * n
+                price[own] *= math.exp(-0.5 * times * n / share[own])
+            yield copies, times
+        price[list(scarce)] *= 0.9
+
+
+def plan_sequences(counts: np.ndarray, capacity: int) -> np.ndarray:
     """Rows ``length, first rank, first sequence, offset``, ordered by length and rank: from that
     rank on, pieces of that length go to consecutive sequences at that offset. ``counts[l]`` is the
     number of pieces of length ``l``, 1 to ``capacity``."""
@@ -105,14 +143,12 @@ def plan_sequences(counts: np.ndarray, capacity: int, rounds: int = PRICING_ROUN
         slots.append((length, placed[length], first, offset))
         placed[length] += times
 
-    place(capacity, int(counts[capacity]), 0, 0)
-    sequences, rest = int(counts[capacity]), counts.copy()
-    rest[capacity] = 0
-    for copies, amount in _fractional_amounts(rest, capacity, rounds):
-        times, offset = int(amount + 1e-9), 0
-        for length in np.repeat(np.arange(capacity + 1), copies).tolist() if times else ():
-            place(length, times, sequences, offset)
-            offset += length
+    for copies, times in _configurations(counts, capacity):
+        offset = 0
+        for length, n in copies.items():
+            for _ in range(n):
+                place(length, times, sequences, offset)
+                offset += length
         sequences += times
     free: dict[int, list[tuple[int, int]]] = {}  # room left: runs of sequences (first, how many)
     for length in range(capacity - 1, 0, -1):

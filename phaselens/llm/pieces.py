@@ -24,9 +24,17 @@ def safe_pieces(text: str | None) -> list[str]:
     return _PIECE.findall(text) if text else []
 
 
+#: Anything else than ASCII, Latin letters whose lower case is one letter, and common punctuation.
+_OTHER_CASES = re.compile(r"[^\x00-\u012f\u0131-\u024f\u2010-\u2027]")
+
+
 def visible_pieces(text: str | None) -> list[str]:
-    """Like ``safe_pieces`` without the white space, for tokenizers that drop it."""
-    return _VISIBLE.findall(text) if text else []
+    """Like ``safe_pieces`` without the white space, for tokenizers that drop it and the case of letters."""
+    if not text:
+        return []
+    if not _OTHER_CASES.search(text):
+        text = text.lower()
+    return _VISIBLE.findall(text)
 
 
 class PieceMemory:

@@ -1,17 +1,17 @@
-"""Tokenizer files shipped to the executors, and one loaded tokenizer per Python worker."""
+"""Tokenizer files shipped to the executors, and one loaded tokenizer per Python worker and job."""
 
 from __future__ import annotations
 
 import base64
-import hashlib
 import os
+import uuid
 from collections.abc import Callable
 from typing import Any
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-_LOADED: dict[tuple, Any] = {}
+_LOADED: dict[str, tuple[str, Any]] = {}
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -23,15 +23,16 @@ def ship(spark: SparkSession, path: str) -> Broadcast:
     """The file's bytes (a few MB) for every executor, which need not see the driver's folders."""
     with open(path, "rb") as f:
         data = f.read()
-    return spark.sparkContext.broadcast((hashlib.sha256(data).hexdigest(), data))
+    return spark.sparkContext.broadcast((uuid.uuid4().hex, data))
 
 
 def once_per_worker(shipped: Broadcast, use: str, build: Callable[[bytes], Any]) -> Any:
-    """``build(file bytes)``, kept for the life of the Python worker."""
-    digest, data = shipped.value
-    if (use, digest) not in _LOADED:
-        _LOADED[use, digest] = build(data)
-    return _LOADED[use, digest]
+    """``build(file bytes)``, kept by the Python worker until another ``ship`` serves the same use, so
+    that nothing is remembered from one job to the next."""
+    job, data = shipped.value
+    if _LOADED.get(use, ("",))[0] != job:
+        _LOADED[use] = job, build(data)
+    return _LOADED[use][1]
 
 
 def fast_tokenizer(data: bytes):

@@ -11,7 +11,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from phaselens.llm.byte_bpe import SPLIT_PATTERN, TreeEncoder, encode_texts, encoding_digests
-from phaselens.llm.packing import pack_sequences, plan_sequences
+from phaselens.llm.packing import _configurations, pack_sequences, piece_encoder, plan_sequences
 from phaselens.llm.pieces import PieceMemory, safe_pieces, visible_pieces
 from phaselens.llm.token_counts import token_counts
 from phaselens.llm.tokenizer_files import read_ranks, tokenizer_path
@@ -94,7 +94,7 @@ def test_plan_places_every_length_gapless_and_close_to_the_bound(n):
     lengths = np.clip(np.exp(draw.normal(4, 1, n)).astype(int), 1, capacity)
     lengths[:n // 3] = 61  # a third are equal
     counts = np.bincount(lengths, minlength=capacity + 1)
-    plan, rows = plan_sequences(counts, capacity, rounds=100), []
+    plan, rows = plan_sequences(counts, capacity), []
     for length in np.unique(lengths):
         own = plan[plan[:, 0] == length]
         for rank in range(counts[length]):
@@ -103,6 +103,24 @@ def test_plan_places_every_length_gapless_and_close_to_the_bound(n):
     assert len(_filled(rows, capacity)) <= 1.02 * lengths.sum() / capacity + 2
 
 
+def test_program_places_nearly_all_pieces():
+    lengths = np.clip(np.exp(np.random.default_rng(8).normal(5.5, 1.2, 10_000)).astype(int), 1, 2048)
+    counts = np.bincount(lengths, minlength=2049)
+    used = np.zeros(2049, np.int64)
+    for copies, times in _configurations(counts, 2048):
+        assert sum(length * n for length, n in copies.items()) == 2048 and times > 0
+        for length, n in copies.items():
+            used[length] += n * times
+    assert (used <= counts).all() and used.sum() > 0.9 * len(lengths)
+
+
+def test_words_encoded_together(strings):
+    with open(WORDS, "rb") as f:
+        data = f.read()
+    tokenizer, pieces = Tokenizer.from_file(WORDS), sorted({p for t in strings for p in visible_pieces(t)} | {f"word{'s' * n}" for n in range(200)})
+    assert piece_encoder(data)(pieces) == [array("I", tokenizer.encode(p, add_special_tokens=False).ids).tobytes() for p in pieces]
+
+
 def test_packed_documents(odd_docs, odd_texts, no_docs):
     tokenizer, capacity = Tokenizer.from_file(WORDS), 512
     want = set()
