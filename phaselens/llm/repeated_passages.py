@@ -24,6 +24,7 @@ from phaselens.sources.workspace import ROW_KEY, with_row_key
 
 BLOCK_BYTES = 16 << 20
 _SEGMENT_WORDS = 1 << 18
+_KEPT_BITS = np.uint64(0xFFFFFFFFFFFF0000)  # hashes travel as 6 bytes
 _RANDOM = np.random.default_rng(20240229)
 _BYTE_VALUES = _RANDOM.integers(0, 1 << 64, 256, dtype=np.uint64)
 _BASE = int(_RANDOM.integers(0, 1 << 62)) * 4 + 3
@@ -44,7 +45,7 @@ def _powers(n: int) -> list[np.ndarray]:
 
 
 def window_hashes(buffer: bytes, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of each ``width`` consecutive words, by the words alone. ``buffer``,
+    """A 48-bit hash of each ``width`` consecutive words, by the words alone. ``buffer``,
     ``starts`` and ``ends`` come from ``canonical_words``."""
     found = [np.empty(0, np.uint64)]
     for first in range(0, len(starts) - width + 1, _SEGMENT_WORDS):
@@ -57,7 +58,7 @@ def window_hashes(buffer: bytes, starts: np.ndarray, ends: np.ndarray, width: in
         hashes = (sums[stop - at[0]] - sums[at - at[0]]) * inverse[at - at[0]]
         hashes ^= hashes >> np.uint64(32)
         hashes *= np.uint64(0x9E3779B97F4A7C15)
-        found.append(hashes ^ hashes >> np.uint64(29))
+        found.append((hashes ^ hashes >> np.uint64(29)) & _KEPT_BITS)
     return np.concatenate(found)
 
 
@@ -86,10 +87,19 @@ def second_hashes(buffer: bytes, starts: np.ndarray, ends: np.ndarray, width: in
             power, inverse = _prime_powers(which, len(values))
             sums = np.append(np.uint64(0), np.cumsum(values * power[:len(values)] % prime))
             both = both << np.uint64(32) | (sums[stop] - sums[at]) % prime * inverse[at] % prime
-        found.append(both)
+        found.append(both & _KEPT_BITS)
     return np.concatenate(found)
 
 
+def _packed(hashes: np.ndarray) -> bytes:
+    return (hashes >> np.uint64(32)).astype(np.uint32).tobytes() + (hashes >> np.uint64(16)).astype(np.uint16).tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    n = len(packed) // 6
+    return np.frombuffer(packed, np.uint32, n).astype(np.uint64) << np.uint64(32) | np.frombuffer(packed, np.uint16, n, 4 * n).astype(np.uint64) << np.uint64(16)
+
+
 def _block_hashes(texts: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
     """The block's window hashes in order, each at most twice."""
     hashes = np.sort(np.concatenate([np.empty(0, np.uint64), *(window_hashes(*canonical_words(t.as_py()), width) for t in texts)]))
@@ -135,7 +145,7 @@ def remove_repeated_passages(docs: DataFrame, width: int, doc_id: str = "doc_id"
     A window is repeated if its word sequence starts anywhere else in ``docs``, in the same text
     too; all windows are judged on the input. Null and empty texts, and texts shorter than a window,
     lose nothing. Repeated rows count as documents of their own. Other columns are not read, and an
-    empty table gives no rows. Windows are equal if two independent 64-bit hashes are.
+    empty table gives no rows. Windows are equal if two independent 48-bit hashes are.
     """
     rows = with_row_key(docs).select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("binary").alias("text"), ROW_KEY)
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -149,11 +159,11 @@ def remove_repeated_passages(docs: DataFrame, width: int, doc_id: str = "doc_id"
     def packets(block: int, owner: np.ndarray, hashes: np.ndarray) -> pa.Table:
         """One row for each owner, whose hashes stand together."""
         owners, first = np.unique(owner, return_index=True)
-        packed = [part.tobytes() for part in np.split(hashes, first[1:])] if len(hashes) else []
+        packed = [_packed(part) for part in np.split(hashes, first[1:])] if len(hashes) else []
         return pa.table({"owner": pa.array(owners), "block": pa.array([block] * len(packed), pa.int64()), "hashes": pa.array(packed, pa.binary())})
 
     def unpacked(column: pa.ChunkedArray) -> np.ndarray:
-        return np.sort(np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(h.as_py(), np.uint64) for h in column)]))
+        return np.sort(np.concatenate([np.empty(0, np.uint64), *(_unpacked(h.as_py()) for h in column)]))
 
     def send(key: tuple, table: pa.Table) -> pa.Table:
         hashes = _block_hashes(table.column("text"), width)
@@ -161,9 +171,10 @@ def remove_repeated_passages(docs: DataFrame, width: int, doc_id: str = "doc_id"
 
     def answer(table: pa.Table, repeated: bool) -> pa.Table:
         """To each block, those of its hashes that occur again, or those that do not."""
-        packed, hashes = [np.frombuffer(h.as_py(), np.uint64) for h in table.column("hashes")], unpacked(table.column("hashes"))
+        packed = [_unpacked(h.as_py()) for h in table.column("hashes")]
+        hashes = np.sort(np.concatenate(packed))
         again = np.unique(hashes[1:][hashes[1:] == hashes[:-1]])
-        found = [np.unique(p[_among(p, again) == repeated]).tobytes() for p in packed]
+        found = [_packed(np.unique(p[_among(p, again) == repeated])) for p in packed]
         return pa.table({"block": table.column("block"), "found": pa.array(found, pa.binary())}).filter(pa.array([len(f) > 0 for f in found]))
 
     def confirm(key: tuple, docs_of: pa.Table, answers: pa.Table) -> pa.Table:
