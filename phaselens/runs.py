@@ -26,6 +26,7 @@ from phaselens.sources.sinks import read_report, write_report
 from phaselens.sources.tables import (PHASE_SCHEMA, read_jobs, read_log_lines, read_patterns, read_phases,
                                       table_path)
 from phaselens.sources.workspace import materialize, new_folder
+from phaselens.streaming import bursts as SB
 from phaselens.streaming import jobs as ST
 
 
@@ -381,6 +382,10 @@ def streaming_io_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.streaming_io_alerts(spark, _phase_stream(spark, data_dir), new_folder(spark, "stream-alerts"))
 
 
+def streaming_io_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SB.streaming_io_bursts(spark, _phase_stream(spark, data_dir), new_folder(spark, "stream-bursts"))
+
+
 def streaming_phase_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, "phase_log_lines")
     lines = ST.read_table_stream(spark, path, spark.read.parquet(path).schema)

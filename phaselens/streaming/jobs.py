@@ -28,6 +28,7 @@ from phaselens.sources import fs
 from phaselens.sources.rawlog import classify_lines
 from phaselens.sources.tables import PHASE_COLUMNS, PHASE_SCHEMA
 from phaselens.sources.workspace import materialize
+from phaselens.streaming.update_log import current_rows, write_changes
 
 
 def read_stream(spark: SparkSession, folder: str, schema, file_glob: str = "*.parquet",
@@ -52,7 +53,7 @@ def run_update_log(agg: DataFrame, keys: Sequence[str], log_path: str, checkpoin
     ``log_path``/batch_id=N. With ``trigger_once`` it processes what is available and stops."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
+        write_changes(batch, log_path, keys, batch_id)
 
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="10 seconds")
@@ -62,16 +63,6 @@ def run_update_log(agg: DataFrame, keys: Sequence[str], log_path: str, checkpoin
     return q
 
 
-def latest(spark: SparkSession, log_path: str, keys: Sequence[str], schema_of: DataFrame) -> DataFrame:
-    """Current row per key of an update log: the row of the highest batch id."""
-    cols = [c for c in schema_of.columns if c not in keys]
-    if not fs.exists(spark, log_path):
-        return spark.createDataFrame([], schema_of.schema)
-    log = spark.read.parquet(log_path)
-    picked = log.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in cols])
-    return picked.select(*schema_of.columns)
-
-
 # ---- Running totals over the phase stream ----
 
 def idle_time_sums(phases: DataFrame) -> DataFrame:
@@ -87,7 +78,7 @@ def _run(spark: SparkSession, stream: DataFrame, build: Callable[[DataFrame], Da
          folder: str) -> DataFrame:
     agg = build(stream)
     run_update_log(agg, keys, f"{folder}/log", f"{folder}/checkpoint")
-    return latest(spark, f"{folder}/log", keys, agg)
+    return current_rows(spark, f"{folder}/log", keys, agg.schema)
 
 
 def streaming_idle_time(spark: SparkSession, stream: DataFrame, folder: str) -> DataFrame:

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from phaselens import runs
 from phaselens.plans import questions as Q
+from phaselens.plans.jobs import job_io_bursts
 from phaselens.sources.tables import PHASE_SCHEMA, read_phases
+from phaselens.streaming import bursts as SB
 from phaselens.streaming import jobs as ST
+from phaselens.streaming import update_log
 from tests.conftest import assert_same_rows, rows_of_spark, sf_dir
 
 CASES = [
@@ -16,6 +19,7 @@ CASES = [
     ("streaming_pattern_time_shares", "pattern_time_shares"),
     ("streaming_daily_activity", "daily_activity"),
     ("streaming_phase_ingest", "phase_log_ingest"),
+    ("streaming_io_bursts", "job_io_bursts"),
 ]
 
 
@@ -95,3 +99,20 @@ def test_alerts_are_raised_once_and_late_rows_count(spark, tmp_path):
         assert log.where("raised").count() == len(raised[-1])
     assert [len(r) for r in raised] == [1, 2, 3]
     assert sorted((r.job, r.access_time) for r in got.collect()) == [(1, 119), (1, 200), (2, 101)]
+
+
+def test_bursts_of_late_phases_and_restarts(spark, tmp_path, monkeypatch):
+    """Made-up phases: later ones extend, join and end bursts of earlier batches."""
+    monkeypatch.setattr(update_log.write_changes, "__defaults__", (2,))
+    batches = [[(0, 10, 5, [1]), (100, 110, 5, [1, 2])], [(200, 210, None, [2])], [(15, 95, 7, [1])], [(30, 20, 1, [3]), (30, 20, 1, [3])], [(500, 900, 1, [1]), (205, 480, 2, [2])]]
+    table = lambda rows: spark.createDataFrame([(a, b, d, [0], 1, jobs, len(jobs), None, None) for a, b, d, jobs in rows], PHASE_SCHEMA)
+    target, folder, seen = str(tmp_path / "phases"), str(tmp_path / "bursts"), []
+    for rows in batches:
+        seen += rows
+        table(rows).coalesce(1).write.mode("append").parquet(target)
+        got = SB.streaming_io_bursts(spark, ST.read_table_stream(spark, target, PHASE_SCHEMA), folder, gap_us=10)
+        assert_same_rows(rows_of_spark(got), rows_of_spark(job_io_bursts(table(seen), 10)))
+    log = spark.read.parquet(f"{folder}/bursts")
+    assert {(r.burst_start_us, r.burst_end_us) for r in log.where("job = 1 and ended and not replaced").collect()} >= {(0, 10), (0, 110)}
+    assert [r.burst_start_us for r in log.where("job = 1 and replaced").collect()] == [100]
+    assert (tmp_path / "bursts" / "bursts-snapshots" / "upto=3").exists()
