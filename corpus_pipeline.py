@@ -8,6 +8,9 @@ copies stays.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,24 @@ from phaselens.llm.tokenizer_files import tokenizer_path
 from phaselens.sources.workspace import ROW_KEY, new_folder, with_row_key
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def _keeping_other_columns(stage: Stage) -> Stage:
+    """Other columns than those of ``documents`` go through the stage under neutral names, so that they
+    cannot clash with the ones it adds."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        neutral = {c: f"other_column_{i}" for i, c in enumerate(docs.columns) if c not in DOCUMENT_COLUMNS}
+        if not neutral:
+            return stage(spark, docs, sf_dir)
+        return stage(spark, docs.withColumnsRenamed(neutral), sf_dir).withColumnsRenamed({own: c for c, own in neutral.items()})
+
+    return run_stage
+
+
+@_keeping_other_columns
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no recognisable language (no text or no letter); fill in a missing ``lang``
     with the predicted one."""
@@ -34,12 +55,14 @@ def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return docs.join(kept.select(ROW_KEY), ROW_KEY, "left_semi").drop(ROW_KEY)
 
 
+@_keeping_other_columns
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, keep the document with the largest id."""
     rows = with_row_key(docs)
     return _only(rows, exact_groups(rows, row=ROW_KEY).where("kept").withColumnRenamed("row", ROW_KEY))
 
 
+@_keeping_other_columns
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep the document with the smallest id."""
     rows = with_row_key(docs)
@@ -47,6 +70,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return _only(rows, kept.withColumnRenamed("row", ROW_KEY))
 
 
+@_keeping_other_columns
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
     return redact_personal_data(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
