@@ -62,3 +62,13 @@ def test_selection_shuffles_texts_once(spark):
     ids = docs.where(F.col("doc_id") > 5).hint("merge")
     plan = corpus_pipeline._only(docs, ids)._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2  # the texts and the ids
+
+
+def test_other_columns_pass_through_whatever_their_name(spark, odd_docs):
+    docs = odd_docs.selectExpr("doc_id", "text", "'en' as lang", "'web' as source", "1L as n_chars", "doc_id as score", "cast(doc_id as string) as _row", "-doc_id as _learned",
+                               "doc_id + 1 as lang_pred", "doc_id + 2 as kept")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, docs, "")
+        assert got.columns == docs.columns
+        rows = got.collect()
+        assert rows and all((r.score, r._row, r._learned, r.lang_pred, r.kept) == (r.doc_id, str(r.doc_id), -r.doc_id, r.doc_id + 1, r.doc_id + 2) for r in rows)
