@@ -1,7 +1,8 @@
 """Phase predicates as native Column expressions.
 
 A phase is idle when its pattern list holds -1, even beside other ids, and active otherwise.
-All predicates compare ids as integers and ignore list order and repeats unless stated.
+A missing id within a list does not matter to that. All predicates compare ids as integers and ignore
+list order and repeats unless stated.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ IDLE_ID = -1
 
 
 def is_idle(patterns: str = "patterns") -> Column:
-    return F.array_contains(F.col(patterns), IDLE_ID)
+    return F.array_position(F.col(patterns), IDLE_ID) > 0
 
 
 def is_active(patterns: str = "patterns") -> Column:
-    return ~F.array_contains(F.col(patterns), IDLE_ID)
+    return F.array_position(F.col(patterns), IDLE_ID) == 0
 
 
 def has_pattern(p: int, patterns: str = "patterns") -> Column:

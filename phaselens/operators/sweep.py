@@ -13,28 +13,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def running_totals(changes: DataFrame, columns: list[str], chunk: int) -> DataFrame:
+    """``changes`` (one row per instant ``t``) with ``<column>_total`` for each of ``columns``, its sum up to and
+    including ``t``, and ``length``, the time to the next instant. The last instant, which nothing follows, is left out."""
+    ev = changes.withColumn("_chunk", F.floor(F.col("t") / F.lit(chunk)).cast("long"))
+    chunks = ev.groupBy("_chunk").agg(F.min("t").alias("_ct"), *[F.sum(c).alias(f"_sum_{c}") for c in columns])
+    order = Window.partitionBy().orderBy("_chunk")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select("_chunk", F.lead("_ct").over(order).alias("_next_chunk_t"),
+                           *[F.coalesce(F.sum(f"_sum_{c}").over(earlier), F.lit(0)).alias(f"_before_{c}") for c in columns])
+    inside = Window.partitionBy("_chunk").orderBy("t")
+    so_far = inside.rowsBetween(Window.unboundedPreceding, 0)
+    nxt = F.coalesce(F.lead("t").over(inside), F.col("_next_chunk_t"))
+    return ev.join(chunks, "_chunk").select(*changes.columns, *[(F.col(f"_before_{c}") + F.sum(c).over(so_far)).alias(f"{c}_total") for c in columns],
+                                            (nxt - F.col("t")).alias("length")).where("length is not null")
+
+
+def boundaries(intervals: DataFrame, start: str, end: str, *carry: str) -> DataFrame:
+    """``t, d`` and the ``carry`` columns: +1 where an interval starts and -1 where it ends."""
+    return intervals.select(*carry, F.inline(F.array(
+        F.struct(F.col(start).alias("t"), F.lit(1).alias("d")),
+        F.struct(F.col(end).alias("t"), F.lit(-1).alias("d")))))
+
+
 def open_count_segments(intervals: DataFrame, start: str, end: str, chunk: int) -> DataFrame:
     """``t, level, length``: one row per instant where the open count changes, from the first
     start to the last end, with the count after it and how long that count lasts. Intervals
     ``[start, end)`` with ``end <= start`` or NULL bounds are ignored."""
-    iv = intervals.where(F.col(end) > F.col(start))
-    events = iv.select(F.inline(F.array(
-        F.struct(F.col(start).alias("t"), F.lit(1).alias("d")),
-        F.struct(F.col(end).alias("t"), F.lit(-1).alias("d")))))
-    ev = events.groupBy("t").agg(F.sum("d").alias("d")).withColumn(
-        "_chunk", F.floor(F.col("t") / F.lit(chunk)).cast("long"))
-    chunks = ev.groupBy("_chunk").agg(F.sum("d").alias("_cd"), F.min("t").alias("_ct"))
-    order = Window.partitionBy().orderBy("_chunk")
-    chunks = chunks.select(
-        F.col("_chunk").alias("_ch"),
-        F.coalesce(F.sum("_cd").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
-        F.lead("_ct").over(order).alias("_next_chunk_t"))
-    inside = Window.partitionBy("_chunk").orderBy("t")
-    ev = ev.join(chunks, F.col("_chunk") == F.col("_ch"))
-    level = F.col("_offset") + F.sum("d").over(inside.rowsBetween(Window.unboundedPreceding, 0))
-    nxt = F.coalesce(F.lead("t").over(inside), F.col("_next_chunk_t"))
-    seg = ev.select("t", level.cast("int").alias("level"), (nxt - F.col("t")).alias("length"))
-    return seg.where(F.col("length").isNotNull())
+    changes = boundaries(intervals.where(F.col(end) > F.col(start)), start, end).groupBy("t").agg(F.sum("d").alias("d"))
+    return running_totals(changes, ["d"], chunk).select("t", F.col("d_total").cast("int").alias("level"), "length")
 
 
 def open_count_durations(intervals: DataFrame, start: str, end: str, chunk: int) -> DataFrame:

@@ -22,6 +22,7 @@ from phaselens.plans import phase_stats as S
 from phaselens.plans import quality as QA
 from phaselens.plans import questions as Q
 from phaselens.plans import reports as R
+from phaselens.plans import timeline as TL
 from phaselens.sources.sinks import read_report, write_report
 from phaselens.sources.tables import (PHASE_SCHEMA, read_jobs, read_log_lines, read_patterns, read_phases,
                                       table_path)
@@ -488,3 +489,14 @@ def pattern_time_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duration_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return PD.duration_drift(read_phases(spark, data_dir))
+
+
+# ---- The log as a timeline ----
+
+def phase_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the timeline as a table and returns it."""
+    return materialize(TL.phase_timeline(read_phases(spark, data_dir)), "phase-timeline")
+
+
+def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TL.congestion_episodes(read_phases(spark, data_dir), read_jobs(spark, data_dir))
