@@ -14,6 +14,7 @@ from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from itertools import accumulate, chain
+from operator import concat
 
 import pyarrow as pa
 import regex
@@ -26,8 +27,9 @@ from phaselens.llm.words import small_slices
 
 #: Contractions, letters, digits and symbols with one space before them, and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_REMEMBERED_PAIRS = 400_000
-_LEAF_BYTES = 16
+_REMEMBERED = 400_000
+_REMEMBERED_BYTES = 12
+_LEVEL_TOKENS = 4096
 
 
 class TreeEncoder:
@@ -37,7 +39,8 @@ class TreeEncoder:
         self.ranks = ranks
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self._split = regex.compile(pattern)
-        self._stable_pairs: dict[tuple[int, int], bool] = {}
+        self._pairs: dict[tuple[int, int], tuple[int, ...]] = {}
+        self._short = {b"": (), **{token: (rank,) for token, rank in ranks.items() if len(token) == 1}}
 
     def merge(self, data: bytes) -> tuple[int, ...]:
         """Encode a window directly, with a heap of the possible merges."""
@@ -59,32 +62,44 @@ class TreeEncoder:
                 heappush(heap, (r, before[i], stop))
         return tuple(ranks[data[i:end[i]]] for i in range(len(data)) if alive[i])
 
-    def _stable(self, a: int, b: int) -> bool:
-        known = self._stable_pairs.get((a, b))
+    def _pair(self, a: int, b: int) -> tuple[int, ...]:
+        """The encoding of two tokens' bytes: the tokens themselves where their boundary is stable."""
+        known = self._pairs.get((a, b))
         if known is None:
-            if len(self._stable_pairs) >= _REMEMBERED_PAIRS:
-                self._stable_pairs.clear()
-            known = self._stable_pairs[a, b] = self.merge(self.bytes_of[a] + self.bytes_of[b]) == (a, b)
+            if len(self._pairs) >= _REMEMBERED:
+                self._pairs.clear()
+            known = self._pairs[a, b] = self.merge(self.bytes_of[a] + self.bytes_of[b])
         return known
 
+    def _stable(self, a: int, b: int) -> bool:
+        return self._pair(a, b) == (a, b)
+
     def join(self, left: tuple[int, ...], right: tuple[int, ...]) -> tuple[int, ...]:
         """The encoding of two neighbouring strings from their encodings."""
-        if not left or not right or self._stable(left[-1], right[0]):
+        if not left or not right:
+            return left + right
+        window, width = self._pair(left[-1], right[0]), 1
+        if window == (left[-1], right[0]):
             return left + right
-        width = 1
         while True:
             i, j = max(0, len(left) - width), min(len(right), width)
-            window = self.merge(b"".join(map(self.bytes_of.__getitem__, left[i:] + right[:j])))
+            if width > 1:
+                window = self.merge(b"".join(map(self.bytes_of.__getitem__, left[i:] + right[:j])))
             if (not i or self._stable(left[i - 1], window[0])) and (j == len(right) or self._stable(window[-1], right[j])):
                 return left[:i] + window + right[j:]
             width *= 2
 
     def tree(self, data: bytes) -> tuple[int, ...]:
-        """Encode the halves, then join them; a string of a few bytes is encoded directly."""
-        if len(data) <= _LEAF_BYTES:
-            return self.merge(data)
-        half = len(data) // 2
-        return self.join(self.tree(data[:half]), self.tree(data[half:]))
+        """Encode the halves, down to single bytes, and join them. Short strings are remembered."""
+        known = self._short.get(data)
+        if known is None:
+            half = len(data) // 2
+            known = self.join(self.tree(data[:half]), self.tree(data[half:]))
+            if len(data) <= _REMEMBERED_BYTES:
+                if len(self._short) >= _REMEMBERED:
+                    self._short = {token: ids for token, ids in self._short.items() if len(token) <= 1}
+                self._short[data] = known
+        return known
 
     def encode(self, text: str) -> array:
         ids = array("I")
@@ -95,7 +110,14 @@ class TreeEncoder:
         return ids
 
     def decode(self, ids: array) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, ids))
+        """The bytes of both halves, one after the other; short sequences join neighbours level by level."""
+        if len(ids) > _LEVEL_TOKENS:
+            half = len(ids) // 2
+            return self.decode(ids[:half]) + self.decode(ids[half:])
+        parts = list(map(self.bytes_of.__getitem__, ids))
+        while len(parts) > 1:
+            parts = list(map(concat, parts[::2], parts[1::2])) + parts[len(parts) & ~1:]
+        return parts[0] if parts else b""
 
 
 def _encoder(data: bytes) -> tuple[TreeEncoder, PieceMemory]:

@@ -68,6 +68,16 @@ def test_tree_encoder_equals_direct_encoding(ranks, reference, strings):
         assert encoder.decode(ids) == text.encode()
 
 
+def test_tree_of_any_bytes_equals_merging_them_at_once(ranks):
+    encoder, draw = TreeEncoder(ranks), random.Random(3)
+    for size in range(300):
+        data = bytes(draw.choices(b"aabehilnorst  ==\xc3\xa9\xff", k=size))
+        assert encoder.tree(data) == encoder.merge(data)
+        assert encoder.decode(array("I", encoder.tree(data))) == data
+    long = array("I", encoder.tree(b"banana " * 9001))
+    assert len(long) > 9000 and encoder.decode(long) == b"banana " * 9001
+
+
 def test_encoding_of_a_table(odd_docs, odd_texts, reference, no_docs):
     want = {i: array("I", reference.encode_ordinary(t or "")).tobytes() for i, t in enumerate(odd_texts)}
     got = encode_texts(odd_docs, RANKS).collect()
