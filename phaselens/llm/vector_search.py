@@ -5,8 +5,9 @@ distance. They are dealt to lists around centroids, and lists to blocks of bound
 any number of equal vectors is spread out. A query visits the blocks of its nearest lists. There
 all vectors are randomly rotated and compared column block by column block: a partial distance
 estimates the whole one, and a candidate is abandoned when a hypothesis test says that it lies
-beyond the query's bound. The bound is the distance to its k-th neighbour in a sample. The k
-neighbours in the sample are candidates too, so every query gets k answers if there are as many.
+beyond the query's bound. The bound is the distance to a neighbour in a sample that comes somewhat
+after the k-th, so that a few misses leave enough. The neighbours in the sample answer only where the scan finds fewer than k, so that every query gets
+k answers if there are as many.
 """
 
 from __future__ import annotations
@@ -99,8 +100,14 @@ def _survivors(query: np.ndarray, bound: float, candidates: np.ndarray) -> np.nd
 
 
 def nearest_by_inner_product(table: DataFrame, k: int, is_query, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """``query_id, rank, vec_id, score``: for each row where the column ``is_query`` is true, its
-    ``k`` best other rows, best first and equal scores by smaller id.
+    """``query_id, rank, vec_id, score`` of ``scanned_neighbours``."""
+    return scanned_neighbours(table, k, is_query, vec_id, vector).drop("scanned")
+
+
+def scanned_neighbours(table: DataFrame, k: int, is_query, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
+    """``query_id, rank, vec_id, score, scanned``: for each row where the column ``is_query`` is true, its
+    ``k`` best other rows, best first and equal scores by smaller id. ``scanned`` is false for
+    rows that only the sample gave.
 
     Null, empty and zero vectors, and those with a null or non-finite component or another length
     than most, take no part. Equal vectors under different ids are all candidates. Ids must be
@@ -114,9 +121,9 @@ def nearest_by_inner_product(table: DataFrame, k: int, is_query, vec_id: str = "
         F.col(vec_id).cast("long").alias("vec_id"), values.alias("vector"), is_query.alias("asks"),
         F.sqrt(F.aggregate(values, F.lit(0.0), lambda s, x: s + x * x)).alias("norm")).where("norm > 0 and vec_id is not null")
     common = valid.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    result = "query_id long, vec_id long, score double"
+    result = "query_id long, vec_id long, score double, scanned boolean"
     if common is None:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double, scanned boolean")
     valid = valid.where(F.size("vector") == common["width"])
     shipped = spark.sparkContext.broadcast(fit_lists(valid, k))
 
@@ -153,6 +160,8 @@ def nearest_by_inner_product(table: DataFrame, k: int, is_query, vec_id: str = "
     _, together = np.unique(first, return_inverse=True)
     parts = np.bincount(together, visits)[together].astype(np.int64) // QUERY_BLOCK + 1
 
+    reach = k + k // 2 + 1
+
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shipped.value
         for batch in batches:
@@ -161,8 +170,8 @@ def nearest_by_inner_product(table: DataFrame, k: int, is_query, vec_id: str = "
                 ids, queries = part.column("vec_id").to_numpy(), _matrix(part.column("vector"))
                 known = _distances(index.extend(queries, query=True), index.sample)
                 known[ids[:, None] == index.sample_ids] = np.inf
-                best = np.argpartition(known, k - 1, 1)[:, :k] if known.shape[1] > k else np.tile(np.arange(known.shape[1]), (len(ids), 1))
-                bound = np.take_along_axis(known, best, 1).max(1) if best.shape[1] == k else np.full(len(ids), np.inf)
+                best = np.argpartition(known, reach - 1, 1)[:, :reach] if known.shape[1] > reach else np.tile(np.arange(known.shape[1]), (len(ids), 1))
+                bound = np.take_along_axis(known, best, 1).max(1) if best.shape[1] == reach else np.full(len(ids), np.inf)
                 goals, shares = [], []
                 for own in index.visited(queries):
                     goal, at = np.unique(np.concatenate([np.arange(first[i], first[i] + blocks[i]) for i in own]), return_index=True)
@@ -184,13 +193,13 @@ def nearest_by_inner_product(table: DataFrame, k: int, is_query, vec_id: str = "
             for query_id, own, far, bound, known in zip(queries.column("vec_id").to_pylist(), q, turned, queries.column("bound").to_pylist(),
                                                         queries.column("known").to_pylist()):
                 near = _survivors(far, bound, rotated)
-                found, at = np.unique(np.concatenate([ids[near], index.sample_ids[known]]), return_index=True)
-                score = (np.concatenate([x[near], index.sample[known, :-1]])[at] * own).sum(1)
-                best = np.lexsort((found, -score))
-                best = best[found[best] != query_id][:k]
-                out.append((np.full(len(best), query_id), found[best], score[best]))
-        columns = [np.concatenate(c) for c in zip(*out)] if out else [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(pa.array, columns))))
+                for found, vectors, scanned in ((ids[near], x[near], True), (index.sample_ids[known], index.sample[known, :-1], False)):
+                    score = (vectors * own).sum(1)
+                    best = np.lexsort((found, -score))
+                    best = best[found[best] != query_id][:k]
+                    out.append((np.full(len(best), query_id), found[best], score[best], np.full(len(best), scanned)))
+        columns = [np.concatenate(c) for c in zip(*out)] if out else [np.empty(0, t) for t in (np.int64, np.int64, np.float64, bool)]
+        return pa.table(dict(zip(("query_id", "vec_id", "score", "scanned"), map(pa.array, columns))))
 
     own_first, own_blocks, own_parts = (F.element_at(F.lit(a.tolist()), F.col("list").cast("int") + 1) for a in (first, blocks, parts))
     candidates = dealt.withColumn("block", own_first + F.pmod(F.xxhash64("vec_id"), own_blocks)).select(
@@ -198,6 +207,8 @@ def nearest_by_inner_product(table: DataFrame, k: int, is_query, vec_id: str = "
     queries = asking.mapInArrow(visit, "vec_id long, vector array<double>, bound double, block long, parts long, known array<long>").withColumn(
         "part", F.pmod(F.xxhash64("vec_id"), "parts"))
     found = queries.groupBy("block", "part").cogroup(candidates.groupBy("block", "part")).applyInArrow(compare, result)
-    found = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))  # blocks may repeat the sample's
+    found = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"), F.max("scanned").alias("scanned"))
+    enough = F.count_if("scanned").over(Window.partitionBy("query_id")) >= k
+    found = found.withColumn("_enough", enough).where("scanned or not _enough")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score", "scanned")

@@ -10,7 +10,7 @@ from phaselens.llm import runs, vector_search
 from phaselens.llm.language_id import fit_language_model, held_out_predictions, predict_languages
 from phaselens.llm.license_scan import scan_licenses
 from phaselens.llm.personal_data import base_spans, personal_spans, redact, redact_personal_data
-from phaselens.llm.vector_search import nearest_by_inner_product
+from phaselens.llm.vector_search import nearest_by_inner_product, scanned_neighbours
 from tests.conftest import sf_dir
 
 
@@ -178,9 +178,11 @@ def test_neighbours_recall_and_scores(spark, monkeypatch, scale, small_blocks):
     x *= draw.uniform(0.5, 2, (3000, 1)).astype(np.float32) if scale else 1
     bad = [(9000, None), (9020, []), (9040, [0.0] * 16), (9060, [1.0] * 15 + [None]), (9080, [float("nan")] * 16), (9100, [1.0, 2.0])]
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)] + bad, "vec_id long, embedding array<float>").withColumn("score", F.lit("s")).repartition(4)
-    got = {}
-    for r in nearest_by_inner_product(table, 10, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect():
+    got, from_sample = {}, set()
+    for r in scanned_neighbours(table, 10, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect():
         got.setdefault(r.query_id, []).append((r.vec_id, r.score))
+        if not r.scanned:
+            from_sample.add((r.query_id, r.vec_id))
     assert sorted(got) == list(range(0, 3000, 20))
     exact, found = x.astype(np.float64) @ x.astype(np.float64).T, 0
     for q, rows in got.items():
@@ -188,7 +190,7 @@ def test_neighbours_recall_and_scores(spark, monkeypatch, scale, small_blocks):
         assert rows == sorted(rows, key=lambda r: (-r[1], r[0]))
         score = exact[q].copy()
         score[q] = -np.inf
-        found += sum(exact[q, v] >= np.sort(score)[-10] - 1e-9 for v, _ in rows)
+        found += sum(exact[q, v] >= np.sort(score)[-10] - 1e-9 and (q, v) not in from_sample for v, _ in rows)
     assert found / (10 * len(got)) >= 0.9
 
 
