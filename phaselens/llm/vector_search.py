@@ -2,8 +2,8 @@
 
 Vectors get one more component that makes the order by inner product the order by Euclidean
 distance. They are dealt to lists around centroids, and lists to blocks of bounded size, so that
-any number of equal vectors is spread out. A query visits the blocks of its nearest lists. There
-all vectors are randomly rotated and compared column block by column block: a partial distance
+any number of equal vectors is spread out. A query visits the blocks of its nearest lists. The vectors
+of these lists are randomly rotated and compared column block by column block: a partial distance
 estimates the whole one, and a candidate is abandoned when a hypothesis test says that it lies
 beyond the query's bound. The bound is the distance to a neighbour in a sample that comes somewhat
 after the k-th, so that a few misses leave enough. The neighbours in the sample answer only where the scan finds fewer than k, so that every query gets
@@ -26,6 +26,7 @@ AIMED_RECALL = 0.97
 BLOCK_VECTORS = 4096
 QUERY_BLOCK = 4096
 COLUMN_BLOCK = 16
+TOGETHER = 64  # queries compared at once
 TEST_WIDTH = 2.1  # deviations allowed before a candidate is abandoned
 
 
@@ -38,9 +39,11 @@ class ListIndex:
     rotation: np.ndarray
     probes: int
 
-    def visited(self, queries: np.ndarray) -> np.ndarray:
-        """The lists nearest to each query, as many as ``probes``."""
-        return np.argsort(_distances(self.extend(queries, query=True), self.centroids), 1)[:, :self.probes]
+    def visited(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lists nearest to each query, as many as ``probes``, and how far away the last of them is."""
+        distance = _distances(self.extend(queries, query=True), self.centroids)
+        nearest = np.argsort(distance, 1)[:, :self.probes]
+        return nearest, np.take_along_axis(distance, nearest[:, -1:], 1)[:, 0]
 
     def extend(self, x: np.ndarray, query: bool = False) -> np.ndarray:
         rest = np.zeros(len(x)) if query else np.sqrt(np.maximum(self.longest ** 2 - (x * x).sum(1), 0))
@@ -87,16 +90,19 @@ def fit_lists(vectors: DataFrame, k: int) -> ListIndex | None:
     return ListIndex(longest, index.sample_ids, sample, centroids, rotation, probes)
 
 
-def _survivors(query: np.ndarray, bound: float, candidates: np.ndarray) -> np.ndarray:
-    """Rows of ``candidates`` that no test on a partial distance abandons."""
-    alive, partial, width = np.arange(len(candidates)), np.zeros(len(candidates)), candidates.shape[1]
+def _survivors(queries: np.ndarray, bounds: np.ndarray, candidates: np.ndarray, alive: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of ``candidates``, and for each query which of them no test on a partial distance abandons,
+    beginning with ``alive`` (queries by candidates). Rows that every query has abandoned are left out."""
+    rows, partial, width = np.arange(len(candidates)), np.zeros(alive.shape), candidates.shape[1]
+    rounding = 1e-12 * (1 + (candidates * candidates).sum(1).max(initial=0))
     for start in range(0, width, COLUMN_BLOCK):
-        stop = min(start + COLUMN_BLOCK, width)
-        partial = partial + ((candidates[alive, start:stop] - query[start:stop]) ** 2).sum(1)
+        stop, wanted = min(start + COLUMN_BLOCK, width), alive.any(0)
+        if not wanted.all():
+            rows, alive, partial = rows[wanted], alive[:, wanted], partial[:, wanted]
+        partial += _distances(queries[:, start:stop], candidates[rows, start:stop])
         slack = 1 + 1e-9 if stop == width else (1 + TEST_WIDTH / stop ** 0.5) ** 2 * stop / width
-        near = partial <= bound * slack + 1e-12
-        alive, partial = alive[near], partial[near]
-    return alive
+        alive = alive & (partial <= (bounds * slack + rounding)[:, None])
+    return rows, alive
 
 
 def nearest_by_inner_product(table: DataFrame, k: int, is_query, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -147,18 +153,18 @@ def scanned_neighbours(table: DataFrame, k: int, is_query, vec_id: str = "vec_id
 
     def count_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shipped.value
-        seen = np.zeros(len(index.centroids), np.int64)
+        seen = np.zeros(first.max() + 1, np.int64)
         for batch in batches:
             for start in range(0, batch.num_rows, 1024):
-                seen += np.bincount(index.visited(_matrix(batch.column("vector").slice(start, 1024))).ravel(), minlength=len(seen))
-        yield pa.record_batch([pa.array(np.flatnonzero(seen)), pa.array(seen[seen > 0])], ["list", "n"])
+                for own in index.visited(_matrix(batch.column("vector").slice(start, 1024)))[0]:
+                    seen[np.unique(first[own])] += 1
+        yield pa.record_batch([pa.array(np.flatnonzero(seen)), pa.array(seen[seen > 0])], ["block", "n"])
 
     # A block's visitors are split into parts of about QUERY_BLOCK, and each part gets a copy of the block.
-    visits = np.zeros(len(sizes), np.int64)
-    for number, n in asking.mapInArrow(count_visits, "list long, n long").groupBy("list").agg(F.sum("n")).collect():  # at most 4096 lists
+    visits = np.zeros(first.max() + 1, np.int64)
+    for number, n in asking.mapInArrow(count_visits, "block long, n long").groupBy("block").agg(F.sum("n")).collect():  # at most one row a list
         visits[number] = n
-    _, together = np.unique(first, return_inverse=True)
-    parts = np.bincount(together, visits)[together].astype(np.int64) // QUERY_BLOCK + 1
+    parts = visits[first] // QUERY_BLOCK + 1
 
     reach = k + k // 2 + 1
 
@@ -173,38 +179,46 @@ def scanned_neighbours(table: DataFrame, k: int, is_query, vec_id: str = "vec_id
                 best = np.argpartition(known, reach - 1, 1)[:, :reach] if known.shape[1] > reach else np.tile(np.arange(known.shape[1]), (len(ids), 1))
                 bound = np.take_along_axis(known, best, 1).max(1) if best.shape[1] == reach else np.full(len(ids), np.inf)
                 goals, shares = [], []
-                for own in index.visited(queries):
+                lists, radius = index.visited(queries)
+                for own in lists:
                     goal, at = np.unique(np.concatenate([np.arange(first[i], first[i] + blocks[i]) for i in own]), return_index=True)
                     goals.append(goal)
                     shares.append(np.repeat(parts[own], blocks[own])[at])
                 row = np.repeat(np.arange(len(ids)), [len(g) for g in goals])
                 leads = np.append(True, row[1:] != row[:-1])  # one visit of each query brings its neighbours in the sample
-                yield pa.record_batch([part.column("vec_id").take(pa.array(row)), part.column("vector").take(pa.array(row)), pa.array(bound[row]),
+                yield pa.record_batch([part.column("vec_id").take(pa.array(row)), part.column("vector").take(pa.array(row)), pa.array(bound[row]), pa.array(radius[row]),
                                        pa.array(np.concatenate(goals)), pa.array(np.concatenate(shares)),
                                        pa.array([best[r] if lead else [] for r, lead in zip(row.tolist(), leads)], pa.list_(pa.int64()))],
-                                      ["vec_id", "vector", "bound", "block", "parts", "known"])
+                                      ["vec_id", "vector", "bound", "radius", "block", "parts", "known"])
 
     def compare(queries: pa.Table, candidates: pa.Table) -> pa.Table:
         index, out = shipped.value, []
         if queries.num_rows:
             q, ids = _matrix(queries.column("vector")), candidates.column("vec_id").to_numpy()
             x = _matrix(candidates.column("vector")) if len(ids) else np.empty((0, q.shape[1]))
-            rotated, turned = index.extend(x) @ index.rotation, index.extend(q, query=True) @ index.rotation
-            for query_id, own, far, bound, known in zip(queries.column("vec_id").to_pylist(), q, turned, queries.column("bound").to_pylist(),
-                                                        queries.column("known").to_pylist()):
-                near = _survivors(far, bound, rotated)
-                for found, vectors, scanned in ((ids[near], x[near], True), (index.sample_ids[known], index.sample[known, :-1], False)):
-                    score = (vectors * own).sum(1)
-                    best = np.lexsort((found, -score))
-                    best = best[found[best] != query_id][:k]
-                    out.append((np.full(len(best), query_id), found[best], score[best], np.full(len(best), scanned)))
+            lists, list_of = np.unique(candidates.column("list").to_numpy(), return_inverse=True)
+            rotated, far = index.extend(x) @ index.rotation, index.extend(q, query=True)
+            bounds, radius = (queries.column(c).to_numpy() for c in ("bound", "radius"))
+            asking_ids, known = queries.column("vec_id").to_pylist(), queries.column("known").to_pylist()
+            for start in range(0, len(q), TOGETHER):
+                some = slice(start, start + TOGETHER)
+                probed = _distances(far[some], index.centroids[lists]) <= radius[some, None] * (1 + 1e-9)
+                rows, alive = _survivors(far[some] @ index.rotation, bounds[some], rotated, probed[:, list_of])
+                for query_id, own, near, sampled in zip(asking_ids[some], q[some], alive, known[some]):
+                    near = rows[near]
+                    for found, vectors, scanned in ((ids[near], x[near], True), (index.sample_ids[sampled], index.sample[sampled, :-1], False)):
+                        if len(found):
+                            score = (vectors * own).sum(1)
+                            best = np.lexsort((found, -score))
+                            best = best[found[best] != query_id][:k]
+                            out.append((np.full(len(best), query_id), found[best], score[best], np.full(len(best), scanned)))
         columns = [np.concatenate(c) for c in zip(*out)] if out else [np.empty(0, t) for t in (np.int64, np.int64, np.float64, bool)]
         return pa.table(dict(zip(("query_id", "vec_id", "score", "scanned"), map(pa.array, columns))))
 
     own_first, own_blocks, own_parts = (F.element_at(F.lit(a.tolist()), F.col("list").cast("int") + 1) for a in (first, blocks, parts))
     candidates = dealt.withColumn("block", own_first + F.pmod(F.xxhash64("vec_id"), own_blocks)).select(
-        "vec_id", "vector", "block", F.explode(F.sequence(F.lit(0).cast("long"), own_parts - 1)).alias("part"))
-    queries = asking.mapInArrow(visit, "vec_id long, vector array<double>, bound double, block long, parts long, known array<long>").withColumn(
+        "vec_id", "vector", "list", "block", F.explode(F.sequence(F.lit(0).cast("long"), own_parts - 1)).alias("part"))
+    queries = asking.mapInArrow(visit, "vec_id long, vector array<double>, bound double, radius double, block long, parts long, known array<long>").withColumn(
         "part", F.pmod(F.xxhash64("vec_id"), "parts"))
     found = queries.groupBy("block", "part").cogroup(candidates.groupBy("block", "part")).applyInArrow(compare, result)
     found = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"), F.max("scanned").alias("scanned"))
