@@ -65,3 +65,17 @@ def test_anomalies_equal_a_plain_version_and_judge_every_set(spark):
 def test_anomalies_of_the_sample_tables(spark):
     got = runs.phase_duration_anomalies(spark, sf_dir("sf0.01")).collect()
     assert got and all(abs(r.z_score) > 3.5 for r in got)
+
+
+def test_clustering_deals_out_its_rows(spark, monkeypatch):
+    """The vectors of a stored split would need many times its size in one task."""
+    seen, fit = [], ML.KMeans.fit
+
+    def watched(self, rows):
+        seen.extend(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+        return fit(self, rows)
+
+    monkeypatch.setattr(ML.KMeans, "fit", watched)
+    monkeypatch.setattr(ML, "CLUSTERED_ROWS", 500, raising=False)
+    got = runs.pattern_mix_clusters(spark, sf_dir("sf0.001")).collect()
+    assert sum(seen) == sum(r.phases for r in got) and max(seen) <= 600
