@@ -275,18 +275,39 @@ def pattern_transition_counts(phases: DataFrame, chunk_us: int = 3_600_000_000)
     return steps.groupBy("from_set", "to_set").agg(F.count("*").alias("transitions"))
 
 
+_RUN = ["first_set", "second_set", "third_set"]
+
+
 def job_phase_sequences(phases: DataFrame, k: int = 10, chunk_us: int = 3_600_000_000) -> DataFrame:
     """For each job, its ``k`` most frequent runs of three consecutive pattern sets (equal counts by
     the sets), in the order of its active phases; repeated phases count once.
 
+    The phases of a job are ordered in one task, unless they are too many: ``chunk_us`` sets the time
+    chunks of such jobs."""
+    from phaselens.operators.skew import split_large_groups
+    from phaselens.plans.jobs import active_job_rows
+
+    small, large = split_large_groups(active_job_rows(phases.withColumn("_set", pattern_set()), "start_us", "end_us", "_set"), ["job"])
+    along = Window.partitionBy("job").orderBy("start_us", "end_us", "_set")
+    phase = F.struct("start_us", "end_us", "_set")
+    rows = small.withColumn("_again", F.lag(phase).over(along).eqNullSafe(phase)).where("not _again")
+    rows = rows.select("job", F.lag("_set", 2).over(along).alias("first_set"), F.lag("_set").over(along).alias("second_set"), F.col("_set").alias("third_set"))
+    counts = rows.where("first_set is not null").groupBy("job", *_RUN).agg(F.count("*").alias("occurrences"))
+    rank = F.row_number().over(Window.partitionBy("job").orderBy(F.desc("occurrences"), *_RUN))
+    best = lambda runs: runs.withColumn("rank", rank).where(F.col("rank") <= k).select("job", "rank", *_RUN, "occurrences")
+    return best(counts) if large is None else best(counts).unionByName(best(_chunked_run_counts(large, chunk_us)))
+
+
+def _chunked_run_counts(rows: DataFrame, chunk_us: int) -> DataFrame:
+    """How often each run of three pattern sets occurs in jobs with any number of phases.
+
     Runs are counted inside time chunks of each job first. Only the two first and two last phases of
     a chunk leave it, to form the runs that cross chunks, so no job is ordered in one task."""
-    from phaselens.plans.jobs import active_job_rows
     from phaselens.sources.workspace import materialize
 
     chunk = F.floor(F.col("start_us") / F.lit(chunk_us)).cast("long")
     inside = Window.partitionBy("job", "_chunk").orderBy("start_us", "end_us", "_set")
-    rows = active_job_rows(phases.withColumn("_set", pattern_set()), "start_us", "end_us", "_set").withColumn("_chunk", chunk)
+    rows = rows.withColumn("_chunk", chunk)
     phase = F.struct("start_us", "end_us", "_set")
     rows = rows.withColumn("_again", F.lag(phase).over(inside).eqNullSafe(phase)).where("not _again")
     rows = rows.select("job", "_chunk", F.lag("_set", 2).over(inside).alias("first_set"), F.lag("_set").over(inside).alias("second_set"),
@@ -301,11 +322,8 @@ def job_phase_sequences(phases: DataFrame, k: int = 10, chunk_us: int = 3_600_00
     crossing = parts.where("_chunk is not null").select(
         "job", "_at", F.lag("third_set", 2).over(along).alias("first_set"), F.lag("third_set").over(along).alias("second_set"), "third_set",
         "occurrences").where("_at <= 2 and first_set is not null").drop("_at")
-    sets = ["first_set", "second_set", "third_set"]
-    runs = parts.where("_chunk is null").select(*crossing.columns).unionByName(crossing).groupBy("job", *sets).agg(
+    return parts.where("_chunk is null").select(*crossing.columns).unionByName(crossing).groupBy("job", *_RUN).agg(
         F.sum("occurrences").alias("occurrences"))
-    rank = F.row_number().over(Window.partitionBy("job").orderBy(F.desc("occurrences"), *sets))
-    return runs.withColumn("rank", rank).where(F.col("rank") <= k).select("job", "rank", *sets, "occurrences")
 
 
 JOB_PHASE_SEQUENCES_SQL = f"""
