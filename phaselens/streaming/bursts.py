@@ -33,12 +33,15 @@ def merge_bursts(phases: DataFrame, batch_id: int, log_path: str, gap_us: int) -
     latest = new.agg(F.max("burst_start_us")).first()[0]
     if latest is None:
         return
+    over = F.col("burst_end_us") + F.lit(gap_us) < F.lit(latest)
+    if known.isEmpty():  # nothing to extend or correct
+        write_changes(new.withColumn("ended", over).withColumn("replaced", F.lit(False)), log_path, KEYS, batch_id)
+        return
     reach = F.greatest("burst_start_us", "burst_end_us") + F.lit(gap_us)
     spans = new.groupBy("job").agg(F.min("burst_start_us").alias("_from"), F.max(reach).alias("_to"))
     near = known.join(spans, "job").where((reach >= F.col("_from")) & (F.col("burst_start_us") <= F.col("_to"))).select(*BURST_COLUMNS, "ended")
     parts = near.select(*BURST_COLUMNS).unionByName(new)
     merged = session_totals(parts, "job", "burst_start_us", "burst_end_us", gap_us, _CHUNK_US, "phases", "busy_time").select(*BURST_COLUMNS)
-    over = F.col("burst_end_us") + F.lit(gap_us) < F.lit(latest)
     merged = materialize(merged.withColumn("ended", over).withColumn("replaced", F.lit(False)), "merged-bursts")
     gone = near.join(merged, KEYS, "left_anti").withColumn("replaced", F.lit(True))
     same = merged.join(known.select(*BURST_COLUMNS, F.col("ended").alias("_ended")), BURST_COLUMNS, "left")

@@ -11,6 +11,7 @@ from tests.conftest import assert_same_rows, duck, rows_of_spark, rows_of_sql, s
 
 QUERIES = {
     "job_phase_profile": (J.job_phase_profile, J.JOB_PHASE_PROFILE_SQL),
+    "job_io_bursts": (J.job_io_bursts, None),
     "job_phase_sequences": (PT.job_phase_sequences, PT.JOB_PHASE_SEQUENCES_SQL),
     "job_phase_sequences in short chunks": (lambda phases: PT.job_phase_sequences(phases, chunk_us=1_000_000), PT.JOB_PHASE_SEQUENCES_SQL),
 }
@@ -34,7 +35,7 @@ def test_groups_with_null_keys_and_values(spark, monkeypatch):
     assert_same_rows(rows_of_spark(profile(rows, "v", ["g"])), want)
 
 
-@pytest.mark.parametrize("name", ["job_phase_profile", "job_phase_sequences"])
+@pytest.mark.parametrize("name", ["job_phase_profile", "job_io_bursts", "job_phase_sequences"])
 def test_small_groups_are_shuffled_once(spark, name):
     plan = QUERIES[name][0](read_phases(spark, sf_dir("sf0.001")))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
