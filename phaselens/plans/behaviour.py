@@ -6,6 +6,9 @@ Everything is summed up per job, minute or hour before series are looked at as a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -77,14 +80,22 @@ def job_io_periods(phases: DataFrame, min_strength: float = 0.5) -> DataFrame:
     minute = F.floor(F.col("start_us") / F.lit(MICROS_PER_MINUTE))
     starts = active_job_rows(phases.withColumn("minute", minute), "minute").groupBy("job", "minute").agg(F.count("*").alias("n"))
 
-    def interval(table: pa.Table) -> pa.Table:
-        at = table.column("minute").to_numpy()
-        x = np.zeros(at.max() - at.min() + 1, np.int64)
-        x[at - at.min()] = table.column("n").to_numpy()
-        period, strength = repeating_interval(x, min_strength)
-        return pa.table({"job": table.column("job")[:1], "period_minutes": pa.array([period], pa.int64()), "strength": pa.array([strength], pa.float64())})
-
-    return starts.groupBy("job").applyInArrow(interval, "job long, period_minutes long, strength double")
+    by_job = starts.groupBy("job").agg(F.collect_list(F.struct("minute", "n")).alias("starts"))
+
+    def intervals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("starts")
+            minutes, counts = (lists.values.field(c).to_numpy() for c in ("minute", "n"))
+            found = []
+            for a, b in pairwise(lists.offsets.to_pylist()):
+                at = minutes[a:b] - minutes[a:b].min()
+                x = np.zeros(at.max() + 1, np.int64)
+                x[at] = counts[a:b]
+                found.append(repeating_interval(x, min_strength))
+            yield pa.record_batch({"job": batch.column("job"), "period_minutes": pa.array([p for p, _ in found], pa.int64()),
+                                   "strength": pa.array([s for _, s in found], pa.float64())})
+
+    return by_job.mapInArrow(intervals, "job long, period_minutes long, strength double")
 
 
 APPLICATION_RUN_CHANGES_SQL = f"""

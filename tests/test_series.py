@@ -100,3 +100,9 @@ def test_shifts_of_logged_queues(spark):
         assert [(r.last_hour - r.first_hour) // timedelta(hours=1) + 1 for r in mine] == [b - a for a, b in found]
         assert all(b.first_hour - a.last_hour == timedelta(hours=1) for a, b in zip(mine, mine[1:]))
     assert {r.queue for r in rows} == set(loads)
+
+
+def test_jobs_share_python_calls(spark):
+    """One call for each job would cost more than looking at its series."""
+    plan = runs.job_io_periods(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "FlatMapGroupsInArrow" not in plan
