@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from phaselens import runs
+from phaselens.operators import cores
 from phaselens.operators.cores import core_numbers
 from phaselens.sources.tables import read_phases
 from tests.conftest import sf_dir
@@ -39,6 +40,22 @@ def test_made_up_groups(spark):
     assert {r.member: (r.meetings, r.core) for r in got} == _peeled(groups)
 
 
+def test_made_up_groups_in_several_blocks(spark):
+    draw = random.Random(5)
+    groups = [draw.choices(range(60), weights=range(1, 61), k=draw.choice([1, 2, 2, 3, 5])) for _ in range(400)] + [[7, 8]] * 90
+    got = core_numbers(spark.createDataFrame([(g,) for g in groups], "who array<long>"), "who", block_rows=300).collect()
+    assert {r.member: (r.meetings, r.core) for r in got} == _peeled(groups)
+
+
+def test_a_long_chain_of_falling_bounds_takes_few_looks(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(cores, "materialize", lambda df, label, write=cores.materialize: written.append(label) or write(df, label))
+    chain = [[i, i + 1] for i in range(120)]
+    got = core_numbers(spark.createDataFrame([(g,) for g in chain], "who array<long>"), "who").collect()
+    assert {r.core for r in got} == {1} and len(got) == 121
+    assert len(written) < 8
+
+
 @pytest.mark.parametrize("sf", ["sf0.001"])
 def test_logged_jobs(spark, sf):
     active = [r.jobs for r in read_phases(spark, sf_dir(sf)).collect() if r.patterns is not None and -1 not in r.patterns]
