@@ -1,4 +1,4 @@
-"""Groups too large to be ordered in one task give the same results as small ones, and small ones cost one shuffle."""
+"""Groups too large to be ordered in one task give the same results as small ones, and small ones cost one shuffle. Tasks hold few rows of long logs."""
 
 import pytest
 
@@ -6,7 +6,7 @@ from phaselens.operators import skew
 from phaselens.operators.distribution import profile
 from phaselens.plans import jobs as J
 from phaselens.plans import patterns as PT
-from phaselens.sources.tables import read_phases
+from phaselens.sources.tables import PHASE_SCHEMA, read_phases
 from tests.conftest import assert_same_rows, duck, rows_of_spark, rows_of_sql, sf_dir
 
 QUERIES = {
@@ -39,3 +39,15 @@ def test_groups_with_null_keys_and_values(spark, monkeypatch):
 def test_small_groups_are_shuffled_once(spark, name):
     plan = QUERIES[name][0](read_phases(spark, sf_dir("sf0.001")))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def _phases(spark, rows):
+    return spark.createDataFrame([(i, i + 5, 5, [1], 1, jobs, len(jobs), "2020-01-01", 1) for i, jobs in rows], PHASE_SCHEMA)
+
+
+def test_orphan_jobs_are_summed_before_they_meet_the_records(spark):
+    records = spark.range(1, 4, 2).withColumnRenamed("id", "job_id")
+    found = J.orphan_job_ids(_phases(spark, [(0, [1, 2]), (10, [2, 2, 3]), (20, [4])]), records)
+    assert sorted(map(tuple, found.collect())) == [(2, 2, 10), (4, 1, 5)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("sum(duration")
