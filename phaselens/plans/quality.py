@@ -36,8 +36,9 @@ def phase_validity_report(phases: DataFrame) -> DataFrame:
 
 
 def phase_log_dedup(phases: DataFrame) -> DataFrame:
-    """One row per distinct phase row (all nine columns, NULLs equal, lists in order), with copies."""
-    return phases.groupBy(*PHASE_COLUMNS).agg(F.count("*").alias("copies"))
+    """One row per distinct phase row (all nine columns, NULLs equal, lists in order), with copies. Most rows have no
+    copy, so they are dealt out before they are counted: no task holds all rows of the file part that it reads."""
+    return phases.repartition(*PHASE_COLUMNS).groupBy(*PHASE_COLUMNS).agg(F.count("*").alias("copies"))
 
 
 def phase_key_conflicts(phases: DataFrame) -> DataFrame:

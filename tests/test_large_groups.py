@@ -6,6 +6,7 @@ from phaselens.operators import skew
 from phaselens.operators.distribution import profile
 from phaselens.plans import jobs as J
 from phaselens.plans import patterns as PT
+from phaselens.plans.quality import phase_log_dedup
 from phaselens.sources.tables import PHASE_SCHEMA, read_phases
 from tests.conftest import assert_same_rows, duck, rows_of_spark, rows_of_sql, sf_dir
 
@@ -51,3 +52,10 @@ def test_orphan_jobs_are_summed_before_they_meet_the_records(spark):
     assert sorted(map(tuple, found.collect())) == [(2, 2, 10), (4, 1, 5)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join") < plan.index("sum(duration")
+
+
+def test_phases_are_dealt_out_before_copies_are_counted(spark):
+    found = phase_log_dedup(_phases(spark, [(0, [1, 2]), (0, [1, 2]), (0, [2, 1])]))
+    assert sorted((r.jobs, r.copies) for r in found.collect()) == [([1, 2], 2), ([2, 1], 1)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.index("REPARTITION_BY_COL")
